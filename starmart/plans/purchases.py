@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start, parse_day_first
 from starmart.functions.measures import ratio
+from starmart.operators.sketches import heavy_hitters
 from starmart.operators.star import category_counts, known_users, purchase_lines
 from starmart.plans import sql
 from starmart.sources.staging import load_table
@@ -360,3 +361,15 @@ GROUP BY product_id
 HAVING count(DISTINCT category) + max(CASE WHEN category IS NULL THEN 1 ELSE 0 END) >= 2
 """
 DISTINCT_PURCHASES_SQL = "SELECT * FROM staging_ecomm UNION SELECT * FROM staging_ecomm_next"
+
+
+# Heavy hitters
+
+
+def approx_top_products(staging_ecomm: DataFrame, support: float = 0.01) -> DataFrame:
+    """Products holding at least ``support`` of purchase lines, with counts from a Misra-Gries sketch."""
+    return heavy_hitters(staging_ecomm, "product_id", support)
+
+
+def approx_top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_top_products(_ecomm(spark, source_dir))
