@@ -41,9 +41,7 @@ class Warehouse:
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path) and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(self.path(layer, name) + "/_SUCCESS")
-        )
+        return fs.exists(hadoop_path)
 
     def table(self, layer: str, name: str, ddl: str | None = None) -> DataFrame:
         """Read a stored table; with ``ddl`` the columns are selected in declared order."""
