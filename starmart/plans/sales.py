@@ -22,7 +22,10 @@ from starmart.operators.star import sales_rows
 from starmart.plans import sql
 from starmart.sources.staging import load_table
 
-_AMOUNT = F.sum("amount").cast("decimal(38,2)")
+
+def _amount_total():
+    """Exact sum of amount as decimal(38,2)."""
+    return F.sum("amount").cast("decimal(38,2)")
 
 
 def _rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,7 +37,7 @@ def _rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def total_revenue(sales: DataFrame) -> DataFrame:
     """Sum of amount over every status and currency."""
-    return sales.agg(_AMOUNT.alias("total_revenue"))
+    return sales.agg(_amount_total().alias("total_revenue"))
 
 
 def total_orders(sales: DataFrame) -> DataFrame:
@@ -52,35 +55,35 @@ def average_order_value(sales: DataFrame) -> DataFrame:
 
 def sales_by_category(sales: DataFrame) -> DataFrame:
     """Amount per category of the sales report; NULL is its own group."""
-    return sales.groupBy("category").agg(_AMOUNT.alias("total_sales"))
+    return sales.groupBy("category").agg(_amount_total().alias("total_sales"))
 
 
 def sales_by_region(sales: DataFrame) -> DataFrame:
     """Amount per ship city (the dashboard's map); city text is compared as stored."""
-    return sales.groupBy("ship_city").agg(_AMOUNT.alias("total_sales"))
+    return sales.groupBy("ship_city").agg(_amount_total().alias("total_sales"))
 
 
 def sales_trend(sales: DataFrame) -> DataFrame:
     """Amount per order day; a NULL date (unparseable text) is its own group."""
-    return sales.groupBy("date").agg(_AMOUNT.alias("total_sales"))
+    return sales.groupBy("date").agg(_amount_total().alias("total_sales"))
 
 
 def sales_by_channel(sales: DataFrame) -> DataFrame:
     return sales.groupBy("sales_channel").agg(
-        _AMOUNT.alias("total_sales"), F.count(F.lit(1)).alias("lines")
+        _amount_total().alias("total_sales"), F.count(F.lit(1)).alias("lines")
     )
 
 
 def sales_by_fulfillment(sales: DataFrame) -> DataFrame:
     column = "fulfilment" if "fulfilment" in sales.columns else "fulfillment"
     return sales.groupBy(F.col(column).alias("fulfillment")).agg(
-        _AMOUNT.alias("total_sales"), F.count(F.lit(1)).alias("lines")
+        _amount_total().alias("total_sales"), F.count(F.lit(1)).alias("lines")
     )
 
 
 def monthly_sales_by_category(sales: DataFrame) -> DataFrame:
     return sales.groupBy(month_start("date").alias("month"), "category").agg(
-        _AMOUNT.alias("total_sales"), F.count(F.lit(1)).alias("lines")
+        _amount_total().alias("total_sales"), F.count(F.lit(1)).alias("lines")
     )
 
 
@@ -101,7 +104,7 @@ def category_revenue_share(sales: DataFrame) -> DataFrame:
 
 def cumulative_daily_revenue(sales: DataFrame) -> DataFrame:
     """Daily amount and its running total; the running sum orders one row per day."""
-    daily = sales.where(F.col("date").isNotNull()).groupBy("date").agg(_AMOUNT.alias("total_sales"))
+    daily = sales.where(F.col("date").isNotNull()).groupBy("date").agg(_amount_total().alias("total_sales"))
     running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(
         "date", "total_sales", F.sum("total_sales").over(running).cast("decimal(38,2)").alias("running_total")
@@ -113,7 +116,7 @@ def top_cities_by_revenue(sales: DataFrame, n: int = 10) -> DataFrame:
     per_city = (
         sales.where(F.col("ship_city").isNotNull())
         .groupBy("ship_city")
-        .agg(_AMOUNT.alias("total_sales"))
+        .agg(_amount_total().alias("total_sales"))
     )
     order = [F.col("total_sales").desc(), F.col("ship_city").asc()]
     top = per_city.orderBy(*order).limit(n)
@@ -126,7 +129,7 @@ def status_breakdown(sales: DataFrame) -> DataFrame:
     return sales.groupBy("status").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("qty").cast("decimal(38,0)").alias("units"),
-        _AMOUNT.alias("total_sales"),
+        _amount_total().alias("total_sales"),
     )
 
 
@@ -134,7 +137,7 @@ def b2b_sales_split(sales: DataFrame) -> DataFrame:
     return sales.groupBy("b2b").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("orderid").alias("orders"),
-        _AMOUNT.alias("total_sales"),
+        _amount_total().alias("total_sales"),
     )
 
 
@@ -142,7 +145,7 @@ def sales_rollup_category_size(sales: DataFrame) -> DataFrame:
     """Amount by (category, size), by category, and overall, marked by ``level`` 2, 1, 0."""
     return sales.rollup("category", "size").agg(
         (F.lit(2) - F.grouping("category") - F.grouping("size")).cast("int").alias("level"),
-        _AMOUNT.alias("total_sales"),
+        _amount_total().alias("total_sales"),
     ).select("level", "category", "size", "total_sales")
 
 
@@ -153,7 +156,7 @@ def revenue_reconciliation(sales: DataFrame) -> DataFrame:
     final aggregate, so the job is one plan with no join.
     """
     parts = [
-        sales.agg(_AMOUNT.alias("total_revenue")),
+        sales.agg(_amount_total().alias("total_revenue")),
         sales_by_category(sales).agg(F.sum("total_sales").alias("by_category")),
         sales_by_region(sales).agg(F.sum("total_sales").alias("by_city")),
         sales_trend(sales).agg(F.sum("total_sales").alias("by_day")),
