@@ -141,15 +141,27 @@ def total_customers(staging_ecomm: DataFrame) -> DataFrame:
     return staging_ecomm.agg(F.count_distinct("user_id").alias("total_customers"))
 
 
-def approx_total_customers(staging_ecomm: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct purchasing users, in one fixed-size sketch."""
-    return staging_ecomm.agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("estimated_customers"))
+def distinct_estimate(column: str, lg_k: int):
+    """Estimated distinct non-NULL values from a mergeable HyperLogLog sketch.
+
+    The sketch (Apache DataSketches HLL, ``lg_k`` = log2 of its register
+    count) keeps exact coupon lists while a group is small and switches to
+    2^lg_k registers when it grows, so its size is bounded whatever the
+    data; partial sketches are merged map-side.  Relative standard error in
+    the register mode is about 1.04 / sqrt(2^lg_k).
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
+def approx_total_customers(staging_ecomm: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct purchasing users (about 0.4% standard error) from one sketch."""
+    return staging_ecomm.agg(distinct_estimate("user_id", lg_k).alias("estimated_customers"))
 
 
-def approx_distinct_products_by_category(staging_ecomm: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per category: HyperLogLog++ estimate of distinct products and the exact row count."""
+def approx_distinct_products_by_category(staging_ecomm: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per category: estimated distinct products (about 0.8% standard error) and the exact row count."""
     return staging_ecomm.groupBy("category").agg(
-        F.approx_count_distinct("product_id", rsd).cast("double").alias("estimated_products"),
+        distinct_estimate("product_id", lg_k).alias("estimated_products"),
         F.count(F.lit(1)).alias("rows"),
     )
 
