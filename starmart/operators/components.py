@@ -1,13 +1,17 @@
 """Connected components of a graph held as an edge DataFrame.
 
-Min-label propagation: every node starts labelled by itself and repeatedly
-takes the smallest label among itself and its neighbours, until no label
-changes.  Each round is one join of edges with labels and one grouped
-``min`` (combined map-side, so a hub node with millions of edges sends one
-partial minimum per task).  Lineage is cut with a reliable checkpoint every
-round, so a lost executor recomputes at most one round.  The number of
-rounds is the graph's diameter, which stays small for purchase graphs whose
-best sellers connect most buyers.
+Min-label propagation with shortcutting: every node starts labelled by
+itself; each round a node takes the smallest label among itself and its
+neighbours, then jumps to its label's own label.  A label is always a node
+of the same component and only ever decreases, so the rounds end with every
+node labelled by its component's smallest node.  Shortcutting lets labels
+travel along long paths in far fewer rounds than the path length.
+
+Each round is one join of edges with labels and one grouped ``min``
+(combined map-side, so a hub node with millions of edges sends one partial
+minimum per task), plus a join of the node table with itself.  The round's
+labels are written to the shared folder and read back, which cuts lineage
+and survives lost executors without recomputing earlier rounds.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import shared_dir
+from starmart.session import new_folder
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -25,25 +29,35 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     Raises if the labels have not settled after ``max_rounds`` rounds rather
     than return a partial answer.
     """
-    shared_dir(edges.sparkSession)
+    spark = edges.sparkSession
+    folder = new_folder(spark, "components")
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+    both.distinct().write.parquet(f"{folder}/edges")
+    links = spark.read.parquet(f"{folder}/edges")
+    links.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).write.parquet(
+        f"{folder}/round-0"
+    )
+    labels = spark.read.parquet(f"{folder}/round-0")
+    for round_no in range(1, max_rounds + 1):
+        mine = labels.select("node", "label", F.col("label").alias("_old"))
+        offers = links.join(labels.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_old")
+        )
+        nearest = mine.unionByName(offers).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("_old").alias("_old")
         )
-        updated = (
-            labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        jumped = nearest.join(
+            nearest.select(F.col("node").alias("label"), F.col("label").alias("_next")), "label", "left"
+        ).select(
+            "node",
+            F.least("label", F.coalesce("_next", "label")).alias("label"),
+            "_old",
         )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") < F.col("_old"))
-            .limit(1)
-            .count()
+        jumped.select("node", "label", (F.col("label") != F.col("_old")).alias("_changed")).write.parquet(
+            f"{folder}/round-{round_no}"
         )
-        labels = updated
-        if changed == 0:
+        written = spark.read.parquet(f"{folder}/round-{round_no}")
+        labels = written.select("node", "label")
+        if written.where("_changed").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

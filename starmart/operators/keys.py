@@ -9,15 +9,20 @@ rows that tie are identical, so which of them gets which key cannot be told.
 A single ``row_number()`` over an unpartitioned window would pull every row
 into one task.  Instead:
 
-1. range-partition on the ordering and sort within each partition;
-2. checkpoint to the shared folder, which pins the sampled range bounds and
-   the row order so later reads agree, and survives lost executors;
-3. count rows per partition -- one small row per partition -- and turn the
-   counts into running offsets;
-4. broadcast those offsets (their size is the partition count, not the data)
-   and add each row's position inside its partition.
-
-Only step 1 shuffles; steps 3 and 4 read the checkpoint without moving rows.
+1. range-partition on the ordering and sort within each partition, so
+   partition i holds the i-th slice of the global order;
+2. write each row with its partition number and its position inside the
+   partition to a table in the shared folder -- the rows are computed once,
+   the write survives lost executors, and the recorded positions cannot
+   drift if a later read splits files differently;
+3. count rows per partition from the partition column alone (one small row
+   per partition) and turn the counts into running offsets;
+4. broadcast those offsets -- their size is the partition count, not the
+   data -- and add each row's position to its partition's offset.
+
+Only step 1 shuffles.  Range partitioning samples its input once to choose
+the bounds, so the input plan runs twice (sample, then shuffle); nothing
+after the write recomputes it.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import shared_dir
+from starmart.session import new_folder
 
 # monotonically_increasing_id() puts the partition index above bit 33.
 _POSITION_BITS = 33
@@ -47,24 +52,24 @@ def with_dense_key(
     partitions: int | None = None,
 ) -> DataFrame:
     """Return ``df`` with ``key`` first: ``start .. start + n - 1`` by rank under ``order_by``."""
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = df.repartitionByRange(_partitions(df, partitions), *ordering).sortWithinPartitions(
-        *ordering
-    )
-    pinned = ranged.checkpoint(eager=True)
-
-    row_id = F.monotonically_increasing_id()
-    located = pinned.select(
-        F.spark_partition_id().alias("_part"),
-        (row_id - F.shiftleft(F.spark_partition_id().cast("long"), _POSITION_BITS)).alias("_pos"),
+    ranged = df.repartitionByRange(_partitions(df, partitions), *ordering).sortWithinPartitions(*ordering)
+    part = F.spark_partition_id()
+    located = ranged.select(
+        part.alias("_part"),
+        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _POSITION_BITS)).alias("_pos"),
         *[F.col(c) for c in df.columns],
     )
-    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    folder = new_folder(spark, "dense-keys")
+    located.write.parquet(folder)
+    stored = spark.read.parquet(folder)
+
+    sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: a single-task window over this table is bounded by the partition count.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return located.join(F.broadcast(offsets), "_part").select(
+    return stored.join(F.broadcast(offsets), "_part").select(
         (F.lit(start).cast("long") + F.col("_offset") + F.col("_pos")).alias(key),
         *[F.col(c) for c in df.columns],
     )
