@@ -57,3 +57,80 @@ JOIN (SELECT DISTINCT product_id, category FROM staging_ecomm WHERE product_id I
   ON r.productid = m.product_id
 WHERE r.userid IN (SELECT user_id FROM staging_ecomm WHERE user_id IS NOT NULL)
 """
+
+
+def keyed(key: str, columns: list[str], source: str) -> str:
+    """``source`` with ``key`` first: the row's rank under ``columns`` ascending, NULLs first."""
+    order = ", ".join(f'"{c}" ASC NULLS FIRST' for c in columns)
+    listed = ", ".join(f'"{c}"' for c in columns)
+    return f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS {key}, {listed} FROM ({source})"
+
+
+DIM_USERS = keyed("user_key", ["user_id"], "SELECT DISTINCT user_id FROM staging_ecomm")
+DIM_PRODUCTS = keyed("product_key", ["product_id", "category"], "SELECT DISTINCT product_id, category FROM staging_ecomm")
+DIM_PAYMENT_METHODS = keyed("payment_key", ["payment_method"], "SELECT DISTINCT payment_method FROM staging_ecomm")
+DIM_SALES_CHANNEL = keyed("channel_key", ["sales_channel"], "SELECT DISTINCT sales_channel FROM staging_sales")
+DIM_FULFILLMENT = keyed("fulfillment_key", ["fulfillment"], "SELECT DISTINCT fulfilment AS fulfillment FROM staging_sales")
+
+FACT_ECOMM_COLUMNS = ["user_key", "product_key", "payment_key", "price", "discount", "final_price", "purchase_date"]
+FACT_ECOMM_SALES = keyed(
+    "sales_id",
+    FACT_ECOMM_COLUMNS,
+    f"""
+    SELECT u.user_key, p.product_key, m.payment_key, e.price, e.discount, e.final_price,
+           {day_first('e.purchase_date')} AS purchase_date
+    FROM staging_ecomm e
+    JOIN ({DIM_USERS}) u ON e.user_id = u.user_id
+    JOIN ({DIM_PRODUCTS}) p ON e.product_id = p.product_id
+    JOIN ({DIM_PAYMENT_METHODS}) m ON e.payment_method = m.payment_method
+    """,
+)
+
+FACT_SALES_COLUMNS = [
+    "orderid", "date", "status", "fulfillment_key", "channel_key", "style", "sku", "category", "size",
+    "courier_status", "qty", "currency", "amount", "ship_city", "ship_state", "ship_postal_code",
+    "ship_country", "b2b",
+]
+
+
+def fact_sales(clean: bool) -> str:
+    """The sales fact keyed as loaded; with ``clean`` its amount and country filled afterwards."""
+    loaded = keyed(
+        "sales_id",
+        FACT_SALES_COLUMNS,
+        f"""
+        SELECT s.orderid, {month_first('s."date"')} AS "date", s.status, f.fulfillment_key, c.channel_key,
+               s.style, s.sku, s.category, s.size, s.courier_status, s.qty, s.currency, s.amount,
+               s.ship_city, s.ship_state, s.ship_postal_code, s.ship_country, s.b2b
+        FROM staging_sales s
+        JOIN ({DIM_FULFILLMENT}) f ON s.fulfilment = f.fulfillment
+        JOIN ({DIM_SALES_CHANNEL}) c ON s.sales_channel = c.sales_channel
+        """,
+    )
+    if not clean:
+        return loaded
+    return (
+        "SELECT * REPLACE (CAST(coalesce(amount, 0) AS DECIMAL(38,2)) AS amount, "
+        f"coalesce(ship_country, 'Unknown') AS ship_country) FROM ({loaded})"
+    )
+
+
+FACT_REVIEWS_COLUMNS = [
+    "product_key", "user_key", "profilename", "helpfulnessnumerator", "helpfulnessdenominator",
+    "score", "time", "summary", "text",
+]
+FACT_REVIEWS = keyed(
+    "review_id",
+    FACT_REVIEWS_COLUMNS,
+    f"""
+    SELECT p.product_key, u.user_key, r.profilename, r.helpfulnessnumerator, r.helpfulnessdenominator,
+           r.score, r."time", r.summary, r."text"
+    FROM staging_reviews r
+    JOIN ({DIM_PRODUCTS}) p ON r.productid = p.product_id
+    JOIN ({DIM_USERS}) u ON r.userid = u.user_id
+    """,
+)
+
+ECOMM_COLUMNS = [
+    "user_id", "product_id", "category", "price", "discount", "final_price", "payment_method", "purchase_date",
+]

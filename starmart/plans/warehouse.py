@@ -147,6 +147,28 @@ def stored_row_counts(wh: Warehouse) -> DataFrame:
     return table_row_counts({name: wh.table(layer, name) for layer, name in STORED_TABLES})
 
 
+# Replacing and appending
+
+
+def replace_table(wh: Warehouse, layer: str, name: str, df: DataFrame) -> DataFrame:
+    """Store ``df`` as the whole table, discarding earlier rows; later steps read it by name."""
+    return wh.replace(layer, name, df)
+
+
+def append_rows(
+    wh: Warehouse, layer: str, name: str, df: DataFrame, columns: list[str], key: str
+) -> DataFrame:
+    """Append ``df`` to a keyed table, binding its columns to ``columns`` by position.
+
+    The omitted ``key`` is generated: dense, in ``columns`` order, above the
+    largest key already stored, so repeated appends never collide.
+    """
+    rows = df.toDF(*columns)
+    start = max_key(wh.table(layer, name), key) + 1 if wh.exists(layer, name) else 1
+    wh.append(layer, name, with_dense_key(rows, key, columns, start=start))
+    return wh.table(layer, name).select(key, *columns)
+
+
 # Increments
 
 
@@ -357,6 +379,22 @@ def fill_null_ship_country_job(spark: SparkSession, source_dir: str) -> DataFram
     return fill_defaults(staging, {"ship_country": model.SALES_FILL_DEFAULTS["ship_country"]})
 
 
+def replace_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the first purchase extract, then replace it with the later one."""
+    wh = _new_warehouse(spark, "replace")
+    replace_table(wh, R, "purchase_lines", staging_io.load_table(spark, source_dir, "staging_ecomm"))
+    return replace_table(wh, R, "purchase_lines", staging_io.load_table(spark, source_dir, "staging_ecomm_next"))
+
+
+def append_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append both purchase extracts to one keyed table; the second continues the keys."""
+    wh = _new_warehouse(spark, "append")
+    columns = model.columns(model.ECOMM_DDL)
+    for name in ("staging_ecomm", "staging_ecomm_next"):
+        result = append_rows(wh, R, "purchase_lines", staging_io.load_table(spark, source_dir, name), columns, "row_key")
+    return result
+
+
 def dense_row_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every purchase line with a dense key 1..n, repeatable under any partitioning."""
     staging = staging_io.load_table(spark, source_dir, "staging_ecomm")
@@ -378,3 +416,37 @@ FILL_NULL_SHIP_COUNTRY_SQL = "SELECT index_col, coalesce(ship_country, 'Unknown'
 STAGE_ECOMM_SQL = "SELECT * FROM staging_ecomm"
 STAGE_REVIEWS_SQL = "SELECT * FROM staging_reviews"
 STAGE_SALES_SQL = "SELECT * FROM staging_sales"
+
+DIM_USERS_SQL = sql.DIM_USERS
+DIM_PRODUCTS_SQL = sql.DIM_PRODUCTS
+DIM_PAYMENT_METHODS_SQL = sql.DIM_PAYMENT_METHODS
+DIM_SALES_CHANNEL_SQL = sql.DIM_SALES_CHANNEL
+DIM_FULFILLMENT_SQL = sql.DIM_FULFILLMENT
+FACT_ECOMM_SALES_SQL = sql.FACT_ECOMM_SALES
+FACT_SALES_SQL = sql.fact_sales(clean=False)
+CLEAN_FACT_SALES_SQL = sql.fact_sales(clean=True)
+FACT_REVIEWS_SQL = sql.FACT_REVIEWS
+PREVIEW_FACT_ECOMM_SALES_SQL = f"SELECT * FROM ({sql.FACT_ECOMM_SALES}) ORDER BY sales_id LIMIT 5"
+PREVIEW_FACT_SALES_SQL = f"SELECT * FROM ({FACT_SALES_SQL}) ORDER BY sales_id LIMIT 5"
+PREVIEW_FACT_REVIEWS_SQL = f"SELECT * FROM ({sql.FACT_REVIEWS}) ORDER BY review_id LIMIT 5"
+DENSE_ROW_KEYS_SQL = sql.keyed("row_key", sql.ECOMM_COLUMNS, "SELECT * FROM staging_ecomm")
+APPEND_ROWS_SQL = f"""
+{sql.keyed("row_key", sql.ECOMM_COLUMNS, "SELECT * FROM staging_ecomm")}
+UNION ALL
+SELECT row_key + (SELECT count(*) FROM staging_ecomm), * EXCLUDE (row_key)
+FROM ({sql.keyed("row_key", sql.ECOMM_COLUMNS, "SELECT * FROM staging_ecomm_next")})
+"""
+REPLACE_TABLE_SQL = "SELECT * FROM staging_ecomm_next"
+BUILD_WAREHOUSE_SQL = f"""
+SELECT 'staging_ecomm' AS table_name, (SELECT count(*) FROM staging_ecomm) AS total_rows
+UNION ALL SELECT 'staging_reviews', (SELECT count(*) FROM staging_reviews)
+UNION ALL SELECT 'staging_sales', (SELECT count(*) FROM staging_sales)
+UNION ALL SELECT 'dim_users', (SELECT count(*) FROM ({sql.DIM_USERS}))
+UNION ALL SELECT 'dim_products', (SELECT count(*) FROM ({sql.DIM_PRODUCTS}))
+UNION ALL SELECT 'dim_payment_methods', (SELECT count(*) FROM ({sql.DIM_PAYMENT_METHODS}))
+UNION ALL SELECT 'dim_sales_channel', (SELECT count(*) FROM ({sql.DIM_SALES_CHANNEL}))
+UNION ALL SELECT 'dim_fulfillment', (SELECT count(*) FROM ({sql.DIM_FULFILLMENT}))
+UNION ALL SELECT 'fact_ecomm_sales', (SELECT count(*) FROM ({sql.FACT_ECOMM_SALES}))
+UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM ({FACT_SALES_SQL}))
+UNION ALL SELECT 'fact_reviews', (SELECT count(*) FROM ({sql.FACT_REVIEWS}))
+"""
