@@ -336,3 +336,22 @@ UNION ALL
 SELECT 'staging_sales', "date", count(*)
 FROM staging_sales WHERE "date" IS NOT NULL AND ({sql.month_first('"date"')}) IS NULL GROUP BY "date"
 """
+LOAD_AUDIT_SQL = f"""
+SELECT 'row_count' AS "check", 'staging_ecomm' AS subject, count(*) AS value FROM staging_ecomm
+UNION ALL SELECT 'row_count', 'staging_reviews', count(*) FROM staging_reviews
+UNION ALL SELECT 'row_count', 'staging_sales', count(*) FROM staging_sales
+UNION ALL SELECT 'row_count', 'fact_ecomm_sales', count(*) FROM ({sql.PURCHASE_ROWS})
+UNION ALL SELECT 'row_count', 'fact_sales', count(*) FROM ({sql.SALES_ROWS})
+UNION ALL SELECT 'row_count', 'fact_reviews', count(*) FROM ({sql.REVIEW_ROWS})
+UNION ALL SELECT 'null_count', 'staging_ecomm.user_id', count(*) - count(user_id) FROM staging_ecomm
+UNION ALL SELECT 'null_count', 'staging_ecomm.product_id', count(*) - count(product_id) FROM staging_ecomm
+UNION ALL SELECT 'null_count', 'staging_ecomm.final_price', count(*) - count(final_price) FROM staging_ecomm
+UNION ALL SELECT 'distinct_count', 'dim_users.user_id', count(DISTINCT user_id) FROM staging_ecomm
+UNION ALL SELECT 'non_null_count', 'dim_users.user_id', count(DISTINCT user_id) FROM staging_ecomm
+UNION ALL SELECT 'distinct_count', 'dim_products.product_id', count(DISTINCT product_id) FROM staging_ecomm
+UNION ALL SELECT 'non_null_count', 'dim_products.product_id', count(product_id)
+  FROM (SELECT DISTINCT product_id, category FROM staging_ecomm)
+UNION ALL SELECT 'distinct_count', 'dim_payment_methods.payment_method', count(DISTINCT payment_method) FROM staging_ecomm
+UNION ALL SELECT 'non_null_count', 'dim_payment_methods.payment_method', count(DISTINCT payment_method) FROM staging_ecomm
+UNION ALL SELECT 'orphan_rows', 'fact_ecomm_sales.user_key', 0
+"""

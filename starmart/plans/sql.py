@@ -134,3 +134,40 @@ FACT_REVIEWS = keyed(
 ECOMM_COLUMNS = [
     "user_id", "product_id", "category", "price", "discount", "final_price", "payment_method", "purchase_date",
 ]
+
+
+def _extended(base: str, key: str, natural: list[str]) -> str:
+    """A dimension plus the later extract's new members, keyed above its largest key."""
+    match = " AND ".join(f'd."{c}" IS NOT DISTINCT FROM n."{c}"' for c in natural)
+    listed = ", ".join(f'"{c}"' for c in natural)
+    fresh = keyed(
+        key,
+        natural,
+        f"SELECT DISTINCT {listed} FROM staging_ecomm_next n WHERE NOT EXISTS (SELECT 1 FROM ({base}) d WHERE {match})",
+    )
+    return (
+        f"SELECT * FROM ({base}) UNION ALL "
+        f"SELECT {key} + (SELECT coalesce(max({key}), 0) FROM ({base})), {listed} FROM ({fresh})"
+    )
+
+
+INCREMENT_COLUMNS = [
+    "user_key", "product_key", "payment_key", "user_id", "product_id", "category", "payment_method",
+    "price", "discount", "final_price", "purchase_date",
+]
+PURCHASE_INCREMENT = f"""
+WITH u AS ({_extended(DIM_USERS, "user_key", ["user_id"])}),
+p AS ({_extended(DIM_PRODUCTS, "product_key", ["product_id", "category"])}),
+m AS ({_extended(DIM_PAYMENT_METHODS, "payment_key", ["payment_method"])}),
+appended AS (
+    SELECT u.user_key, p.product_key, m.payment_key, n.user_id, n.product_id, p.category, n.payment_method,
+           n.price, n.discount, n.final_price, {day_first('n.purchase_date')} AS purchase_date
+    FROM staging_ecomm_next n
+    JOIN u ON n.user_id = u.user_id
+    JOIN p ON n.product_id = p.product_id
+    JOIN m ON n.payment_method = m.payment_method
+)
+SELECT sales_id + (SELECT count(*) FROM ({FACT_ECOMM_SALES})) AS sales_id, user_id, product_id, category,
+       payment_method, price, discount, final_price, purchase_date
+FROM ({keyed("sales_id", INCREMENT_COLUMNS, "SELECT * FROM appended")})
+"""

@@ -450,3 +450,4 @@ UNION ALL SELECT 'fact_ecomm_sales', (SELECT count(*) FROM ({sql.FACT_ECOMM_SALE
 UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM ({FACT_SALES_SQL}))
 UNION ALL SELECT 'fact_reviews', (SELECT count(*) FROM ({sql.FACT_REVIEWS}))
 """
+LOAD_PURCHASE_INCREMENT_SQL = sql.PURCHASE_INCREMENT
