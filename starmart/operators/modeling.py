@@ -24,6 +24,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import shared_dir
+
 
 @dataclass
 class BiasRatingModel:
@@ -44,6 +46,7 @@ class BiasRatingModel:
         reg: float = 5.0,
         passes: int = 3,
     ) -> "BiasRatingModel":
+        shared_dir(ratings.sparkSession)
         scored = ratings.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(rating).cast("double").alias("_r"))
         mean = scored.agg(F.avg("_r")).first()[0]
         if mean is None:

@@ -105,6 +105,31 @@ def review_helpfulness_anomalies(staging_reviews: DataFrame) -> DataFrame:
     )
 
 
+def review_coverage(staging_reviews: DataFrame, staging_ecomm: DataFrame) -> DataFrame:
+    """Per bought product: distinct purchasers, how many of them reviewed it, and that share.
+
+    Purchaser-product pairs are deduplicated before the join, so a best-selling
+    product contributes one row per buyer, spread by (product, user).
+    """
+    bought = (
+        staging_ecomm.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+        .select("product_id", "user_id")
+        .distinct()
+    )
+    reviewed = (
+        staging_reviews.where(F.col("userid").isNotNull() & F.col("productid").isNotNull())
+        .select(F.col("productid").alias("product_id"), F.col("userid").alias("user_id"))
+        .distinct()
+        .withColumn("_reviewed", F.lit(1))
+    )
+    return (
+        bought.join(reviewed, ["product_id", "user_id"], "left")
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("purchasers"), F.count("_reviewed").alias("reviewing_purchasers"))
+        .withColumn("coverage", ratio(F.col("reviewing_purchasers"), F.col("purchasers")))
+    )
+
+
 # Jobs over a folder of staging tables.
 
 
@@ -124,6 +149,10 @@ def reviewer_helpfulness_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviewer_helpfulness(load_table(spark, source_dir, "staging_reviews"))
 
 
+def review_coverage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review_coverage(*_tables(spark, source_dir))
+
+
 def review_helpfulness_anomalies_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return review_helpfulness_anomalies(load_table(spark, source_dir, "staging_reviews"))
 
@@ -159,3 +188,12 @@ SELECT DISTINCT id, helpfulnessnumerator, helpfulnessdenominator,
        CAST(helpfulnessnumerator - helpfulnessdenominator AS DECIMAL(38,0)) AS excess
 FROM staging_reviews WHERE helpfulnessnumerator > helpfulnessdenominator
 """
+REVIEW_COVERAGE_SQL = """
+WITH b AS (SELECT DISTINCT product_id, user_id FROM staging_ecomm WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+r AS (SELECT DISTINCT productid AS product_id, userid AS user_id FROM staging_reviews
+      WHERE userid IS NOT NULL AND productid IS NOT NULL)
+SELECT b.product_id, count(*) AS purchasers, count(r.user_id) AS reviewing_purchasers,
+       CAST(count(r.user_id) AS DOUBLE) / count(*) AS coverage
+FROM b LEFT JOIN r ON b.product_id = r.product_id AND b.user_id = r.user_id
+GROUP BY b.product_id
+"""

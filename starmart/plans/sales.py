@@ -63,6 +63,15 @@ def sales_by_region(sales: DataFrame) -> DataFrame:
     return sales.groupBy("ship_city").agg(_amount_total().alias("total_sales"))
 
 
+def sales_by_state(sales: DataFrame) -> DataFrame:
+    """Amount, lines and distinct ship cities per ship state; same-named cities of two states stay apart."""
+    return sales.groupBy("ship_state").agg(
+        _amount_total().alias("total_sales"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("ship_city").alias("cities"),
+    )
+
+
 def sales_trend(sales: DataFrame) -> DataFrame:
     """Amount per order day; a NULL date (unparseable text) is its own group."""
     return sales.groupBy("date").agg(_amount_total().alias("total_sales"))
@@ -211,6 +220,10 @@ def sales_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_by_region(_rows(spark, source_dir))
 
 
+def sales_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_by_state(_rows(spark, source_dir))
+
+
 def sales_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_trend(_rows(spark, source_dir))
 
@@ -270,6 +283,10 @@ FROM ({sql.SALES_ROWS})
 """
 SALES_BY_CATEGORY_SQL = f"SELECT category, sum(amt) AS total_sales FROM ({sql.SALES_ROWS}) GROUP BY category"
 SALES_BY_REGION_SQL = f"SELECT ship_city, sum(amt) AS total_sales FROM ({sql.SALES_ROWS}) GROUP BY ship_city"
+SALES_BY_STATE_SQL = f"""
+SELECT ship_state, sum(amt) AS total_sales, count(*) AS lines, count(DISTINCT ship_city) AS cities
+FROM ({sql.SALES_ROWS}) GROUP BY ship_state
+"""
 SALES_TREND_SQL = f'SELECT day AS "date", sum(amt) AS total_sales FROM ({sql.SALES_ROWS}) GROUP BY day'
 SALES_BY_CHANNEL_SQL = f"""
 SELECT sales_channel, sum(amt) AS total_sales, count(*) AS lines

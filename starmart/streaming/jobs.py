@@ -244,7 +244,10 @@ def streaming_purchase_increment(
     same partitions.  Returns the appended rows with natural values.
     """
     wh = Warehouse(spark, warehouse_root)
-    load_fact_ecomm_sales(wh, initial)
+    # The initial load runs once per warehouse: a restart must not overwrite batches already applied.
+    if not wh.applied("initial", "purchase_load"):
+        load_fact_ecomm_sales(wh, initial)
+        wh.record_applied("initial", "purchase_load")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_purchase_increment(wh, batch, f"stream-{batch_id:09d}")

@@ -119,3 +119,25 @@ def test_streamed_increment_invariants(spark, small_dir):
     warehouse.load_fact_ecomm_sales(wh, initial)
     batch = warehouse.apply_purchase_increment(wh, nxt, "next").drop("sales_id")
     assert sorted(map(repr, one_batch.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_streamed_increment_restart_matches_uninterrupted_run(spark, small_dir):
+    parts = split_into_files("staging_ecomm_next", small_dir, 3)
+    initial = load_table(spark, small_dir, "staging_ecomm")
+
+    whole = tempfile.mkdtemp(prefix="starmart-stream-inc-")
+    uninterrupted = jobs.streaming_purchase_increment(
+        spark, initial, os.path.dirname(parts[0]), os.path.join(whole, "wh"), os.path.join(whole, "ck"),
+        max_files_per_trigger=1,
+    )
+    expected = sorted(map(repr, uninterrupted.collect()))
+
+    base = tempfile.mkdtemp(prefix="starmart-stream-inc-")
+    source = tempfile.mkdtemp(prefix="starmart-stream-in-")
+    root, checkpoint = os.path.join(base, "wh"), os.path.join(base, "ck")
+    for path in parts[:2]:
+        os.link(path, os.path.join(source, os.path.basename(path)))
+    jobs.streaming_purchase_increment(spark, initial, source, root, checkpoint, max_files_per_trigger=1)
+    os.link(parts[2], os.path.join(source, os.path.basename(parts[2])))
+    resumed = jobs.streaming_purchase_increment(spark, initial, source, root, checkpoint, max_files_per_trigger=1)
+    assert sorted(map(repr, resumed.collect())) == expected
