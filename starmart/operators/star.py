@@ -7,15 +7,13 @@ fact row, and a natural value that matches several members (a product listed
 under two categories) yields one row per member.
 
 Join strategy: a dimension is broadcast only after its row count has been
-checked against ``broadcast_rows``; larger ones (users and products grow with
+checked against ``BROADCAST_ROWS``; larger ones (users and products grow with
 the data) go through a shuffle join, where adaptive execution splits skewed
 partitions such as a best-selling product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -220,7 +218,3 @@ def matched_reviews(staging_reviews: DataFrame, staging_ecomm: DataFrame) -> Dat
     users = known_users(staging_ecomm).withColumnRenamed("user_id", "userid")
     counts = category_counts(staging_ecomm).withColumnRenamed("product_id", "productid")
     return staging_reviews.join(users, "userid", "left_semi").join(counts, "productid")
-
-
-def key_columns(columns: Sequence[str]) -> list[str]:
-    return [c for c in columns if c.endswith("_key")]

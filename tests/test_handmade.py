@@ -145,3 +145,11 @@ def test_orders_all_null(spark):
     rows_ = star.sales_rows(spark.createDataFrame(lines, model.schema(model.SALES_DDL)))
     assert rows(sales.total_orders(rows_)) == [(0,)]
     assert rows(sales.average_order_value(rows_)) == [(None,)]
+
+
+def test_purchase_rows_fan_out_by_category(tables):
+    ecomm, _, _ = tables
+    rows_ = star.purchase_rows(ecomm).select("user_id", "product_id", "category", "final_price").collect()
+    assert len(rows_) == 7
+    p2 = sorted((r.user_id, r.category) for r in rows_ if r.product_id == "p2")
+    assert p2 == [("u2", "Games"), ("u2", "Toys"), ("u3", "Games"), ("u3", "Toys")]

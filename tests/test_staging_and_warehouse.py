@@ -132,3 +132,35 @@ def test_increment_rerun_after_interruption_does_not_double(spark, small_dir):
         assert sorted(map(repr, warehouse.dimension(wh, name).collect())) == sorted(
             map(repr, warehouse.dimension(fresh, name).collect())
         )
+
+
+def test_warehouse_from_csv_extracts_equals_parquet(spark, small_dir):
+    csv_root = tempfile.mkdtemp(prefix="starmart-csv-extracts-")
+    sources = {}
+    for name in ("staging_ecomm", "staging_reviews", "staging_sales"):
+        folder = os.path.join(csv_root, name)
+        (
+            load_table(spark, small_dir, name)
+            .write.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(folder)
+        )
+        sources[name] = folder
+    from_csv = warehouse.build_warehouse(spark, sources, new_folder(spark, "wh-csv"), fmt="csv")
+    from_parquet = warehouse.build_warehouse(spark, warehouse.source_paths(small_dir), new_folder(spark, "wh-pq"))
+    for layer, name in warehouse.STORED_TABLES:
+        got = from_csv.table(layer, name)
+        want = from_parquet.table(layer, name)
+        if layer == model.RAW:
+            # An empty CSV field reads as NULL, so empty texts come back as NULL.
+            want = want.select(
+                *[
+                    F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                    for c, t in want.dtypes
+                ]
+            )
+            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
+        else:
+            assert got.count() == want.count(), name
