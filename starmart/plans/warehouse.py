@@ -17,8 +17,8 @@ row missing or doubled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +67,20 @@ def source_paths(source_dir: str) -> dict[str, str]:
 # Storage helpers
 
 
+def together(*steps: Callable[[], object]) -> list:
+    """Run independent load steps as concurrent Spark jobs and return their results in order.
+
+    Spark schedules jobs submitted from several driver threads side by side,
+    so small dimension loads overlap instead of queueing; an error in any
+    step is raised here.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def stage(wh: Warehouse, name: str, source: DataFrame | str, fmt: str | None = None) -> DataFrame:
     """Land one extract in the raw layer under its declared schema, replacing earlier rows."""
     typed = _STAGERS[name](wh.spark, source, fmt)
@@ -97,9 +111,11 @@ def store_fact(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
 
 def load_fact_ecomm_sales(wh: Warehouse, staging_ecomm: DataFrame) -> DataFrame:
     """Users, products and payment methods, then the purchase fact, all stored."""
-    users = store_dimension(wh, staging_ecomm, model.DIM_USERS)
-    products = store_dimension(wh, staging_ecomm, model.DIM_PRODUCTS)
-    payments = store_dimension(wh, staging_ecomm, model.DIM_PAYMENT_METHODS)
+    users, products, payments = together(
+        lambda: store_dimension(wh, staging_ecomm, model.DIM_USERS),
+        lambda: store_dimension(wh, staging_ecomm, model.DIM_PRODUCTS),
+        lambda: store_dimension(wh, staging_ecomm, model.DIM_PAYMENT_METHODS),
+    )
     return store_fact(
         wh, "fact_ecomm_sales", star.build_fact_ecomm_sales(staging_ecomm, users, products, payments)
     )
@@ -107,8 +123,10 @@ def load_fact_ecomm_sales(wh: Warehouse, staging_ecomm: DataFrame) -> DataFrame:
 
 def load_fact_sales(wh: Warehouse, staging_sales: DataFrame, clean: bool = True) -> DataFrame:
     """Fulfillment and channel dimensions, then the sales fact, profiled and cleaned."""
-    fulfillment = store_dimension(wh, staging_sales, model.DIM_FULFILLMENT)
-    channels = store_dimension(wh, staging_sales, model.DIM_SALES_CHANNEL)
+    fulfillment, channels = together(
+        lambda: store_dimension(wh, staging_sales, model.DIM_FULFILLMENT),
+        lambda: store_dimension(wh, staging_sales, model.DIM_SALES_CHANNEL),
+    )
     loaded = star.build_fact_sales(staging_sales, fulfillment, channels)
     # The keyed fact is checkpointed, so profiling and writing read the same rows.
     wh.replace(T, "fact_sales_null_profile", null_profile(loaded, model.SALES_PROFILE_COLUMNS, total=True))
@@ -135,9 +153,12 @@ def build_warehouse(
 ) -> Warehouse:
     """Full refresh: three staging tables, five dimensions and three facts under ``root``."""
     wh = Warehouse(spark, root)
-    staged = {name: stage(wh, name, sources[name], fmt) for name in _STAGERS}
-    load_fact_ecomm_sales(wh, staged["staging_ecomm"])
-    load_fact_sales(wh, staged["staging_sales"], clean=clean)
+    names = list(_STAGERS)
+    staged = dict(zip(names, together(*[lambda n=n: stage(wh, n, sources[n], fmt) for n in names])))
+    together(
+        lambda: load_fact_ecomm_sales(wh, staged["staging_ecomm"]),
+        lambda: load_fact_sales(wh, staged["staging_sales"], clean=clean),
+    )
     load_fact_reviews(wh, staged["staging_reviews"])
     return wh
 
@@ -209,9 +230,11 @@ def apply_purchase_increment(wh: Warehouse, staging_next: DataFrame, batch: str)
     """
     step = "purchase_increment"
     if not wh.applied(batch, step):
-        users = extend_dimension(wh, staging_next, model.DIM_USERS, batch)
-        products = extend_dimension(wh, staging_next, model.DIM_PRODUCTS, batch)
-        payments = extend_dimension(wh, staging_next, model.DIM_PAYMENT_METHODS, batch)
+        users, products, payments = together(
+            lambda: extend_dimension(wh, staging_next, model.DIM_USERS, batch),
+            lambda: extend_dimension(wh, staging_next, model.DIM_PRODUCTS, batch),
+            lambda: extend_dimension(wh, staging_next, model.DIM_PAYMENT_METHODS, batch),
+        )
         earlier = _other_batches(wh.table(T, "fact_ecomm_sales"), batch)
         natural = (
             star.purchase_lines(staging_next)
@@ -302,8 +325,10 @@ def fact_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact as loaded, before cleaning (kept, not stored)."""
     staging = staging_io.load_table(spark, source_dir, "staging_sales")
     wh = _new_warehouse(spark, "fact")
-    fulfillment = store_dimension(wh, staging, model.DIM_FULFILLMENT)
-    channels = store_dimension(wh, staging, model.DIM_SALES_CHANNEL)
+    fulfillment, channels = together(
+        lambda: store_dimension(wh, staging, model.DIM_FULFILLMENT),
+        lambda: store_dimension(wh, staging, model.DIM_SALES_CHANNEL),
+    )
     return star.build_fact_sales(staging, fulfillment, channels)
 
 
@@ -316,8 +341,10 @@ def clean_fact_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _new_warehouse(spark, "fact")
     ecomm = staging_io.load_table(spark, source_dir, "staging_ecomm")
-    store_dimension(wh, ecomm, model.DIM_USERS)
-    store_dimension(wh, ecomm, model.DIM_PRODUCTS)
+    together(
+        lambda: store_dimension(wh, ecomm, model.DIM_USERS),
+        lambda: store_dimension(wh, ecomm, model.DIM_PRODUCTS),
+    )
     return load_fact_reviews(wh, staging_io.load_table(spark, source_dir, "staging_reviews"))
 
 
