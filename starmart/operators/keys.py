@@ -63,7 +63,7 @@ def with_dense_key(
     )
     folder = new_folder(spark, "dense-keys")
     located.write.parquet(folder)
-    stored = spark.read.parquet(folder)
+    stored = spark.read.schema(located.schema).parquet(folder)
 
     sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per partition: a single-task window over this table is bounded by the partition count.

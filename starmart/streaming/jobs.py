@@ -19,12 +19,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import model
 from starmart.functions.dates import parse_day_first, unix_seconds_to_utc_date
 from starmart.operators.star import sales_rows
 from starmart.plans import sql
-from starmart.plans.warehouse import INCREMENTS, apply_purchase_increment, load_fact_ecomm_sales
+from starmart.plans.warehouse import INCREMENT_DDL, INCREMENTS, apply_purchase_increment, load_fact_ecomm_sales
 from starmart.session import new_folder
 from starmart.sources.staging import load_table
 from starmart.sources.warehouse import BATCH, Warehouse
@@ -38,11 +39,20 @@ _DDL = {
 _BATCH_ID = "batch_id"
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+    return fs.getFileStatus(hadoop_path) if fs.exists(hadoop_path) else None
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path) is not None
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isFile()
 
 
 def read_stream(
@@ -84,9 +94,17 @@ def _change_log(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet rows at ``path``, or no rows when the stream never wrote there."""
+    if _exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def latest_per_key(spark: SparkSession, out_dir: str, keys: list[str], values: list[str], schema: T.StructType) -> DataFrame:
     """The newest row per key of a change log (NULL keys group together)."""
-    changes = spark.read.parquet(out_dir)
+    logged = T.StructType(list(schema.fields) + [T.StructField(_BATCH_ID, T.LongType())])
+    changes = _read_or_empty(spark, out_dir, logged)
     newest = Window.partitionBy(*keys).orderBy(F.col(_BATCH_ID).desc())
     return (
         changes.withColumn("_rank", F.row_number().over(newest))
@@ -107,7 +125,7 @@ def streaming_sales_by_category(
         F.sum("amount").cast("decimal(38,2)").alias("total_sales"), F.count(F.lit(1)).alias("lines")
     )
     _run(totals, "update", checkpoint_dir, _change_log(out_dir))
-    return latest_per_key(spark, out_dir, ["category"], ["total_sales", "lines"])
+    return latest_per_key(spark, out_dir, ["category"], ["total_sales", "lines"], totals.schema)
 
 
 def streaming_payment_totals(
@@ -121,7 +139,7 @@ def streaming_payment_totals(
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("final_price").cast("decimal(38,2)").alias("total_sales"))
     )
     _run(totals, "update", checkpoint_dir, _change_log(out_dir))
-    return latest_per_key(spark, out_dir, ["payment_method"], ["purchases", "total_sales"])
+    return latest_per_key(spark, out_dir, ["payment_method"], ["purchases", "total_sales"], totals.schema)
 
 
 def streaming_daily_review_stats(
@@ -140,7 +158,7 @@ def streaming_daily_review_stats(
         )
     )
     _run(daily, "update", checkpoint_dir, _change_log(out_dir))
-    latest = latest_per_key(spark, out_dir, ["day"], ["reviews", "score_sum", "scored"])
+    latest = latest_per_key(spark, out_dir, ["day"], ["reviews", "score_sum", "scored"], daily.schema)
     return latest.select(
         "day",
         "reviews",
@@ -160,7 +178,8 @@ def streaming_dim_users_growth(
         .agg(F.min("purchase_date").alias("first_date"))
     )
     _run(first_seen, "update", checkpoint_dir, _change_log(out_dir))
-    firsts = spark.read.parquet(out_dir).groupBy("user_id").agg(F.min("first_date").alias("purchase_date"))
+    logged = T.StructType(list(first_seen.schema.fields) + [T.StructField(_BATCH_ID, T.LongType())])
+    firsts = _read_or_empty(spark, out_dir, logged).groupBy("user_id").agg(F.min("first_date").alias("purchase_date"))
     return firsts.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("new_users"))
 
 
@@ -182,7 +201,7 @@ def streaming_review_dedup(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(model.schema(model.REVIEWS_DDL)).parquet(out_dir)
+    return _read_or_empty(spark, out_dir, model.schema(model.REVIEWS_DDL))
 
 
 def streaming_daily_ratings_watermarked(
@@ -223,7 +242,7 @@ def streaming_daily_ratings_watermarked(
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema("day date, reviews bigint, average_score double").parquet(out_dir)
+    return _read_or_empty(spark, out_dir, daily.schema)
 
 
 # Streaming increments into the warehouse
@@ -255,7 +274,7 @@ def streaming_purchase_increment(
     lines = read_stream(spark, source_dir, "staging_ecomm_next", max_files_per_trigger)
     _run(lines, "append", checkpoint_dir, apply)
     if not wh.exists(model.TRANSFORMED, INCREMENTS):
-        return spark.createDataFrame([], "sales_id bigint")
+        return spark.createDataFrame([], INCREMENT_DDL)
     increments = wh.table(model.TRANSFORMED, INCREMENTS)
     return increments.where(F.col(BATCH).startswith("stream-")).drop(BATCH)
 

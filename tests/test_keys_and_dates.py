@@ -78,3 +78,9 @@ def test_unix_seconds_to_utc_day(spark):
 def test_declared_schema_types(spark, small_dir):
     assert [t for _, t in load_table(spark, small_dir, "staging_sales").dtypes][-3:] == ["decimal(38,1)", "string", "boolean"]
     assert model.columns(model.FACT_SALES_DDL)[0] == "sales_id"
+
+
+def test_dense_keys_on_empty_input(spark):
+    empty = spark.createDataFrame([], "a string, b int")
+    keyed = with_dense_key(empty, "k", ["a", "b"])
+    assert keyed.columns == ["k", "a", "b"] and keyed.count() == 0

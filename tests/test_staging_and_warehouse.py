@@ -164,3 +164,13 @@ def test_warehouse_from_csv_extracts_equals_parquet(spark, small_dir):
             assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, name
         else:
             assert got.count() == want.count(), name
+
+
+def test_increment_with_no_new_members(spark, small_dir):
+    wh = Warehouse(spark, new_folder(spark, "inc-test"))
+    first = load_table(spark, small_dir, "staging_ecomm")
+    warehouse.load_fact_ecomm_sales(wh, first)
+    sizes = {n: warehouse.dimension(wh, n).count() for n in ("dim_users", "dim_products", "dim_payment_methods")}
+    appended = warehouse.apply_purchase_increment(wh, first, "redelivery").count()
+    assert appended == warehouse.fact(wh, "fact_ecomm_sales").count() // 2
+    assert sizes == {n: warehouse.dimension(wh, n).count() for n in sizes}

@@ -141,3 +141,13 @@ def test_streamed_increment_restart_matches_uninterrupted_run(spark, small_dir):
     os.link(parts[2], os.path.join(source, os.path.basename(parts[2])))
     resumed = jobs.streaming_purchase_increment(spark, initial, source, root, checkpoint, max_files_per_trigger=1)
     assert sorted(map(repr, resumed.collect())) == expected
+
+
+def test_streams_over_an_empty_folder_return_no_rows(spark):
+    empty = tempfile.mkdtemp(prefix="starmart-stream-empty-")
+    assert jobs.streaming_sales_by_category(spark, empty, *folders()).count() == 0
+    assert jobs.streaming_payment_totals(spark, empty, *folders()).count() == 0
+    assert jobs.streaming_daily_review_stats(spark, empty, *folders()).count() == 0
+    assert jobs.streaming_dim_users_growth(spark, empty, *folders()).count() == 0
+    assert jobs.streaming_review_dedup(spark, empty, *folders()).count() == 0
+    assert jobs.streaming_daily_ratings_watermarked(spark, empty, *folders()).count() == 0
