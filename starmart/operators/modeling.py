@@ -24,7 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import shared_dir
+from starmart.session import new_folder
 
 
 @dataclass
@@ -46,26 +46,33 @@ class BiasRatingModel:
         reg: float = 5.0,
         passes: int = 3,
     ) -> "BiasRatingModel":
-        shared_dir(ratings.sparkSession)
-        scored = ratings.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(rating).cast("double").alias("_r"))
+        spark = ratings.sparkSession
+        folder = new_folder(spark, "rating-biases")
+        ratings.select(
+            F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(rating).cast("double").alias("_r")
+        ).write.parquet(f"{folder}/ratings")
+        scored = spark.read.parquet(f"{folder}/ratings")
         mean = scored.agg(F.avg("_r")).first()[0]
         if mean is None:
             raise ValueError("no ratings to learn from")
         user_bias = scored.select("_u").distinct().withColumn("_bu", F.lit(0.0))
         item_bias = None
-        for _ in range(passes):
+        for step in range(passes):
             item_bias = (
                 scored.join(user_bias, "_u", "left")
                 .groupBy("_i")
                 .agg((F.sum(F.col("_r") - mean - F.coalesce("_bu", F.lit(0.0))) / (F.count(F.lit(1)) + reg)).alias("_bi"))
             )
+            # Each pass's offsets are written to the shared folder, so the next pass starts from stored rows.
+            item_bias.write.parquet(f"{folder}/items-{step}")
+            item_bias = spark.read.parquet(f"{folder}/items-{step}")
             user_bias = (
                 scored.join(item_bias, "_i", "left")
                 .groupBy("_u")
                 .agg((F.sum(F.col("_r") - mean - F.coalesce("_bi", F.lit(0.0))) / (F.count(F.lit(1)) + reg)).alias("_bu"))
             )
-            item_bias = item_bias.checkpoint(eager=True)
-            user_bias = user_bias.checkpoint(eager=True)
+            user_bias.write.parquet(f"{folder}/users-{step}")
+            user_bias = spark.read.parquet(f"{folder}/users-{step}")
         return BiasRatingModel(float(mean), item_bias, user_bias)
 
     def predict(self, df: DataFrame, user: str = "userid", item: str = "productid") -> DataFrame:
