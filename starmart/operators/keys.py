@@ -23,6 +23,14 @@ into one task.  Instead:
 Only step 1 shuffles.  Range partitioning samples its input once to choose
 the bounds, so the input plan runs twice (sample, then shuffle); nothing
 after the write recomputes it.
+
+Repeated rows: range partitioning sends equal sort keys to one partition,
+so a row repeated across a third of the input would be sorted by one task.
+Inputs that may repeat rows pass a ``tiebreak`` column -- an id given to
+each row where it is read (see ``copy_ids``) -- which orders copies among
+themselves and lets the partitioner spread them.  Copies are identical, so
+which copy receives which key cannot be observed: the set of (key, row)
+pairs is the same for any tiebreak values.
 """
 
 from __future__ import annotations
@@ -44,22 +52,40 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+COPY_ID = "_copy"
+
+
+def copy_ids(df: DataFrame) -> DataFrame:
+    """``df`` plus ``_copy``, a per-row id that tells repeated rows apart for ``with_dense_key``.
+
+    Give it where rows are read (a file scan returns the same rows in the
+    same order on every attempt), before joins or shuffles.
+    """
+    return df.withColumn(COPY_ID, F.monotonically_increasing_id())
+
+
 def with_dense_key(
     df: DataFrame,
     key: str,
     order_by: Sequence[str],
     start: int = 1,
     partitions: int | None = None,
+    tiebreak: str | None = None,
 ) -> DataFrame:
-    """Return ``df`` with ``key`` first: ``start .. start + n - 1`` by rank under ``order_by``."""
+    """Return ``df`` with ``key`` first: ``start .. start + n - 1`` by rank under ``order_by``.
+
+    ``tiebreak`` names a column that only orders otherwise equal rows; it is
+    dropped from the result.
+    """
     spark = df.sparkSession
-    ordering = [F.col(c).asc_nulls_first() for c in order_by]
+    ordering = [F.col(c).asc_nulls_first() for c in [*order_by, *([tiebreak] if tiebreak else [])]]
+    columns = [c for c in df.columns if c != tiebreak]
     ranged = df.repartitionByRange(_partitions(df, partitions), *ordering).sortWithinPartitions(*ordering)
     part = F.spark_partition_id()
     located = ranged.select(
         part.alias("_part"),
         (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _POSITION_BITS)).alias("_pos"),
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in columns],
     )
     folder = new_folder(spark, "dense-keys")
     located.write.parquet(folder)
@@ -71,7 +97,7 @@ def with_dense_key(
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     return stored.join(F.broadcast(offsets), "_part").select(
         (F.lit(start).cast("long") + F.col("_offset") + F.col("_pos")).alias(key),
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in columns],
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart import model
 from starmart.functions.dates import parse_day_first, parse_month_first
-from starmart.operators.keys import with_dense_key
+from starmart.operators.keys import COPY_ID, copy_ids, with_dense_key
 
 # Largest dimension, in rows, that is shipped whole to every executor.
 BROADCAST_ROWS = 200_000
@@ -50,10 +50,11 @@ def lookup(dim: DataFrame, natural: str, key: str, max_rows: int = BROADCAST_ROW
 
 
 def _key_fact(fact: DataFrame, key: str, ddl: str, with_keys: bool) -> DataFrame:
+    """Key fact rows by rank over all their columns; repeated staging rows are told apart by copy id."""
     rest = [c for c in model.columns(ddl) if c != key]
     if not with_keys:
         return fact.select(*rest)
-    return with_dense_key(fact.select(*rest), key, rest)
+    return with_dense_key(fact.select(*rest, COPY_ID), key, rest, tiebreak=COPY_ID)
 
 
 def build_fact_ecomm_sales(
@@ -67,7 +68,8 @@ def build_fact_ecomm_sales(
 ) -> DataFrame:
     """Purchase fact: user, product and payment keys, prices, and the day-first date."""
     fact = (
-        staging_ecomm.join(lookup(users, "user_id", "user_key"), "user_id")
+        copy_ids(staging_ecomm)
+        .join(lookup(users, "user_id", "user_key"), "user_id")
         .join(lookup(products, "product_id", "product_key"), "product_id")
         .join(lookup(payments, "payment_method", "payment_key"), "payment_method")
         .select(
@@ -78,6 +80,7 @@ def build_fact_ecomm_sales(
             "discount",
             "final_price",
             parse_day_first("purchase_date", strict_dates).alias("purchase_date"),
+            COPY_ID,
         )
     )
     return _key_fact(fact, "sales_id", model.FACT_ECOMM_SALES_DDL, with_keys)
@@ -93,8 +96,9 @@ def build_fact_sales(
 ) -> DataFrame:
     """Sales fact as loaded (before cleaning): fulfillment and channel keys, month-first date."""
     f = lookup(fulfillment, "fulfillment", "fulfillment_key")
+    staged = copy_ids(staging_sales)
     fact = (
-        staging_sales.join(f, staging_sales["fulfilment"] == f["fulfillment"])
+        staged.join(f, staged["fulfilment"] == f["fulfillment"])
         .join(lookup(channels, "sales_channel", "channel_key"), "sales_channel")
         .select(
             "orderid",
@@ -115,6 +119,7 @@ def build_fact_sales(
             "ship_postal_code",
             "ship_country",
             "b2b",
+            COPY_ID,
         )
     )
     return _key_fact(fact, "sales_id", model.FACT_SALES_DDL, with_keys)
@@ -130,9 +135,10 @@ def build_fact_reviews(
     """Review fact: reviews of products and users known from purchases, with their keys."""
     p = lookup(products, "product_id", "product_key")
     u = lookup(users, "user_id", "user_key")
+    staged = copy_ids(staging_reviews)
     fact = (
-        staging_reviews.join(p, staging_reviews["productid"] == p["product_id"])
-        .join(u, staging_reviews["userid"] == u["user_id"])
+        staged.join(p, staged["productid"] == p["product_id"])
+        .join(u, staged["userid"] == u["user_id"])
         .select(
             "product_key",
             "user_key",
@@ -143,6 +149,7 @@ def build_fact_reviews(
             "time",
             "summary",
             "text",
+            COPY_ID,
         )
     )
     return _key_fact(fact, "review_id", model.FACT_REVIEWS_DDL, with_keys)

@@ -27,7 +27,7 @@ from starmart import model
 from starmart.functions.cleaning import fill_defaults
 from starmart.functions.dates import parse_day_first, parse_month_first
 from starmart.operators import star
-from starmart.operators.keys import max_key, with_dense_key
+from starmart.operators.keys import COPY_ID, copy_ids, max_key, with_dense_key
 from starmart.operators.profile import null_profile, table_row_counts
 from starmart.plans import sql
 from starmart.session import new_folder
@@ -184,9 +184,9 @@ def append_rows(
     The omitted ``key`` is generated: dense, in ``columns`` order, above the
     largest key already stored, so repeated appends never collide.
     """
-    rows = df.toDF(*columns)
+    rows = copy_ids(df.toDF(*columns))
     start = max_key(wh.table(layer, name), key) + 1 if wh.exists(layer, name) else 1
-    wh.append(layer, name, with_dense_key(rows, key, columns, start=start))
+    wh.append(layer, name, with_dense_key(rows, key, columns, start=start, tiebreak=COPY_ID))
     return wh.table(layer, name).select(key, *columns)
 
 
@@ -237,7 +237,7 @@ def apply_purchase_increment(wh: Warehouse, staging_next: DataFrame, batch: str)
         )
         earlier = _other_batches(wh.table(T, "fact_ecomm_sales"), batch)
         natural = (
-            star.purchase_lines(staging_next)
+            star.purchase_lines(copy_ids(staging_next))
             .drop("category")
             .join(star.lookup(users, "user_id", "user_key"), "user_id")
             .join(star.checked_broadcast(products.select("product_id", "category", "product_key")), "product_id")
@@ -254,10 +254,13 @@ def apply_purchase_increment(wh: Warehouse, staging_next: DataFrame, batch: str)
                 "discount",
                 "final_price",
                 parse_day_first("purchase_date").alias("purchase_date"),
+                COPY_ID,
             )
         )
-        order = [c for c in natural.columns]
-        keyed = with_dense_key(natural, "sales_id", order, start=max_key(earlier, "sales_id") + 1)
+        order = [c for c in natural.columns if c != COPY_ID]
+        keyed = with_dense_key(
+            natural, "sales_id", order, start=max_key(earlier, "sales_id") + 1, tiebreak=COPY_ID
+        )
         wh.put_batch(T, INCREMENTS, keyed.select(*model.columns(INCREMENT_DDL)), batch)
         wh.put_batch(T, "fact_ecomm_sales", keyed.select(*model.columns(model.FACT_ECOMM_SALES_DDL)), batch)
         wh.record_applied(batch, step)
@@ -425,7 +428,7 @@ def append_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def dense_row_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every purchase line with a dense key 1..n, repeatable under any partitioning."""
     staging = staging_io.load_table(spark, source_dir, "staging_ecomm")
-    return with_dense_key(staging, "row_key", staging.columns)
+    return with_dense_key(copy_ids(staging), "row_key", staging.columns, tiebreak=COPY_ID)
 
 
 # Reference SQL (DuckDB, staging tables as views).

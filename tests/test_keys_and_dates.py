@@ -84,3 +84,17 @@ def test_dense_keys_on_empty_input(spark):
     empty = spark.createDataFrame([], "a string, b int")
     keyed = with_dense_key(empty, "k", ["a", "b"])
     assert keyed.columns == ["k", "a", "b"] and keyed.count() == 0
+
+
+def test_copies_holding_a_third_of_rows_are_spread_across_partitions(spark):
+    from starmart.operators.keys import COPY_ID, copy_ids
+
+    # Made-up rows: one row repeated 3000 times among 6000 distinct rows.
+    rows = [("same", 0)] * 3000 + [(f"v{i:05d}", i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "a string, b int").repartition(6)
+    keyed = with_dense_key(copy_ids(df), "k", ["a", "b"], partitions=8, tiebreak=COPY_ID)
+    assert keyed.columns == ["k", "a", "b"]
+    assert sorted(r.k for r in keyed.collect()) == list(range(1, 9001))
+    written = spark.read.parquet(*keyed.inputFiles())
+    sizes = [r["count"] for r in written.groupBy("_part").count().collect()]
+    assert max(sizes) < 2 * 9000 / 8
