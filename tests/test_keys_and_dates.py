@@ -98,3 +98,14 @@ def test_copies_holding_a_third_of_rows_are_spread_across_partitions(spark):
     written = spark.read.parquet(*keyed.inputFiles())
     sizes = [r["count"] for r in written.groupBy("_part").count().collect()]
     assert max(sizes) < 2 * 9000 / 8
+
+
+def test_strict_parsing_of_the_purchase_extract_stops_on_its_bad_dates(spark, small_dir):
+    from starmart.plans.warehouse import parse_date_day_first, parse_date_month_first
+
+    ecomm = load_table(spark, small_dir, "staging_ecomm")
+    assert parse_date_day_first(ecomm).where("parsed_date IS NULL AND purchase_date IS NOT NULL").count() > 0
+    with pytest.raises(Exception, match="invalid date text"):
+        parse_date_day_first(ecomm, strict=True).collect()
+    with pytest.raises(Exception, match="invalid date text"):
+        parse_date_month_first(load_table(spark, small_dir, "staging_sales"), strict=True).collect()

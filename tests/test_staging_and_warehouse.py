@@ -174,3 +174,13 @@ def test_increment_with_no_new_members(spark, small_dir):
     appended = warehouse.apply_purchase_increment(wh, first, "redelivery").count()
     assert appended == warehouse.fact(wh, "fact_ecomm_sales").count() // 2
     assert sizes == {n: warehouse.dimension(wh, n).count() for n in sizes}
+
+
+def test_dataframe_source_that_does_not_fit_stops_the_load(spark):
+    # Made-up extract with text where the list price belongs.
+    bad = spark.createDataFrame(
+        [("U1", "P1", "Books", "ten", "10", "9.00", "Card", "03/04/2024")],
+        "a string, b string, c string, d string, e string, f string, g string, h string",
+    )
+    with pytest.raises(Exception):
+        staging.stage_ecomm(spark, bad).collect()
