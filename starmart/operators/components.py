@@ -12,6 +12,12 @@ Each round is one join of edges with labels and one grouped ``min``
 minimum per task), plus a join of the node table with itself.  The round's
 labels are written to the shared folder and read back, which cuts lineage
 and survives lost executors without recomputing earlier rounds.
+
+Only nodes whose label changed in the previous round send offers.  A node
+offers each label it takes exactly once, in the round after taking it, and
+its neighbours then hold that label or a smaller one for good, so offering
+an unchanged label again could never lower anything.  Late rounds therefore
+join the edges with the few nodes still moving, not with the whole graph.
 """
 
 from __future__ import annotations
@@ -34,13 +40,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both.distinct().write.parquet(f"{folder}/edges")
     links = spark.read.parquet(f"{folder}/edges")
-    links.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).write.parquet(
-        f"{folder}/round-0"
-    )
-    labels = spark.read.parquet(f"{folder}/round-0")
+    links.select(F.col("src").alias("node")).distinct().select(
+        "node", F.col("node").alias("label"), F.lit(True).alias("_changed")
+    ).write.parquet(f"{folder}/round-0")
+    written = spark.read.parquet(f"{folder}/round-0")
     for round_no in range(1, max_rounds + 1):
+        labels = written.select("node", "label")
         mine = labels.select("node", "label", F.col("label").alias("_old"))
-        offers = links.join(labels.withColumnRenamed("node", "src"), "src").select(
+        movers = written.where("_changed").select(F.col("node").alias("src"), "label")
+        offers = links.join(movers, "src").select(
             F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_old")
         )
         nearest = mine.unionByName(offers).groupBy("node").agg(
@@ -57,7 +65,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             f"{folder}/round-{round_no}"
         )
         written = spark.read.parquet(f"{folder}/round-{round_no}")
-        labels = written.select("node", "label")
         if written.where("_changed").limit(1).count() == 0:
-            return labels
+            return written.select("node", "label")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

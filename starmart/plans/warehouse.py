@@ -17,7 +17,7 @@ row missing or doubled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,24 +109,44 @@ def store_fact(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
 # Loads
 
 
-def load_fact_ecomm_sales(wh: Warehouse, staging_ecomm: DataFrame) -> DataFrame:
-    """Users, products and payment methods, then the purchase fact, all stored."""
-    users, products, payments = together(
+def purchase_dimension_steps(wh: Warehouse, staging_ecomm: DataFrame) -> list[Callable[[], DataFrame]]:
+    """Steps storing users, products and payment methods, in that order."""
+    return [
         lambda: store_dimension(wh, staging_ecomm, model.DIM_USERS),
         lambda: store_dimension(wh, staging_ecomm, model.DIM_PRODUCTS),
         lambda: store_dimension(wh, staging_ecomm, model.DIM_PAYMENT_METHODS),
-    )
-    return store_fact(
-        wh, "fact_ecomm_sales", star.build_fact_ecomm_sales(staging_ecomm, users, products, payments)
-    )
+    ]
 
 
-def load_fact_sales(wh: Warehouse, staging_sales: DataFrame, clean: bool = True) -> DataFrame:
-    """Fulfillment and channel dimensions, then the sales fact, profiled and cleaned."""
-    fulfillment, channels = together(
+def sales_dimension_steps(wh: Warehouse, staging_sales: DataFrame) -> list[Callable[[], DataFrame]]:
+    """Steps storing fulfillment types and sales channels, in that order."""
+    return [
         lambda: store_dimension(wh, staging_sales, model.DIM_FULFILLMENT),
         lambda: store_dimension(wh, staging_sales, model.DIM_SALES_CHANNEL),
+    ]
+
+
+def load_fact_ecomm_sales(
+    wh: Warehouse, staging_ecomm: DataFrame, dims: Sequence[DataFrame] | None = None
+) -> DataFrame:
+    """Users, products and payment methods, then the purchase fact, all stored.
+
+    ``dims`` passes the three stored dimensions when they were loaded already.
+    """
+    users, products, payments = dims or together(*purchase_dimension_steps(wh, staging_ecomm))
+    return store_fact(
+        wh, "fact_ecomm_sales", star.build_fact_ecomm_sales(staging_ecomm, users, products, payments)
     )
+
+
+def load_fact_sales(
+    wh: Warehouse, staging_sales: DataFrame, clean: bool = True, dims: Sequence[DataFrame] | None = None
+) -> DataFrame:
+    """Fulfillment and channel dimensions, then the sales fact, profiled and cleaned.
+
+    ``dims`` passes the two stored dimensions when they were loaded already.
+    """
+    fulfillment, channels = dims or together(*sales_dimension_steps(wh, staging_sales))
     loaded = star.build_fact_sales(staging_sales, fulfillment, channels)
     # The keyed fact is checkpointed, so profiling and writing read the same rows.
     wh.replace(T, "fact_sales_null_profile", null_profile(loaded, model.SALES_PROFILE_COLUMNS, total=True))
@@ -155,11 +175,17 @@ def build_warehouse(
     wh = Warehouse(spark, root)
     names = list(_STAGERS)
     staged = dict(zip(names, together(*[lambda n=n: stage(wh, n, sources[n], fmt) for n in names])))
+    # All five dimensions load side by side, then all three facts: the review
+    # fact reads the stored product and user dimensions.
+    dims = together(
+        *purchase_dimension_steps(wh, staged["staging_ecomm"]),
+        *sales_dimension_steps(wh, staged["staging_sales"]),
+    )
     together(
-        lambda: load_fact_ecomm_sales(wh, staged["staging_ecomm"]),
-        lambda: load_fact_sales(wh, staged["staging_sales"], clean=clean),
+        lambda: load_fact_ecomm_sales(wh, staged["staging_ecomm"], dims[:3]),
+        lambda: load_fact_sales(wh, staged["staging_sales"], clean=clean, dims=dims[3:]),
+        lambda: load_fact_reviews(wh, staged["staging_reviews"]),
     )
-    load_fact_reviews(wh, staged["staging_reviews"])
     return wh
 
 
@@ -328,10 +354,7 @@ def fact_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact as loaded, before cleaning (kept, not stored)."""
     staging = staging_io.load_table(spark, source_dir, "staging_sales")
     wh = _new_warehouse(spark, "fact")
-    fulfillment, channels = together(
-        lambda: store_dimension(wh, staging, model.DIM_FULFILLMENT),
-        lambda: store_dimension(wh, staging, model.DIM_SALES_CHANNEL),
-    )
+    fulfillment, channels = together(*sales_dimension_steps(wh, staging))
     return star.build_fact_sales(staging, fulfillment, channels)
 
 
