@@ -13,6 +13,8 @@ single task with its raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -244,6 +246,54 @@ def distinct_purchases(staging_ecomm: DataFrame, staging_ecomm_next: DataFrame)
     return staging_ecomm.unionByName(staging_ecomm_next).distinct()
 
 
+def product_category_history(extracts: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """How each product was filed in each purchase extract, in load order.
+
+    ``extracts`` lists ``(name, staging rows)`` oldest first.  One row per
+    (product_id, extract, category) seen, NULL category included, with the
+    extract's position, its purchase lines, their first and last valid
+    purchase dates, and ``new_filing``: true when this product-category pair
+    appears for the first time in this extract.  A respelled or re-filed
+    product thus shows up as a new filing in the extract that brought it.
+
+    Lines are counted per extract map-side before any shuffle, so a best
+    seller reaches the second step as one row per category and extract.
+    """
+    parts = [
+        rows.where(F.col("product_id").isNotNull()).select(
+            "product_id",
+            F.lit(name).alias("extract"),
+            F.lit(position).alias("extract_no"),
+            "category",
+            parse_day_first("purchase_date").alias("_day"),
+        )
+        for position, (name, rows) in enumerate(extracts, start=1)
+    ]
+    lines = parts[0]
+    for part in parts[1:]:
+        lines = lines.unionByName(part)
+    per_extract = lines.groupBy("product_id", "extract", "extract_no", "category").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.min("_day").alias("first_purchase"),
+        F.max("_day").alias("last_purchase"),
+    )
+    # One row per extract in each window, so the window's size is bounded by the extract count.
+    pair = Window.partitionBy("product_id", "category")
+    return per_extract.select(
+        "product_id",
+        "extract",
+        "extract_no",
+        "category",
+        "purchases",
+        "first_purchase",
+        "last_purchase",
+        (F.col("extract_no") == F.min("extract_no").over(pair)).alias("new_filing"),
+    )
+
+
+PURCHASE_EXTRACTS = ("staging_ecomm", "staging_ecomm_next")
+
+
 # Jobs over a folder of staging tables.
 
 
@@ -303,6 +353,10 @@ def distinct_purchases_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_purchases(_ecomm(spark, source_dir), load_table(spark, source_dir, "staging_ecomm_next"))
 
 
+def product_category_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_category_history([(name, load_table(spark, source_dir, name)) for name in PURCHASE_EXTRACTS])
+
+
 # Reference SQL (DuckDB, staging tables as views).
 
 SALES_BY_PAYMENT_METHOD_SQL = f"""
@@ -373,6 +427,18 @@ GROUP BY product_id
 HAVING count(DISTINCT category) + max(CASE WHEN category IS NULL THEN 1 ELSE 0 END) >= 2
 """
 DISTINCT_PURCHASES_SQL = "SELECT * FROM staging_ecomm UNION SELECT * FROM staging_ecomm_next"
+PRODUCT_CATEGORY_HISTORY_SQL = f"""
+SELECT product_id, extract, extract_no, category, count(*) AS purchases,
+       min(day) AS first_purchase, max(day) AS last_purchase,
+       extract_no = min(extract_no) OVER (PARTITION BY product_id, category) AS new_filing
+FROM (SELECT product_id, 'staging_ecomm' AS extract, 1 AS extract_no, category,
+             {sql.day_first('purchase_date')} AS day
+      FROM staging_ecomm WHERE product_id IS NOT NULL
+      UNION ALL
+      SELECT product_id, 'staging_ecomm_next', 2, category, {sql.day_first('purchase_date')}
+      FROM staging_ecomm_next WHERE product_id IS NOT NULL)
+GROUP BY product_id, extract, extract_no, category
+"""
 
 
 # Heavy hitters

@@ -153,3 +153,38 @@ def test_purchase_rows_fan_out_by_category(tables):
     assert len(rows_) == 7
     p2 = sorted((r.user_id, r.category) for r in rows_ if r.product_id == "p2")
     assert p2 == [("u2", "Games"), ("u2", "Toys"), ("u3", "Games"), ("u3", "Toys")]
+
+
+def test_product_category_history(spark):
+    # Made-up purchase lines: a re-filed product, a respelled category, a NULL
+    # category, a NULL product, an invalid date and a copy re-delivered later.
+    ddl = model.STAGING["staging_ecomm"]
+    first = spark.createDataFrame(
+        [
+            ("u1", "p1", "Books", None, None, D("9.00"), "Card", "03/04/2024"),
+            ("u1", "p1", "Books", None, None, D("9.00"), "Card", "7/4/2024"),
+            ("u2", "p2", None, None, None, D("5.00"), "Cash", "31/02/2024"),
+            ("u3", None, "Toys", None, None, D("1.00"), "Cash", "01/01/2024"),
+        ],
+        ddl,
+    )
+    later = spark.createDataFrame(
+        [
+            ("u1", "p1", "Books", None, None, D("9.00"), "Card", "7/4/2024"),
+            ("u4", "p1", "books ", None, None, D("9.00"), "Card", "10/05/2024"),
+            ("u2", "p2", None, None, None, D("5.00"), "Cash", "02/06/2024"),
+        ],
+        ddl,
+    )
+    got = rows(purchases.product_category_history([("first", first), ("later", later)]))
+    day = datetime.date
+    assert got == sorted(
+        [
+            ("p1", "first", 1, "Books", 2, day(2024, 4, 3), day(2024, 4, 7), True),
+            ("p2", "first", 1, None, 1, None, None, True),
+            ("p1", "later", 2, "Books", 1, day(2024, 4, 7), day(2024, 4, 7), False),
+            ("p1", "later", 2, "books ", 1, day(2024, 5, 10), day(2024, 5, 10), True),
+            ("p2", "later", 2, None, 1, day(2024, 6, 2), day(2024, 6, 2), False),
+        ],
+        key=repr,
+    )
