@@ -20,7 +20,11 @@ into one task.  Instead:
 4. broadcast those offsets -- their size is the partition count, not the
    data -- and add each row's position to its partition's offset.
 
-Only step 1 shuffles.  Range partitioning samples its input once to choose
+Step 1 takes its partition count from the session (``spark.sql.shuffle.partitions``,
+or adaptive execution's initial count) and lets adaptive execution merge
+neighbouring ranges of a small input, so a ten-row dimension and a
+multi-terabyte fact each get partitions of a sensible size; ``partitions``
+fixes the count instead.  Only step 1 shuffles.  Range partitioning samples its input once to choose
 the bounds, so the input plan runs twice (sample, then shuffle); nothing
 after the write recomputes it.
 
@@ -46,12 +50,6 @@ from starmart.session import new_folder
 _POSITION_BITS = 33
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 COPY_ID = "_copy"
 
 
@@ -80,7 +78,10 @@ def with_dense_key(
     spark = df.sparkSession
     ordering = [F.col(c).asc_nulls_first() for c in [*order_by, *([tiebreak] if tiebreak else [])]]
     columns = [c for c in df.columns if c != tiebreak]
-    ranged = df.repartitionByRange(_partitions(df, partitions), *ordering).sortWithinPartitions(*ordering)
+    # Without an explicit count, adaptive execution may merge neighbouring ranges
+    # of a small input; merged ranges stay in global order, so offsets still hold.
+    spread = df.repartitionByRange(partitions, *ordering) if partitions else df.repartitionByRange(*ordering)
+    ranged = spread.sortWithinPartitions(*ordering)
     part = F.spark_partition_id()
     located = ranged.select(
         part.alias("_part"),

@@ -54,7 +54,10 @@ def _key_fact(fact: DataFrame, key: str, ddl: str, with_keys: bool) -> DataFrame
     rest = [c for c in model.columns(ddl) if c != key]
     if not with_keys:
         return fact.select(*rest)
-    return with_dense_key(fact.select(*rest, COPY_ID), key, rest, tiebreak=COPY_ID)
+    # Facts are the large tables: range them over the full shuffle partition
+    # count the session is sized with, rather than letting small ranges merge.
+    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_dense_key(fact.select(*rest, COPY_ID), key, rest, partitions=partitions, tiebreak=COPY_ID)
 
 
 def build_fact_ecomm_sales(
