@@ -134,6 +134,37 @@ def top_cities_by_revenue(sales: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+# Order statuses of the sales report that mean the line was cancelled, and
+# that mean the goods came back after shipping.
+CANCELLED_STATUSES = ("Cancelled",)
+RETURNED_STATUSES = ("Returned", "Shipped - Returned to Seller")
+
+
+def order_outcomes_by_category(sales: DataFrame) -> DataFrame:
+    """Per category: lines, cancelled and returned lines, and their shares of all lines.
+
+    Status text is matched exactly; a NULL status is neither cancelled nor
+    returned but still counts as a line.  Counts combine map-side, so the
+    exchange carries one partial row per category and task.
+    """
+    def flagged(statuses: tuple[str, ...]):
+        return F.sum(F.col("status").isin(*statuses).cast("int")).cast("bigint")
+
+    per_category = sales.groupBy("category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(flagged(CANCELLED_STATUSES), F.lit(0).cast("bigint")).alias("cancelled_lines"),
+        F.coalesce(flagged(RETURNED_STATUSES), F.lit(0).cast("bigint")).alias("returned_lines"),
+    )
+    return per_category.select(
+        "category",
+        "lines",
+        "cancelled_lines",
+        "returned_lines",
+        ratio(F.col("cancelled_lines"), F.col("lines")).alias("cancel_rate"),
+        ratio(F.col("returned_lines"), F.col("lines")).alias("return_rate"),
+    )
+
+
 def status_breakdown(sales: DataFrame) -> DataFrame:
     return sales.groupBy("status").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -256,6 +287,10 @@ def status_breakdown_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_breakdown(_rows(spark, source_dir))
 
 
+def order_outcomes_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_outcomes_by_category(_rows(spark, source_dir))
+
+
 def b2b_sales_split_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return b2b_sales_split(_rows(spark, source_dir))
 
@@ -321,6 +356,14 @@ STATUS_BREAKDOWN_SQL = f"""
 SELECT status, count(*) AS lines, CAST(sum(qty) AS DECIMAL(38,0)) AS units, sum(amt) AS total_sales
 FROM ({sql.SALES_ROWS}) GROUP BY status
 """
+ORDER_OUTCOMES_BY_CATEGORY_SQL = f"""
+SELECT category, count(*) AS lines,
+       CAST(count(*) FILTER (WHERE status = 'Cancelled') AS BIGINT) AS cancelled_lines,
+       CAST(count(*) FILTER (WHERE status IN ('Returned', 'Shipped - Returned to Seller')) AS BIGINT) AS returned_lines,
+       CAST(count(*) FILTER (WHERE status = 'Cancelled') AS DOUBLE) / count(*) AS cancel_rate,
+       CAST(count(*) FILTER (WHERE status IN ('Returned', 'Shipped - Returned to Seller')) AS DOUBLE) / count(*) AS return_rate
+FROM ({sql.SALES_ROWS}) GROUP BY category
+"""
 B2B_SALES_SPLIT_SQL = f"""
 SELECT b2b, count(*) AS lines, count(DISTINCT orderid) AS orders, sum(amt) AS total_sales
 FROM ({sql.SALES_ROWS}) GROUP BY b2b

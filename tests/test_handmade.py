@@ -84,6 +84,8 @@ def test_sales_reports(tables):
         datetime.date(2024, 3, 4): D("35.00"),
         datetime.date(2024, 3, 6): D("0.00"),
     }
+    outcomes = {r[0]: r[1:] for r in rows(sales.order_outcomes_by_category(cleaned))}
+    assert outcomes == {"Shirt": (2, 0, 0, 0.0, 0.0), "Hat": (1, 1, 0, 1.0, 0.0), None: (1, 0, 0, 0.0, 0.0)}
 
 
 def test_purchase_and_review_reports(tables):
