@@ -13,10 +13,10 @@ rather than shuffling whole review texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import unix_seconds_to_utc_date
+from starmart.functions.dates import month_start, unix_seconds_to_utc_date
 from starmart.functions.measures import exact_mean, ratio
 from starmart.operators.star import category_counts, known_users
 from starmart.plans import sql
@@ -77,6 +77,26 @@ def daily_review_volume(staging_reviews: DataFrame) -> DataFrame:
     )
 
 
+def reviews_by_month_and_score(staging_reviews: DataFrame) -> DataFrame:
+    """Reviews (distinct ids) per UTC calendar month and score, with each score's share of its month.
+
+    A NULL score is its own group, so the shares of a month add up to 1.
+    Copies are removed on the three narrow columns read; the share's window
+    holds one row per score of a month, at most six.
+    """
+    reviews = (
+        staging_reviews.where(F.col("time").isNotNull())
+        .select("id", "time", "score")
+        .distinct()
+        .withColumn("month", month_start(unix_seconds_to_utc_date("time")))
+    )
+    counts = reviews.groupBy("month", "score").agg(F.count(F.lit(1)).alias("reviews"))
+    month = Window.partitionBy("month")
+    return counts.select(
+        "month", "score", "reviews", ratio(F.col("reviews"), F.sum("reviews").over(month)).alias("share_of_month")
+    )
+
+
 def reviewer_helpfulness(staging_reviews: DataFrame) -> DataFrame:
     """Per reviewer: distinct reviews, votes received, helpful votes and their share."""
     reviews = (
@@ -145,6 +165,10 @@ def daily_review_volume_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_review_volume(load_table(spark, source_dir, "staging_reviews"))
 
 
+def reviews_by_month_and_score_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reviews_by_month_and_score(load_table(spark, source_dir, "staging_reviews"))
+
+
 def reviewer_helpfulness_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviewer_helpfulness(load_table(spark, source_dir, "staging_reviews"))
 
@@ -174,6 +198,14 @@ SELECT CAST(to_timestamp(CAST(floor(time / 86400) * 86400 AS DOUBLE)) AT TIME ZO
 FROM (SELECT DISTINCT id, time, score FROM staging_reviews WHERE time IS NOT NULL)
 GROUP BY ALL
 """
+REVIEWS_BY_MONTH_AND_SCORE_SQL = """
+SELECT month, score, count(*) AS reviews,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY month) AS share_of_month
+FROM (SELECT CAST(date_trunc('month', CAST(to_timestamp(CAST(floor(time / 86400) * 86400 AS DOUBLE))
+                  AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month, score
+      FROM (SELECT DISTINCT id, time, score FROM staging_reviews WHERE time IS NOT NULL))
+GROUP BY month, score
+"""
 REVIEWER_HELPFULNESS_SQL = """
 SELECT userid, count(*) AS reviews,
        CAST(sum(helpfulnessdenominator) AS DECIMAL(38,0)) AS votes,

@@ -190,3 +190,28 @@ def test_product_category_history(spark):
         ],
         key=repr,
     )
+
+
+def test_reviews_by_month_and_score(spark):
+    # Made-up reviews: a re-delivered copy, a NULL score, a NULL time, and
+    # times on both sides of a month boundary (2024-01-31 23:59:59 and 2024-02-01 00:00:00 UTC).
+    jan_end, feb_start = D(1706745599), D(1706745600)
+    staged = spark.createDataFrame(
+        [
+            (D(1), "p1", "u1", None, None, None, D(5), jan_end, None, None),
+            (D(1), "p1", "u1", None, None, None, D(5), jan_end, None, None),
+            (D(2), "p1", "u2", None, None, None, D(4), jan_end, None, None),
+            (D(3), "p2", "u1", None, None, None, None, jan_end, None, None),
+            (D(4), "p2", "u2", None, None, None, D(5), feb_start, None, None),
+            (D(5), "p2", "u3", None, None, None, D(1), None, None, None),
+        ],
+        model.STAGING["staging_reviews"],
+    )
+    jan, feb = datetime.date(2024, 1, 1), datetime.date(2024, 2, 1)
+    got = {(r.month, r.score): (r.reviews, r.share_of_month) for r in reviews.reviews_by_month_and_score(staged).collect()}
+    assert got == {
+        (jan, D(5)): (1, pytest.approx(1 / 3)),
+        (jan, D(4)): (1, pytest.approx(1 / 3)),
+        (jan, None): (1, pytest.approx(1 / 3)),
+        (feb, D(5)): (1, 1.0),
+    }
