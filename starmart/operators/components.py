@@ -2,14 +2,14 @@
 
 Min-label propagation with shortcutting: every node starts labelled by
 itself; each round a node takes the smallest label among itself and its
-neighbours, then jumps to its label's own label.  A label is always a node
+neighbours, then jumps to that label's label from the previous round.  A label is always a node
 of the same component and only ever decreases, so the rounds end with every
 node labelled by its component's smallest node.  Shortcutting lets labels
 travel along long paths in far fewer rounds than the path length.
 
 Each round is one join of edges with labels and one grouped ``min``
 (combined map-side, so a hub node with millions of edges sends one partial
-minimum per task), plus a join of the node table with itself.  The round's
+minimum per task), plus a join with the previous round's stored labels.  The round's
 labels are written to the shared folder and read back, which cuts lineage
 and survives lost executors without recomputing earlier rounds.
 
@@ -54,8 +54,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         nearest = mine.unionByName(offers).groupBy("node").agg(
             F.min("label").alias("label"), F.max("_old").alias("_old")
         )
+        # Jump through the stored labels of the previous round: also nodes of the
+        # same component, and reading them keeps the grouped min from being computed twice.
         jumped = nearest.join(
-            nearest.select(F.col("node").alias("label"), F.col("label").alias("_next")), "label", "left"
+            labels.select(F.col("node").alias("label"), F.col("label").alias("_next")), "label", "left"
         ).select(
             "node",
             F.least("label", F.coalesce("_next", "label")).alias("label"),

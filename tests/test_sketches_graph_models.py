@@ -1,5 +1,7 @@
 """Sketches, connected components and models against exact or held-out answers."""
 
+import random
+
 import duckdb
 import numpy as np
 import pytest
@@ -97,6 +99,21 @@ def test_components_match_union_find(spark):
     assert got == _union_find(pairs)
 
 
+def test_components_match_union_find_on_random_graphs(spark):
+    # Made-up random graphs: sparse forests, a dense tangle, and ids whose order
+    # runs against the path so labels must travel the whole way.
+    rng = random.Random(7)
+    graphs = [
+        [(f"n{rng.randrange(300):03d}", f"n{rng.randrange(300):03d}") for _ in range(200)],
+        [(f"m{rng.randrange(40):02d}", f"m{rng.randrange(40):02d}") for _ in range(400)],
+        [(f"r{99 - i:02d}", f"r{98 - i:02d}") for i in range(99)],
+    ]
+    for pairs in graphs:
+        edges = spark.createDataFrame(pairs, "src string, dst string")
+        got = {r.node: r.label for r in connected_components(edges).collect()}
+        assert got == _union_find(pairs)
+
+
 def test_user_product_components_on_real_tables(spark, small_dir):
     ecomm = load_table(spark, small_dir, "staging_ecomm")
     reviews = load_table(spark, small_dir, "staging_reviews")
