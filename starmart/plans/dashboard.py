@@ -1,8 +1,11 @@
 """The three dashboards' six KPIs, refreshed together.
 
 Each KPI is a one-row aggregate.  They are combined by a union of partial
-rows and one final aggregate, so the refresh is a single plan: one scan of
-each staging table it needs, no join between KPIs and nothing collected.
+rows and one final aggregate, so the refresh is a single plan with no join
+between KPIs and nothing collected.  Each KPI reads only the columns it
+needs, and parts that two KPIs share -- the distinct purchasers, the
+category count per product -- are the same subplan, which Spark computes
+once and reuses.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.star import sales_rows
+from starmart.operators.star import known_users, sales_rows
 from starmart.plans import purchases, reviews
 from starmart.plans.purchases import TOTAL_CUSTOMERS_SQL, TOTAL_PRODUCTS_SOLD_SQL
 from starmart.plans.reviews import AVERAGE_PRODUCT_RATING_SQL
@@ -38,7 +41,8 @@ def dashboard_kpis(staging_ecomm: DataFrame, staging_reviews: DataFrame, staging
     )
     parts = [
         sales_kpis,
-        purchases.total_customers(staging_ecomm),
+        # Distinct non-NULL purchasers, the same set the rating KPI matches reviewers against.
+        known_users(staging_ecomm).agg(F.count(F.lit(1)).alias("total_customers")),
         purchases.total_products_sold(staging_ecomm),
         reviews.average_product_rating(staging_reviews, staging_ecomm),
     ]
