@@ -2,16 +2,18 @@
 
 Min-label propagation with shortcutting: every node starts labelled by
 itself; each round a node takes the smallest label among itself and its
-neighbours, then jumps to that label's label from the previous round.  A label is always a node
-of the same component and only ever decreases, so the rounds end with every
-node labelled by its component's smallest node.  Shortcutting lets labels
-travel along long paths in far fewer rounds than the path length.
+neighbours, then jumps to that label's label from the previous round.  A
+label is always a node of the same component and only ever decreases, so
+the rounds end with every node labelled by its component's smallest node.
+Shortcutting lets labels travel along long paths in far fewer rounds than
+the path length.
 
 Each round is one join of edges with labels and one grouped ``min``
 (combined map-side, so a hub node with millions of edges sends one partial
-minimum per task), plus a join with the previous round's stored labels.  The round's
-labels are written to the shared folder and read back, which cuts lineage
-and survives lost executors without recomputing earlier rounds.
+minimum per task), plus a join with the previous round's stored labels.
+The round's labels are written to the shared folder and read back, which
+cuts lineage and survives lost executors without recomputing earlier
+rounds.
 
 Only nodes whose label changed in the previous round send offers.  A node
 offers each label it takes exactly once, in the round after taking it, and
