@@ -9,12 +9,15 @@ REPORT_JOBS = [
     sales.cumulative_daily_revenue_job,
     sales.top_cities_by_revenue_job,
     sales.revenue_reconciliation_job,
+    sales.order_outcomes_by_category_job,
     purchases.sales_by_payment_method_job,
     purchases.customer_rfm_job,
     purchases.product_sales_and_rating_job,
     purchases.customer_cohorts_job,
+    purchases.product_category_history_job,
     reviews.avg_score_by_product_job,
     reviews.average_product_rating_job,
+    reviews.reviews_by_month_and_score_job,
     dashboard.dashboard_kpis_job,
     quality.fact_row_counts_job,
     quality.dropped_rows_by_lookup_job,
@@ -49,3 +52,18 @@ def test_payment_report_aggregates_before_the_product_join(spark, small_dir):
     assert join_at != -1
     below_join = plan[join_at:]
     assert "Aggregate [product_id" in below_join
+
+
+def test_category_history_scans_are_pruned_and_filtered(spark, small_dir):
+    plan = plan_text(purchases.product_category_history_job(spark, small_dir))
+    scans = plan.count("ReadSchema: ")
+    assert scans == 2
+    assert plan.count("PushedFilters: [IsNotNull(product_id)]") == 2
+    for schema_part in [part.split("\n")[0] for part in plan.split("ReadSchema: ")[1:]]:
+        assert schema_part == "struct<product_id:string,category:string,purchase_date:string>"
+
+
+def test_order_outcomes_scan_reads_only_its_columns(spark, small_dir):
+    plan = plan_text(sales.order_outcomes_by_category_job(spark, small_dir))
+    schema_part = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert schema_part == "struct<status:string,fulfilment:string,sales_channel:string,category:string>"
