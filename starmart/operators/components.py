@@ -1,19 +1,21 @@
 """Connected components of a graph held as an edge DataFrame.
 
-Min-label propagation with shortcutting: every node starts labelled by
-itself; each round a node takes the smallest label among itself and its
-neighbours, then jumps to that label's label from the previous round.  A
-label is always a node of the same component and only ever decreases, so
-the rounds end with every node labelled by its component's smallest node.
-Shortcutting lets labels travel along long paths in far fewer rounds than
-the path length.
+Min-label propagation with shortcutting: every node starts labelled by the
+smallest of itself and its neighbours; each round a node takes the smallest
+label among its own and its neighbours', and then jumps to that label's own
+label from the previous round.  A label is always some node of the same
+component and only ever decreases, so the rounds end with every node labelled
+by its component's smallest node.  Shortcutting lets labels travel along long
+paths in far fewer rounds than the path length.
 
 Each round is one join of edges with labels and one grouped ``min``
 (combined map-side, so a hub node with millions of edges sends one partial
-minimum per task), plus a join with the previous round's stored labels.
-The round's labels are written to the shared folder and read back, which
-cuts lineage and survives lost executors without recomputing earlier
-rounds.
+minimum per task), plus the jump.  Near the end almost every node of a giant
+component has the same label, so the jump joins on the label and a salt: each
+label's successor is repeated once per salt and no task gets all nodes that
+share a label.  The round's labels are written to the shared folder and read
+back, which cuts lineage and survives lost executors; earlier rounds are
+deleted as soon as nothing reads them.
 
 Only nodes whose label changed in the previous round send offers.  A node
 offers each label it takes exactly once, in the round after taking it, and
@@ -27,48 +29,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import new_folder
+from starmart.session import new_folder, remove_folder
 
+_SALTS = 16
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
 
-    ``edges`` has columns ``src`` and ``dst`` (strings, non-NULL, undirected).
-    Raises if the labels have not settled after ``max_rounds`` rounds rather
-    than return a partial answer.
+    ``edges`` has columns ``src`` and ``dst`` (one sortable type, non-NULL,
+    undirected); an edge from a node to itself only makes it a node.
     """
     spark = edges.sparkSession
     folder = new_folder(spark, "components")
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both.distinct().write.parquet(f"{folder}/edges")
-    links = spark.read.parquet(f"{folder}/edges")
-    links.select(F.col("src").alias("node")).distinct().select(
-        "node", F.col("node").alias("label"), F.lit(True).alias("_changed")
-    ).write.parquet(f"{folder}/round-0")
+    edges.select(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).distinct().write.parquet(
+        f"{folder}/edges"
+    )
+    pairs = spark.read.parquet(f"{folder}/edges")
+    links = pairs.where("low < high")
+    links = links.toDF("src", "dst").unionByName(links.toDF("dst", "src"))
+    pairs.select("low", F.col("low").alias("node")).unionByName(pairs.select("low", F.col("high").alias("node"))).groupBy(
+        "node"
+    ).agg(F.min("low").alias("label")).withColumn("_changed", F.col("label") < F.col("node")).write.parquet(f"{folder}/round-0")
     written = spark.read.parquet(f"{folder}/round-0")
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while written.where("_changed").limit(1).count():
         labels = written.select("node", "label")
-        mine = labels.select("node", "label", F.col("label").alias("_old"))
+        mine = labels.withColumn("_old", F.col("label"))
         movers = written.where("_changed").select(F.col("node").alias("src"), "label")
         offers = links.join(movers, "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_old")
-        )
-        nearest = mine.unionByName(offers).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("_old").alias("_old")
+            F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
         )
-        # Jump through the stored labels of the previous round: also nodes of the
-        # same component, and reading them keeps the grouped min from being computed twice.
-        jumped = nearest.join(
-            labels.select(F.col("node").alias("label"), F.col("label").alias("_next")), "label", "left"
-        ).select(
-            "node",
-            F.least("label", F.coalesce("_next", "label")).alias("label"),
-            "_old",
+        nearest = mine.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
+        jumps = labels.where("label < node").select(
+            F.col("node").alias("label"), F.col("label").alias("_next"), F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("_salt")
         )
-        jumped.select("node", "label", (F.col("label") != F.col("_old")).alias("_changed")).write.parquet(
-            f"{folder}/round-{round_no}"
+        jumped = nearest.withColumn("_salt", F.pmod(F.xxhash64("node"), F.lit(_SALTS)).cast("int")).join(
+            jumps, ["label", "_salt"], "left"
         )
+        round_no += 1
+        jumped.select("node", F.coalesce("_next", "label").alias("label"), "_old").withColumn(
+            "_changed", F.col("label") != F.col("_old")
+        ).drop("_old").write.parquet(f"{folder}/round-{round_no}")
         written = spark.read.parquet(f"{folder}/round-{round_no}")
-        if written.where("_changed").limit(1).count() == 0:
-            return written.select("node", "label")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        remove_folder(spark, f"{folder}/round-{round_no - 1}")
+    remove_folder(spark, f"{folder}/edges")
+    return written.select("node", "label")

@@ -34,18 +34,10 @@ def user_product_components(staging_ecomm: DataFrame, staging_reviews: DataFrame
     ]
     edges = None
     for df, user, product in links:
-        both = df.where(F.col(user).isNotNull() & F.col(product).isNotNull()).select(
-            _node(_USER, user).alias("src"), _node(_PRODUCT, product).alias("dst")
-        )
-        # Every id is a node even when its partner is missing: a self-loop keeps it.
-        lone_users = df.where(F.col(user).isNotNull()).select(
-            _node(_USER, user).alias("src"), _node(_USER, user).alias("dst")
-        )
-        lone_products = df.where(F.col(product).isNotNull()).select(
-            _node(_PRODUCT, product).alias("src"), _node(_PRODUCT, product).alias("dst")
-        )
-        for part in (both, lone_users, lone_products):
-            edges = part if edges is None else edges.unionByName(part)
+        users, products = _node(_USER, user), _node(_PRODUCT, product)
+        # An id whose partner is missing is still a node: a self-loop keeps it.
+        part = df.select(F.coalesce(users, products).alias("src"), F.coalesce(products, users).alias("dst")).where("src is not null")
+        edges = part if edges is None else edges.unionByName(part)
     labels = connected_components(edges)
     return labels.select(
         F.when(F.col("node").startswith(_USER), F.lit("user")).otherwise(F.lit("product")).alias("node_kind"),
