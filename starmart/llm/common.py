@@ -80,3 +80,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.frombuffer(bounds, width)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df`` (a stored table of narrow rows) marked for broadcast only when it was counted to be small."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

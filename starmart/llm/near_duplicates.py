@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from starmart.llm.common import read_table, stored
+from starmart.llm.common import broadcast_if_small, read_table, stored
 from starmart.operators.components import connected_components
 
 BITS = 64
@@ -211,7 +211,7 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, radius: int = 3
 ) -> DataFrame:
-    """(id, fingerprint, component_id, group) for every row of ``docs``.
+    """(id, text_hash, fingerprint, component_id, group) for every row of ``docs``.
 
     ``component_id`` is the smallest id in the row's group, itself included;
     ``group`` is one of the group's fingerprints and names it even where ids are
@@ -219,7 +219,12 @@ def near_duplicates(
     NULL and empty texts all have fingerprint 0 and so belong together, and
     repeated rows each get a row.
     """
-    seen = stored(docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle).alias("fingerprint")), "fingerprints")
+    seen = stored(
+        docs.select(
+            F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), fingerprint(text_col, shingle).alias("fingerprint")
+        ),
+        "fingerprints",
+    )
     smallest = stored(seen.groupBy("fingerprint").agg(F.min("id").alias("smallest")), "distinct-fingerprints")
     labels = link_fingerprints(smallest.select("fingerprint"), radius).toDF("fingerprint", "group")
     grouped = labels.join(smallest, "fingerprint")
@@ -231,7 +236,32 @@ def near_duplicates(
         ),
         "fingerprint-groups",
     )
-    return seen.join(known, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id", "group")
+    return seen.join(known, "fingerprint").select(
+        F.col("id").alias(id_col), "text_hash", "fingerprint", "component_id", "group"
+    )
+
+
+def keep_representatives(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that stand for their group in ``groups`` (from ``near_duplicates``).
+
+    The smallest id stays.  If it is repeated with several texts, or all ids of
+    the group are NULL, the text with the smallest hash stays; of rows equal in
+    id and text, one does.
+    """
+    groups = stored(groups.withColumnRenamed(id_col, "_id").withColumnRenamed("text_hash", "_hash"), "groups")
+    smallest = F.col("_id").eqNullSafe(F.col("component_id"))
+    leading = groups.where(smallest).groupBy("group", "_id", "_hash").agg(F.count(F.lit(1)).alias("copies"))
+    chosen = leading.groupBy("group").agg(F.min("_hash").alias("kept"), F.count(F.lit(1)).alias("texts"))
+    contested = leading.join(chosen.where("texts > 1"), "group").where("_hash != kept")
+    dropped = stored(groups.where(~smallest).select("_id", "_hash").unionByName(contested.select("_id", "_hash")).distinct(), "dropped")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
+    left = docs.join(broadcast_if_small(dropped), same, "left_anti")
+    repeated = stored(leading.where("copies > 1").select("_id", "_hash").distinct(), "repeated")
+    if repeated.isEmpty():
+        return left
+    # Only repeated rows are grouped, so other texts are not shuffled for their sake.
+    once = left.join(broadcast_if_small(repeated), same, "left_semi").withColumn("_hash", F.xxhash64(text_col)).dropDuplicates([id_col, "_hash"])
+    return left.join(broadcast_if_small(repeated), same, "left_anti").unionByName(once.drop("_hash"))
 
 
 def document_near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
