@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,10 +35,10 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: No pair: larger than any (rank, position).
 NEVER = np.int64(2**62)
 _POSITION_BITS = 32
-_REMEMBERED = 400_000
+_REMEMBERED = 250_000
 #: Cells of the trees held at a time, and characters of text split at a time.
-_TREE_CELLS = 1 << 22
-_TEXT_CHARS = 4_000_000
+_TREE_CELLS = 1 << 19
+_TEXT_CHARS = 1_000_000
 
 
 class Pieces(dict):
@@ -247,16 +248,17 @@ def _binary(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
 
 
-def batches(texts: list[str]) -> list[list[str]]:
-    """The texts in groups of bounded length; a longer text is a group of its own."""
-    groups, size = [[]], 0
-    for text in texts:
-        if groups[-1] and size + len(text) > _TEXT_CHARS:
-            groups.append([])
-            size = 0
-        groups[-1].append(text)
+def batches(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in groups of bounded length, NULL as empty; a longer text is a group of its own."""
+    group, size = [], 0
+    for value in texts:
+        text = value.as_py() or ""
+        if group and size + len(text) > _TEXT_CHARS:
+            yield group
+            group, size = [], 0
+        group.append(text)
         size += len(text)
-    return groups
+    yield group
 
 
 def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
@@ -272,7 +274,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
     def encode(texts: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(rank_file)
         parts = []
-        for group in batches([t or "" for t in texts.to_pylist()]):
+        for group in batches(texts):
             ids, counts = tokenizer.encode(group)
             sizes = tokenizer.token_sizes[ids]
             ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]

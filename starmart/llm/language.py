@@ -165,9 +165,12 @@ def identify(docs: DataFrame, net: ByteConvNet | None, text_col: str = "text") -
 
     @F.arrow_udf("lang string, score double")
     def language(texts: pa.Array) -> pa.Array:
-        best, odds = net.predict(*text_bytes(texts)) if len(texts) else ([], [])
-        names = pa.array(net.languages).take(pa.array(best, pa.int64()))
-        return pa.StructArray.from_arrays([names, pa.array(odds, pa.float64())], ["lang", "score"])
+        # A few texts at a time, so that their windows take little memory beside the batch itself.
+        found = [net.predict(*text_bytes(texts.slice(i, 256))) for i in range(0, len(texts), 256)]
+        best = np.concatenate([np.zeros(0, np.int64), *(b for b, _ in found)])
+        odds = np.concatenate([np.zeros(0), *(o for _, o in found)])
+        names = pa.array(net.languages).take(pa.array(best))
+        return pa.StructArray.from_arrays([names, pa.array(odds)], ["lang", "score"])
 
     readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     if net is None:
