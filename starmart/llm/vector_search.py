@@ -50,6 +50,7 @@ def top_k(
     """Per query, the ``k`` best (score, index into ``vectors``); -1 where there are fewer.
 
     Ties go to the smaller id, then row; a query never finds its own row.
+    Scores are exact as long as they fit a 64-bit integer.
     """
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * max(1, vectors.shape[1])
     if largest < _EXACT:
@@ -60,7 +61,7 @@ def top_k(
     low = np.minimum.reduceat(vectors[order], starts, axis=0)
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
     visits = np.argsort(-bounds, axis=1, kind="stable")
-    empty = np.iinfo(np.int64).min
+    empty = np.iinfo(np.int64).min + 1  # its negative exists too
     best = np.full((len(queries), k), empty, np.int64)
     where = np.full((len(queries), k), -1, np.int64)
     rank = np.empty(len(ids), np.int64)
@@ -82,7 +83,7 @@ def top_k(
             both = np.hstack([best[mine], np.take_along_axis(score, some, axis=1)])
             at = np.hstack([where[mine], members[some]])
             at[both == empty] = -1
-            keep = np.lexsort((np.where(at < 0, len(ids), rank[at]), -np.maximum(both, empty + 1)), axis=1)[:, :k]
+            keep = np.lexsort((np.where(at < 0, len(ids), rank[at]), -both), axis=1)[:, :k]
             best[mine], where[mine] = np.take_along_axis(both, keep, axis=1), np.take_along_axis(at, keep, axis=1)
     return best, where
 
