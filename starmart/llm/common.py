@@ -33,22 +33,24 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def sampled_texts(docs: DataFrame, label: str, per_class: int, text_col: str = "text") -> list[tuple[str, object]]:
-    """At most about ``per_class`` (text, label) rows of each label, the same ones on every run.
+def class_sample(rows: DataFrame, label: str, per_class: int, key: str) -> DataFrame:
+    """At most about ``per_class`` rows of each label, the same ones on every run.
 
-    The class counts give each class its share of a hash range of the text, so
-    the sample is bounded however large the table is and needs no sort.
+    The class counts give each class its share of a hash range of ``key``, so the
+    sample is bounded however large the table is and needs no sort.
     """
-    known = docs.select(F.col(text_col).alias("text"), F.col(label).alias("label")).where("label is not null and text is not null")
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    if not counts:
-        return []
+    counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
     buckets = 1 << 30
     keep = F.lit(False)
     for value, n in counts.items():
-        keep = keep | ((F.col("label") == F.lit(value)) & (F.pmod(F.xxhash64("text"), F.lit(buckets)) < int(buckets * min(1.0, per_class / n))))
-    rows = known.where(keep).limit(2 * per_class * len(counts)).collect()
-    return sorted(((r["text"], r["label"]) for r in rows), key=lambda x: (str(x[1]), x[0]))
+        share = int(buckets * min(1.0, per_class / n))
+        keep = keep | ((F.col(label) == F.lit(value)) & (F.pmod(F.xxhash64(key), F.lit(buckets)) < share))
+    return rows.where(keep).limit(2 * per_class * len(counts))
+
+
+def in_order(samples: DataFrame) -> list[tuple[str, object]]:
+    """The (text, label) rows of a bounded sample, always in the same order."""
+    return sorted(((r[0], r[1]) for r in samples.collect()), key=lambda x: (str(x[1]), x[0]))
 
 
 def with_position(df: DataFrame, purpose: str, column: str = "position") -> tuple[DataFrame, int]:

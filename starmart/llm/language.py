@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import in_fold, read_table, sampled_texts, text_bytes
+from starmart.llm.common import class_sample, in_fold, in_order, read_table, text_bytes
 
 WINDOW = 256
 WIDEST = 4
@@ -186,7 +186,8 @@ def identify(docs: DataFrame, net: ByteConvNet | None, text_col: str = "text") -
 
 def learn(docs: DataFrame, lang_col: str = "lang", texts_per_language: int = 500) -> ByteConvNet | None:
     """Train on at most about ``texts_per_language`` labelled texts of each language."""
-    return train(sampled_texts(docs, lang_col, texts_per_language))
+    known = docs.select(F.col("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
+    return train(in_order(class_sample(known, "lang", texts_per_language, "text")))
 
 
 def document_languages_job(spark: SparkSession, source_dir: str) -> DataFrame:

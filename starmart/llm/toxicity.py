@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import in_fold, read_table, sampled_texts
+from starmart.llm.common import class_sample, in_fold, in_order, read_table
 
 #: Common English insults: the one lexicon that needs no labelled text.
 INSULTS = frozenset(
@@ -205,8 +205,10 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         labels.toDF("_id", "_label").where("_id is not null and _label in (0, 1)")
         .groupBy("_id").agg((F.avg("_label") >= 0.5).cast("int").alias("_label"))
     )
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(known, "_id")
-    samples = sampled_texts(texts, "_label", texts_per_label)
+    # Ids are sampled before the join: the few that are left travel to the texts, not the texts to them.
+    chosen = F.broadcast(class_sample(known, "_label", texts_per_label, "_id"))
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).where("text is not null").join(chosen, "_id")
+    samples = in_order(texts.select("text", "_label").limit(4 * texts_per_label))
     # Alternate halves must both hold every kind of text.
     return train([samples[i] for i in np.random.default_rng(1).permutation(len(samples))])
 
