@@ -168,6 +168,13 @@ DIMENSION_DDL = {
 }
 
 # Default values that cleaning writes into the stored sales fact.
+#: Fact rows that a later purchase extract added, with their natural values.
+INCREMENTS = "purchase_increments"
+INCREMENT_DDL = (
+    "sales_id bigint, user_id string, product_id string, category string, payment_method string, "
+    "price decimal(38,2), discount decimal(38,0), final_price decimal(38,2), purchase_date date"
+)
+
 SALES_FILL_DEFAULTS = {"amount": 0, "ship_country": "Unknown"}
 # Columns whose NULLs are profiled before cleaning.
 SALES_PROFILE_COLUMNS = ("qty", "amount", "status", "category", "ship_country")

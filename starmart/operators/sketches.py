@@ -1,70 +1,22 @@
 """Frequency sketches: heavy hitters with bounded error.
 
-``heavy_hitters`` finds the values that hold at least a given share of the
-rows with a Misra-Gries summary (Misra and Gries, 1982; merged as in
-Agarwal et al., "Mergeable Summaries", 2012).  Each partition folds its
-Arrow batches into at most ``counters`` counters with pandas, so a task
-keeps a fixed-size summary however many rows -- or however hot a value --
-it sees.  Only the summaries are shuffled: at most ``counters`` rows per
-partition.  Every estimate is an undercount by at most n / (counters + 1),
-where n is the number of non-NULL values.
+Spark's frequent-items sketch keeps a fixed number of counters per task, however
+many rows or distinct values it sees, and only those sketches are merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_DDL = "value string, cnt long, is_total boolean"
-
-
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch["value"].dropna()
-            total += len(values)
-            if values.empty:
-                continue
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > counters:
-                cut = counts.nlargest(counters + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame(
-            {
-                "value": list(counts.index) + [None],
-                "cnt": list(counts.to_numpy(dtype="int64")) + [total],
-                "is_total": [False] * len(counts) + [True],
-            }
-        )
-
-    return summarize
 
-
-def heavy_hitters(df: DataFrame, column: str, support: float, counters: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, support: float, counters: int = 10_000) -> DataFrame:
     """(value, estimated_rows) for values holding about ``support`` of the non-NULL rows or more.
 
-    A value with at least ``support`` x n rows plus the error bound is always
-    reported; a value with less than ``support`` x n minus the error bound
-    never is.  Estimates lie within n / (counters + 1) below the true count.
+    Estimates lie within about 3.5 / ``counters`` of all rows of the true count.
     """
-    summaries = df.select(F.col(column).cast("string").alias("value")).mapInPandas(
-        _misra_gries(counters), SUMMARY_DDL
-    )
-    total = summaries.where("is_total").agg(F.sum("cnt").alias("_n")).withColumn("_one", F.lit(1))
-    candidates = (
-        summaries.where(~F.col("is_total"))
-        .groupBy("value")
-        .agg(F.sum("cnt").alias("estimated_rows"))
-        .withColumn("_one", F.lit(1))
-    )
-    # The total is a single row, so this join ships one row to every task.
-    with_total = candidates.join(F.broadcast(total), "_one")
-    error = F.col("_n") / F.lit(counters + 1)
-    return with_total.where(F.col("estimated_rows") >= F.col("_n") * F.lit(support) - error / 2).select(
-        F.col("value").alias(column), F.col("estimated_rows").cast("bigint").alias("estimated_rows")
+    values = df.select(F.col(column).alias("value")).where("value is not null")
+    found = values.agg(F.expr(f"approx_top_k(value, {int(1.5 / support)}, {counters})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * support).select(
+        F.col("item").alias(column), F.col("count").alias("estimated_rows")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.modeling import BiasRatingModel, median_class, segment_pipeline, text_score_pipeline
 from starmart.plans.purchases import customer_rfm
-from starmart.session import new_folder
+from starmart.session import new_folder, shared_dir
 from starmart.sources.staging import load_table
 
 HOLDOUT_EVERY = 5
@@ -74,10 +74,14 @@ def review_score_from_text(staging_reviews: DataFrame, model_path: str | None =
     return score_reviews(model, held.select("id", "summary", "text"))
 
 
+def review_scorer_path(spark: SparkSession) -> str:
+    """Where the job below keeps the latest model: load it with ``PipelineModel.load`` and pass it to ``score_reviews``."""
+    return f"{shared_dir(spark)}/review-scorer"
+
+
 def review_score_from_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return review_score_from_text(
-        load_table(spark, source_dir, "staging_reviews"), model_path=new_folder(spark, "review-scorer")
-    )
+    """Held-out scores; the fitted model stays at ``review_scorer_path`` for scoring new reviews."""
+    return review_score_from_text(load_table(spark, source_dir, "staging_reviews"), model_path=review_scorer_path(spark))
 
 
 # Customer segments
@@ -101,6 +105,10 @@ def customer_segments(staging_ecomm: DataFrame, k: int = 4) -> DataFrame:
             F.log1p(F.coalesce(F.col("spent"), F.lit(0)).cast("double")).alias("_monetary"),
         )
     )
+    # Scaling, clustering and scoring each read the features; the reports behind them run once.
+    folder = new_folder(rfm.sparkSession, "customer-features")
+    features.write.parquet(folder)
+    features = rfm.sparkSession.read.parquet(folder)
     model = segment_pipeline(["recency_days", "_frequency", "_monetary"], k=k).fit(features)
     return model.transform(features).select(
         "user_id", F.col("segment").cast("int").alias("segment"), "recency_days", "purchases", "spent"

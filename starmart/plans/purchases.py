@@ -30,6 +30,10 @@ def _ecomm(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_table(spark, source_dir, "staging_ecomm")
 
 
+#: Tasks that the groups of one product spread over when they meet its category count.
+_SALTS = 16
+
+
 def _weighted(staging_ecomm: DataFrame, keys: list[str], extra: dict | None = None) -> DataFrame:
     """Purchase lines aggregated by ``product_id`` + ``keys`` and weighted by category count.
 
@@ -48,8 +52,10 @@ def _weighted(staging_ecomm: DataFrame, keys: list[str], extra: dict | None = No
             *[expr.alias(name) for name, expr in extra.items()],
         )
     )
-    k = category_counts(staging_ecomm)
-    return per_group.join(k, "product_id").select(
+    # A best seller may have a group for every user: its one category count goes to every salt.
+    k = category_counts(staging_ecomm).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = per_group.withColumn("_salt", F.pmod(F.xxhash64(*keys), F.lit(_SALTS)).cast("int") if keys else F.lit(0))
+    return salted.join(k, ["product_id", "_salt"]).select(
         "product_id",
         *keys,
         (F.col("_lines") * F.col("categories")).alias("rows"),

@@ -151,6 +151,113 @@ def orphan_user_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # Lookups, duplicates, dates
 
 
+def dropped_rows_by_lookup(staging_ecomm: DataFrame, staging_reviews: DataFrame, staging_sales: DataFrame) -> DataFrame:
+    """Staging rows each fact load drops, per lookup (a row failing two lookups counts twice)."""
+
+    def missing(c: str):
+        return F.count(F.when(F.col(c).isNull(), 1))
+
+    purchases = staging_ecomm.agg(
+        missing("user_id").alias("user"), missing("product_id").alias("product"), missing("payment_method").alias("payment")
+    ).unpivot([], ["user", "product", "payment"], "lookup", "dropped_rows").select(
+        F.lit("fact_ecomm_sales").alias("fact"), "lookup", "dropped_rows"
+    )
+    sales = staging_sales.agg(
+        missing("fulfilment").alias("fulfillment"), missing("sales_channel").alias("channel")
+    ).unpivot([], ["fulfillment", "channel"], "lookup", "dropped_rows").select(
+        F.lit("fact_sales").alias("fact"), "lookup", "dropped_rows"
+    )
+
+    def unknown(column: str, known, lookup: str):
+        """Reviews whose value is missing from ``known``; values are counted before they meet it."""
+        counted = staging_reviews.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+        return (
+            counted.join(known.toDF("_value").where("_value is not null").distinct(), "_value", "left_anti")
+            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("dropped_rows"))
+            .select(F.lit("fact_reviews").alias("fact"), F.lit(lookup).alias("lookup"), "dropped_rows")
+        )
+
+    reviews = unknown("productid", staging_ecomm.select("product_id"), "product").unionByName(
+        unknown("userid", staging_ecomm.select("user_id"), "user")
+    )
+    return _union([purchases, sales, reviews])
+
+
+def fact_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _staging(spark, source_dir)
+    return fact_row_counts(t["staging_ecomm"], t["staging_reviews"], t["staging_sales"])
+
+
+# NULL profiles
+
+
+def null_profile_fact_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count and NULLs of five sales-fact columns as loaded, before cleaning."""
+    rows = star.sales_rows(load_table(spark, source_dir, "staging_sales"), clean=False)
+    return null_profile(rows, model.SALES_PROFILE_COLUMNS, total=True)
+
+
+def null_profile_staging_ecomm(staging_ecomm: DataFrame) -> DataFrame:
+    return null_profile(staging_ecomm, ["user_id", "product_id", "final_price"])
+
+
+def null_profile_staging_ecomm_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return null_profile_staging_ecomm(load_table(spark, source_dir, "staging_ecomm"))
+
+
+def null_profile_staging_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count of every column of the three staging tables (38 rows)."""
+    return _union([column_null_counts(df, name) for name, df in _staging(spark, source_dir).items()])
+
+
+# Dimension keys
+
+
+def _members(spark: SparkSession, source_dir: str, spec: model.DimensionSpec) -> DataFrame:
+    return star.dimension_members(load_table(spark, source_dir, spec.source), spec)
+
+
+def uniqueness_dim_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return uniqueness(_members(spark, source_dir, model.DIM_USERS), "user_id")
+
+
+def uniqueness_dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return uniqueness(_members(spark, source_dir, model.DIM_PRODUCTS), "product_id")
+
+
+def uniqueness_dim_payment_methods_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return uniqueness(_members(spark, source_dir, model.DIM_PAYMENT_METHODS), "payment_method")
+
+
+def uniqueness_all_dimensions(members: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per dimension: distinct and non-NULL natural keys, and NULL members."""
+    return _union(
+        [
+            uniqueness_with_nulls(df, column).select(F.lit(name).alias("dimension"), "*")
+            for name, (df, column) in members.items()
+        ]
+    )
+
+
+def uniqueness_all_dimensions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return uniqueness_all_dimensions(
+        {spec.name: (_members(spark, source_dir, spec), spec.natural[0]) for spec in model.DIMENSIONS}
+    )
+
+
+def orphan_user_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchase-fact rows whose user key is missing from the users dimension of the same load."""
+    ecomm = load_table(spark, source_dir, "staging_ecomm")
+    users = star.build_dimension(ecomm, model.DIM_USERS)
+    products = star.build_dimension(ecomm, model.DIM_PRODUCTS)
+    payments = star.build_dimension(ecomm, model.DIM_PAYMENT_METHODS)
+    facts = star.build_fact_ecomm_sales(ecomm, users, products, payments, with_keys=False)
+    return orphans(facts, users, "user_key")
+
+
+# Lookups, duplicates, dates
+
+
 def dropped_rows_by_lookup(staging_ecomm: DataFrame, staging_reviews: DataFrame, staging_sales: DataFrame) -> DataFrame:
     """Staging rows each fact load drops, per lookup (a row failing two lookups counts twice)."""
 
@@ -192,6 +299,45 @@ def dropped_rows_by_lookup_job(spark: SparkSession, source_dir: str) -> DataFram
     return dropped_rows_by_lookup(t["staging_ecomm"], t["staging_reviews"], t["staging_sales"])
 
 
+#: For each order status, the courier statuses that contradict it.
+_SENT = ("Shipped", "Delivered", "Returned")
+_NOT_SENT = ("Cancelled", "Unshipped")
+
+
+def courier_status_conflicts(reports: dict[str, DataFrame]) -> DataFrame:
+    """Lines of each sales report whose order status and courier status contradict each other, per pair."""
+    status, courier = F.col("status"), F.col("courier_status")
+    conflict = (
+        ((status.isin(*_SENT) | status.startswith("Shipped - ")) & courier.isin(*_NOT_SENT))
+        | ((status == "Cancelled") & (courier == "Shipped"))
+        | ((status == "Pending") & courier.isin("Shipped", "Cancelled"))
+    )
+    return _union(
+        [
+            df.where(conflict).groupBy(F.lit(name).alias("table_name"), "status", "courier_status").agg(F.count(F.lit(1)).alias("lines"))
+            for name, df in reports.items()
+        ]
+    )
+
+
+def courier_status_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return courier_status_conflicts({n: load_table(spark, source_dir, n) for n in ("staging_sales", "staging_sales_next")})
+
+
+COURIER_STATUS_CONFLICTS_SQL = """
+SELECT table_name, status, courier_status, count(*) AS lines
+FROM (
+    SELECT 'staging_sales' AS table_name, status, courier_status FROM staging_sales
+    UNION ALL SELECT 'staging_sales_next', status, courier_status FROM staging_sales_next
+)
+WHERE ((status IN ('Shipped', 'Delivered', 'Returned') OR starts_with(status, 'Shipped - '))
+       AND courier_status IN ('Cancelled', 'Unshipped'))
+   OR (status = 'Cancelled' AND courier_status = 'Shipped')
+   OR (status = 'Pending' AND courier_status IN ('Shipped', 'Cancelled'))
+GROUP BY ALL
+"""
+
+
 def duplicate_staging_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
     names = ("staging_ecomm", "staging_ecomm_next", "staging_reviews", "staging_sales")
     return _union([duplicate_rows(load_table(spark, source_dir, n), n) for n in names])

@@ -39,11 +39,13 @@ def avg_score_by_product(staging_reviews: DataFrame, staging_ecomm: DataFrame) -
         .where(F.col("productid").isNotNull())
         .distinct()
     )
+    # One row per product meets the product list, however many reviews a best seller has.
     return (
         _by_purchasers(staging_reviews.where(F.col("score").isNotNull()), staging_ecomm)
-        .join(products, "productid", "left_semi")
-        .groupBy(F.col("productid").alias("product_id"))
+        .groupBy("productid")
         .agg(exact_mean("score").alias("average_score"))
+        .join(products, "productid", "left_semi")
+        .withColumnRenamed("productid", "product_id")
     )
 
 

@@ -127,27 +127,30 @@ def sales_dimension_steps(wh: Warehouse, staging_sales: DataFrame) -> list[Calla
 
 
 def load_fact_ecomm_sales(
-    wh: Warehouse, staging_ecomm: DataFrame, dims: Sequence[DataFrame] | None = None
+    wh: Warehouse, staging_ecomm: DataFrame, dims: Sequence[DataFrame] | None = None, strict_dates: bool = False
 ) -> DataFrame:
     """Users, products and payment methods, then the purchase fact, all stored.
 
     ``dims`` passes the three stored dimensions when they were loaded already.
     """
     users, products, payments = dims or together(*purchase_dimension_steps(wh, staging_ecomm))
-    return store_fact(
-        wh, "fact_ecomm_sales", star.build_fact_ecomm_sales(staging_ecomm, users, products, payments)
-    )
+    loaded = star.build_fact_ecomm_sales(staging_ecomm, users, products, payments, strict_dates=strict_dates)
+    return store_fact(wh, "fact_ecomm_sales", loaded)
 
 
 def load_fact_sales(
-    wh: Warehouse, staging_sales: DataFrame, clean: bool = True, dims: Sequence[DataFrame] | None = None
+    wh: Warehouse,
+    staging_sales: DataFrame,
+    clean: bool = True,
+    dims: Sequence[DataFrame] | None = None,
+    strict_dates: bool = False,
 ) -> DataFrame:
     """Fulfillment and channel dimensions, then the sales fact, profiled and cleaned.
 
     ``dims`` passes the two stored dimensions when they were loaded already.
     """
     fulfillment, channels = dims or together(*sales_dimension_steps(wh, staging_sales))
-    loaded = star.build_fact_sales(staging_sales, fulfillment, channels)
+    loaded = star.build_fact_sales(staging_sales, fulfillment, channels, strict_dates=strict_dates)
     # The keyed fact is checkpointed, so profiling and writing read the same rows.
     wh.replace(T, "fact_sales_null_profile", null_profile(loaded, model.SALES_PROFILE_COLUMNS, total=True))
     if clean:
@@ -170,9 +173,15 @@ def build_warehouse(
     root: str,
     clean: bool = True,
     fmt: str | None = None,
+    strict_dates: bool = False,
 ) -> Warehouse:
-    """Full refresh: three staging tables, five dimensions and three facts under ``root``."""
+    """Full refresh: three staging tables, five dimensions and three facts under ``root``.
+
+    Extracts applied to an earlier load are forgotten, so they can be applied
+    to this one.  With ``strict_dates`` a date text that does not parse stops the load.
+    """
     wh = Warehouse(spark, root)
+    wh.forget_increments()
     names = list(_STAGERS)
     staged = dict(zip(names, together(*[lambda n=n: stage(wh, n, sources[n], fmt) for n in names])))
     # All five dimensions load side by side, then all three facts: the review
@@ -182,8 +191,8 @@ def build_warehouse(
         *sales_dimension_steps(wh, staged["staging_sales"]),
     )
     together(
-        lambda: load_fact_ecomm_sales(wh, staged["staging_ecomm"], dims[:3]),
-        lambda: load_fact_sales(wh, staged["staging_sales"], clean=clean, dims=dims[3:]),
+        lambda: load_fact_ecomm_sales(wh, staged["staging_ecomm"], dims[:3], strict_dates),
+        lambda: load_fact_sales(wh, staged["staging_sales"], clean=clean, dims=dims[3:], strict_dates=strict_dates),
         lambda: load_fact_reviews(wh, staged["staging_reviews"]),
     )
     return wh
@@ -233,19 +242,19 @@ def _other_batches(df: DataFrame, batch: str) -> DataFrame:
 
 
 def extend_dimension(wh: Warehouse, staging: DataFrame, spec: model.DimensionSpec, batch: str) -> DataFrame:
-    """Add members of ``staging`` the dimension lacks, keyed above the stored maximum."""
-    stored = _other_batches(wh.table(T, spec.name), batch)
+    """Add members of ``staging`` the dimension lacks, keyed above the stored maximum.
+
+    Members that an interrupted run of the same batch stored keep their keys,
+    which later extracts may use by now.
+    """
+    stored = wh.table(T, spec.name)
     fresh = _new_members(stored, star.dimension_members(staging, spec), spec.natural)
     keyed = with_dense_key(fresh, spec.key, spec.natural, start=max_key(stored, spec.key) + 1)
-    wh.put_batch(T, spec.name, keyed, batch)
+    wh.extend_batch(T, spec.name, keyed, batch)
     return dimension(wh, spec.name)
 
 
-INCREMENT_DDL = (
-    "sales_id bigint, user_id string, product_id string, category string, payment_method string, "
-    "price decimal(38,2), discount decimal(38,0), final_price decimal(38,2), purchase_date date"
-)
-INCREMENTS = "purchase_increments"
+INCREMENT_DDL, INCREMENTS = model.INCREMENT_DDL, model.INCREMENTS
 
 
 def apply_purchase_increment(wh: Warehouse, staging_next: DataFrame, batch: str) -> DataFrame:

@@ -25,6 +25,8 @@ LEDGER = "applied_extracts"
 BATCH = "load_batch"
 FULL_BATCH = "full"
 LEDGER_DDL = "extract string, step string"
+#: Tables partitioned by load batch.
+_BATCHED = {**model.DIMENSION_DDL, **model.FACTS, model.INCREMENTS: model.INCREMENT_DDL}
 
 
 class Warehouse:
@@ -45,7 +47,11 @@ class Warehouse:
 
     def table(self, layer: str, name: str, ddl: str | None = None) -> DataFrame:
         """Read a stored table; with ``ddl`` the columns are selected in declared order."""
-        df = self.spark.read.parquet(self.path(layer, name))
+        reader = self.spark.read
+        if layer == model.TRANSFORMED and name in _BATCHED:
+            # A table stored without rows has no file to tell its columns.
+            reader = reader.schema(f"{_BATCHED[name]}, {BATCH} string")
+        df = reader.parquet(self.path(layer, name))
         if ddl is None:
             return df
         return df.select(*[F.col(c) for c in model.columns(ddl)])
@@ -60,6 +66,8 @@ class Warehouse:
         (
             df.withColumn(BATCH, F.lit(batch))
             .write.mode("overwrite")
+            # Whatever the session prefers: other batches of an earlier load must go.
+            .option("partitionOverwriteMode", "static")
             .partitionBy(BATCH)
             .parquet(self.path(layer, name))
         )
@@ -76,11 +84,33 @@ class Warehouse:
         )
         return self.table(layer, name)
 
+    def extend_batch(self, layer: str, name: str, df: DataFrame, batch: str) -> DataFrame:
+        """Add ``df``'s rows to load batch ``batch``, keeping what it holds."""
+        df.withColumn(BATCH, F.lit(batch)).write.mode("append").partitionBy(BATCH).parquet(self.path(layer, name))
+        return self.table(layer, name)
+
     def append(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Add ``df``'s rows to the table (creating it if absent); return the stored table."""
         df.write.mode("append").parquet(self.path(layer, name))
         return self.table(layer, name)
 
+    def publish(self) -> None:
+        """Give every stored dimension and fact its SQL name, such as ``transformed_data.fact_sales``.
+
+        The names are views, so they show what is stored when they are queried.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {model.TRANSFORMED}")
+        for name, ddl in _BATCHED.items():
+            if self.exists(model.TRANSFORMED, name):
+                table = f"{model.TRANSFORMED}.stored_{name}"
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                self.spark.sql(
+                    f"CREATE TABLE {table} ({ddl}, {BATCH} string) USING parquet PARTITIONED BY ({BATCH}) "
+                    f"LOCATION '{self.path(model.TRANSFORMED, name)}'"
+                )
+                self.spark.sql(f"MSCK REPAIR TABLE {table}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {model.TRANSFORMED}.{name} AS SELECT * EXCEPT ({BATCH}) FROM {table}")
+
     # Ledger of applied extracts.
 
     def applied(self, extract: str, step: str) -> bool:
@@ -89,6 +119,13 @@ class Warehouse:
         ledger = self.table(model.TRANSFORMED, LEDGER)
         return bool(ledger.filter((F.col("extract") == extract) & (F.col("step") == step)).limit(1).count())
 
+    def forget_increments(self) -> None:
+        """Empty the ledger and the increments that belong to the load about to be replaced."""
+        if self.exists(model.TRANSFORMED, LEDGER):
+            self.replace(model.TRANSFORMED, LEDGER, self.spark.createDataFrame([], LEDGER_DDL))
+        if self.exists(model.TRANSFORMED, model.INCREMENTS):
+            self.replace_batched(model.TRANSFORMED, model.INCREMENTS, self.spark.createDataFrame([], model.INCREMENT_DDL))
+
     def record_applied(self, extract: str, step: str) -> None:
         row = self.spark.createDataFrame([(extract, step)], LEDGER_DDL)
         self.append(model.TRANSFORMED, LEDGER, row.coalesce(1))

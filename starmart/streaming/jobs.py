@@ -50,22 +50,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    status = _status(spark, path)
-    return status is not None and status.isFile()
-
-
 def read_stream(
     spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream a staging table: ``<source_dir>/<name>.parquet`` if that file exists, else every file of ``source_dir``."""
+    """Stream ``<source_dir>/<name>.parquet``: one file, or a folder that extract files arrive in.
+
+    Raises if it is neither, since a stream over a missing table would end without rows and without an error.
+    """
     reader = spark.readStream.schema(model.schema(_DDL[name]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    single = f"{source_dir.rstrip('/')}/{name}.parquet"
-    if _is_file(spark, single):
+    table = f"{source_dir.rstrip('/')}/{name}.parquet"
+    status = _status(spark, table)
+    if status is None:
+        raise FileNotFoundError(f"no table to stream at {table}")
+    if status.isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
-    return reader.parquet(source_dir)
+    return reader.parquet(table)
 
 
 def _run(stream: DataFrame, mode: str, checkpoint_dir: str, sink: Callable[[DataFrame, int], None]) -> None:

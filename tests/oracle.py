@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("staging_ecomm", "staging_ecomm_next", "staging_reviews", "staging_sales")
+TABLES = ("staging_ecomm", "staging_ecomm_next", "staging_reviews", "staging_sales", "staging_sales_next")
 
 
 def data_dir(scale: str) -> str:

@@ -5,6 +5,7 @@ import random
 import duckdb
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from starmart.operators.components import connected_components
@@ -172,3 +173,10 @@ def test_customer_segments_cover_every_customer(spark, small_dir):
     segments = models.customer_segments(staging)
     assert segments.count() == purchases.customer_rfm(staging).count()
     assert segments.select(F.countDistinct("segment")).first()[0] >= 2
+
+
+def test_saved_review_scorer_scores_new_reviews(spark, small_dir):
+    scored = {r.id: r.predicted_score for r in models.review_score_from_text_job(spark, small_dir).collect()}
+    kept = PipelineModel.load(models.review_scorer_path(spark))
+    again = models.score_reviews(kept, load_table(spark, small_dir, "staging_reviews")).collect()
+    assert scored and all(r.predicted_score == scored[r.id] for r in again if r.id in scored)

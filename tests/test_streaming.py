@@ -14,11 +14,12 @@ from starmart.streaming import jobs
 
 
 def split_into_files(table: str, folder_from: str, parts: int, out_dir: str | None = None, order_by: str | None = None) -> list[str]:
-    """Write one staging table as ``parts`` Parquet files, one per future micro-batch."""
+    """Write one staging table as a folder of ``parts`` Parquet files, one per future micro-batch."""
     data = pq.read_table(os.path.join(folder_from, f"{table}.parquet"))
     if order_by:
         data = data.sort_by([(order_by, "descending")])
-    out_dir = out_dir or tempfile.mkdtemp(prefix="starmart-stream-in-")
+    out_dir = os.path.join(out_dir or tempfile.mkdtemp(prefix="starmart-stream-in-"), f"{table}.parquet")
+    os.makedirs(out_dir)
     size = -(-data.num_rows // parts)
     paths = []
     for i in range(parts):
@@ -28,13 +29,22 @@ def split_into_files(table: str, folder_from: str, parts: int, out_dir: str | No
     return paths
 
 
+def folder_of_table(part: str) -> str:
+    return os.path.dirname(os.path.dirname(part))
+
+
+def test_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.streaming_payment_totals(spark, str(tmp_path), *folders())
+
+
 def folders():
     base = tempfile.mkdtemp(prefix="starmart-stream-")
     return os.path.join(base, "out"), os.path.join(base, "checkpoint")
 
 
 def test_sales_by_category_over_many_batches(spark, small_dir):
-    source = os.path.dirname(split_into_files("staging_sales", small_dir, 5)[0])
+    source = folder_of_table(split_into_files("staging_sales", small_dir, 5)[0])
     result = jobs.streaming_sales_by_category(spark, source, *folders(), max_files_per_trigger=1)
     assert compare(result, small_dir, jobs.STREAMING_SALES_BY_CATEGORY_SQL) is None
 
@@ -43,12 +53,14 @@ def test_restart_from_checkpoint_finishes_the_stream(spark, small_dir):
     staging_dir = tempfile.mkdtemp(prefix="starmart-stream-all-")
     paths = split_into_files("staging_sales", small_dir, 4, staging_dir)
     source = tempfile.mkdtemp(prefix="starmart-stream-in-")
+    arriving = os.path.join(source, "staging_sales.parquet")
+    os.mkdir(arriving)
     out, checkpoint = folders()
     for path in paths[:2]:
-        os.link(path, os.path.join(source, os.path.basename(path)))
+        os.link(path, os.path.join(arriving, os.path.basename(path)))
     jobs.streaming_sales_by_category(spark, source, out, checkpoint, max_files_per_trigger=1)
     for path in paths[2:]:
-        os.link(path, os.path.join(source, os.path.basename(path)))
+        os.link(path, os.path.join(arriving, os.path.basename(path)))
     result = jobs.streaming_sales_by_category(spark, source, out, checkpoint, max_files_per_trigger=1)
     assert compare(result, small_dir, jobs.STREAMING_SALES_BY_CATEGORY_SQL) is None
     totals = {r.category: r.total_sales for r in result.collect()}
@@ -68,20 +80,20 @@ def test_restart_from_checkpoint_finishes_the_stream(spark, small_dir):
 )
 def test_streams_equal_batch_answers_out_of_order(spark, small_dir, table, job, query):
     order = "time" if table == "staging_reviews" else "purchase_date"
-    source = os.path.dirname(split_into_files(table, small_dir, 4, order_by=order)[0])
+    source = folder_of_table(split_into_files(table, small_dir, 4, order_by=order)[0])
     result = job(spark, source, *folders(), max_files_per_trigger=1)
     assert compare(result, small_dir, query) is None
 
 
 def test_daily_stats_equal_batch_volume(spark, small_dir):
-    source = os.path.dirname(split_into_files("staging_reviews", small_dir, 3)[0])
+    source = folder_of_table(split_into_files("staging_reviews", small_dir, 3)[0])
     streamed = jobs.streaming_daily_review_stats(spark, source, *folders(), max_files_per_trigger=1)
     batch = reviews.daily_review_volume(load_table(spark, small_dir, "staging_reviews")).select("day", "reviews", "average_score")
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
 
 
 def test_watermarked_days_are_final_and_bounded(spark, small_dir):
-    source = os.path.dirname(split_into_files("staging_reviews", small_dir, 4)[0])
+    source = folder_of_table(split_into_files("staging_reviews", small_dir, 4)[0])
     result = jobs.streaming_daily_ratings_watermarked(spark, source, *folders(), max_files_per_trigger=1)
     days = result.collect()
     assert len({r.day for r in days}) == len(days)
@@ -91,7 +103,7 @@ def test_watermarked_days_are_final_and_bounded(spark, small_dir):
 
 
 def test_streamed_increment_invariants(spark, small_dir):
-    source = os.path.dirname(split_into_files("staging_ecomm_next", small_dir, 3)[0])
+    source = folder_of_table(split_into_files("staging_ecomm_next", small_dir, 3)[0])
     base = tempfile.mkdtemp(prefix="starmart-stream-inc-")
     initial = load_table(spark, small_dir, "staging_ecomm")
     result = jobs.streaming_purchase_increment(
@@ -127,24 +139,28 @@ def test_streamed_increment_restart_matches_uninterrupted_run(spark, small_dir):
 
     whole = tempfile.mkdtemp(prefix="starmart-stream-inc-")
     uninterrupted = jobs.streaming_purchase_increment(
-        spark, initial, os.path.dirname(parts[0]), os.path.join(whole, "wh"), os.path.join(whole, "ck"),
+        spark, initial, folder_of_table(parts[0]), os.path.join(whole, "wh"), os.path.join(whole, "ck"),
         max_files_per_trigger=1,
     )
     expected = sorted(map(repr, uninterrupted.collect()))
 
     base = tempfile.mkdtemp(prefix="starmart-stream-inc-")
     source = tempfile.mkdtemp(prefix="starmart-stream-in-")
+    arriving = os.path.join(source, "staging_ecomm_next.parquet")
+    os.mkdir(arriving)
     root, checkpoint = os.path.join(base, "wh"), os.path.join(base, "ck")
     for path in parts[:2]:
-        os.link(path, os.path.join(source, os.path.basename(path)))
+        os.link(path, os.path.join(arriving, os.path.basename(path)))
     jobs.streaming_purchase_increment(spark, initial, source, root, checkpoint, max_files_per_trigger=1)
-    os.link(parts[2], os.path.join(source, os.path.basename(parts[2])))
+    os.link(parts[2], os.path.join(arriving, os.path.basename(parts[2])))
     resumed = jobs.streaming_purchase_increment(spark, initial, source, root, checkpoint, max_files_per_trigger=1)
     assert sorted(map(repr, resumed.collect())) == expected
 
 
 def test_streams_over_an_empty_folder_return_no_rows(spark):
     empty = tempfile.mkdtemp(prefix="starmart-stream-empty-")
+    for table in ("staging_sales", "staging_ecomm", "staging_reviews"):
+        os.mkdir(os.path.join(empty, f"{table}.parquet"))
     assert jobs.streaming_sales_by_category(spark, empty, *folders()).count() == 0
     assert jobs.streaming_payment_totals(spark, empty, *folders()).count() == 0
     assert jobs.streaming_daily_review_stats(spark, empty, *folders()).count() == 0
