@@ -26,6 +26,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from starmart.llm.common import read_table
 
@@ -258,37 +259,43 @@ def batches(texts: pa.Array) -> Iterator[list[str]]:
             group, size = [], 0
         group.append(text)
         size += len(text)
-    yield group
+    if group:
+        yield group
 
 
 def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (little-endian unsigned 32-bit integers) and ``decoded`` (their bytes).
+    """``docs`` with ``token_ids`` (little-endian unsigned 32-bit integers) and ``decoded`` (their bytes) for its text.
 
     Every text is encoded whole, without special tokens; NULL counts as empty
-    and gives no tokens.  Columns of these names that ``docs`` already has are
-    replaced.  ``rank_file`` must be readable on every executor, as tokenizer
-    files installed with the Python environment are.
+    and gives no tokens.  The text column itself is left out, as ``decoded``
+    holds the same bytes, and columns of the two new names are replaced.
+    ``rank_file`` must be readable on every executor, as tokenizer files
+    installed with the Python environment are.
     """
+    carried = [f for f in docs.schema.fields if f.name not in (text_col, "token_ids", "decoded")]
+    schema = StructType([*carried, StructField("token_ids", BinaryType()), StructField("decoded", BinaryType())])
 
-    @F.arrow_udf("token_ids binary, decoded binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(rank_file)
-        parts = []
-        for group in batches(texts):
-            ids, counts = tokenizer.encode(group)
-            sizes = tokenizer.token_sizes[ids]
-            ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
-            parts.append(
-                pa.StructArray.from_arrays(
-                    [_binary(ids.astype("<u4").view(np.uint8), 4 * counts), _binary(tokenizer.decode(ids), np.diff(ends))],
-                    ["token_ids", "decoded"],
+        for batch in incoming:
+            start = 0
+            # Results leave in small pieces, so a batch of long texts is never held several times over.
+            for group in batches(batch.column(batch.num_columns - 1)):
+                ids, counts = tokenizer.encode(group)
+                ends = np.concatenate([[0], np.cumsum(tokenizer.token_sizes[ids])])
+                bounds = ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
+                rows = batch.slice(start, len(group))
+                start += len(group)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *rows.columns[:-1],
+                        _binary(ids.astype("<u4").view(np.uint8), 4 * counts),
+                        _binary(tokenizer.decode(ids), np.diff(bounds)),
+                    ],
+                    schema.names,
                 )
-            )
-        return pa.concat_arrays(parts)
 
-    return docs.withColumn("_encoded", encode(F.col(text_col))).withColumns(
-        {"token_ids": F.col("_encoded.token_ids"), "decoded": F.col("_encoded.decoded")}
-    ).drop("_encoded")
+    return docs.select(*[F.col(f"`{f.name}`") for f in carried], text_col).mapInArrow(encode, schema)
 
 
 def token_digests(encoded: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -24,7 +24,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     are lost meanwhile.
     """
     folder = new_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
