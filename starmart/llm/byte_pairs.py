@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from starmart.llm.common import read_table
+from starmart.llm.common import bound_batches, read_table
 
 #: Split pattern that belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -295,6 +295,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
                     schema.names,
                 )
 
+    bound_batches(docs)
     return docs.select(*[F.col(f"`{f.name}`") for f in carried], text_col).mapInArrow(encode, schema)
 
 

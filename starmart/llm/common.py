@@ -13,6 +13,21 @@ from starmart.session import new_folder
 ROW_BITS = 33
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows per Arrow batch that still take little memory when each is a whole document.
+TEXTS_PER_BATCH = 500
+
+
+def bound_batches(docs: DataFrame) -> None:
+    """Lower the session's rows per Arrow batch to suit whole texts; a lower setting stays.
+
+    The default counts rows, not bytes, so long documents would fill a Python worker's memory.
+    """
+    conf = docs.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_ROWS)) <= TEXTS_PER_BATCH:
+        conf.set(_BATCH_ROWS, str(TEXTS_PER_BATCH))
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 

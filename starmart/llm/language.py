@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import class_sample, in_fold, in_order, read_table, text_bytes
+from starmart.llm.common import bound_batches, class_sample, in_fold, in_order, read_table, text_bytes
 
 WINDOW = 256
 WIDEST = 4
@@ -175,6 +175,7 @@ def identify(docs: DataFrame, net: ByteConvNet | None, text_col: str = "text") -
     readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     if net is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    bound_batches(docs)
     found = docs.withColumn("_language", language(F.col(text_col).cast("binary")))
     return found.withColumns(
         {

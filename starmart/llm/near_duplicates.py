@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from starmart.llm.common import broadcast_if_small, read_table, stored
+from starmart.llm.common import bound_batches, broadcast_if_small, read_table, stored
 from starmart.operators.components import connected_components
 
 BITS = 64
@@ -219,6 +219,7 @@ def near_duplicates(
     NULL and empty texts all have fingerprint 0 and so belong together, and
     repeated rows each get a row.
     """
+    bound_batches(docs)
     seen = stored(
         docs.select(
             F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), fingerprint(text_col, shingle).alias("fingerprint")

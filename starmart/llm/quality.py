@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from starmart.llm.common import in_fold, read_table, stored
+from starmart.llm.common import bound_batches, in_fold, read_table, stored
 
 STATISTICS = (
     "word length",
@@ -143,6 +143,7 @@ def score_quality(
     a tie).  NULL and empty texts are scored like any other, repeated rows get
     equal scores, and an empty table gives an empty result.
     """
+    bound_batches(docs)
     seen = stored(docs.select(F.col(id_col).alias("id"), text_statistics(F.col(text_col)).alias("x")), "text-statistics")
     known = (
         labels.toDF("id", "label").where("id is not null and label in (0, 1)")

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import class_sample, in_fold, in_order, read_table
+from starmart.llm.common import bound_batches, class_sample, in_fold, in_order, read_table
 
 #: Common English insults: the one lexicon that needs no labelled text.
 INSULTS = frozenset(
@@ -138,10 +139,8 @@ class ToxicityModel:
     evidence: Evidence
     weights: np.ndarray
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
-        if not texts:
-            return np.zeros(0)
-        return _probability(_features(np.array([self.evidence.counts(t) for t in texts], float)) @ self.weights)
+    def score(self, texts: Iterable[str | None]) -> np.ndarray:
+        return _probability(_features(np.array([self.evidence.counts(t) for t in texts], float).reshape(-1, len(BEGINNINGS) + 3)) @ self.weights)
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
@@ -191,8 +190,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(texts.to_pylist()), pa.float64())
+        return pa.array(model.score(t.as_py() for t in texts), pa.float64())
 
+    bound_batches(docs)
     return docs.withColumn("score", score(F.col(text_col))).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from starmart.llm.byte_pairs import PATTERN, default_rank_file, read_ranks
-from starmart.llm.common import read_table, with_position
+from starmart.llm.common import bound_batches, read_table, with_position
 from starmart.session import new_folder
 
 FEISTEL_ROUNDS = 6
@@ -112,6 +112,7 @@ def pack(docs: DataFrame, rank_file: str, length: int, id_col: str = "doc_id", t
             pieces[-1] = np.append(pieces[-1], np.full(fill, end, kind))
             yield cut((held + fill) // length)
 
+    bound_batches(docs)
     return docs.select(id_col, text_col).mapInArrow(packed, schema)
 
 
