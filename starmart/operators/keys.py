@@ -44,7 +44,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import new_folder
+from starmart.session import new_folder, remove_folder
 
 # monotonically_increasing_id() puts the partition index above bit 33.
 _POSITION_BITS = 33
@@ -52,6 +52,9 @@ _POSITION_BITS = 33
 
 COPY_ID = "_copy"
 
+#: Folders that ``with_dense_key`` wrote in this process and nobody released yet.
+_stored_here: set[str] = set()
+
 
 def copy_ids(df: DataFrame) -> DataFrame:
     """``df`` plus ``_copy``, a per-row id that tells repeated rows apart for ``with_dense_key``.
@@ -89,6 +92,7 @@ def with_dense_key(
         *[F.col(c) for c in columns],
     )
     folder = new_folder(spark, "dense-keys")
+    _stored_here.add(folder)
     located.write.parquet(folder)
     stored = spark.read.schema(located.schema).parquet(folder)
 
@@ -102,6 +106,14 @@ def with_dense_key(
     )
 
 
+def release_keyed(df: DataFrame) -> None:
+    """Delete the intermediate rows behind ``df``, a result of ``with_dense_key`` that has been stored elsewhere."""
+    read = df.inputFiles()
+    for folder in [f for f in list(_stored_here) if any(f"/{f.rsplit('/', 1)[-1]}/" in file for file in read)]:
+        remove_folder(df.sparkSession, folder)
+        _stored_here.discard(folder)
+
+
 def max_key(df: DataFrame, key: str) -> int:
     """Largest stored key, 0 for an empty table (one aggregate row reaches the driver)."""
     value = df.agg(F.max(key)).first()[0]

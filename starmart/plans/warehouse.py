@@ -27,7 +27,7 @@ from starmart import model
 from starmart.functions.cleaning import fill_defaults
 from starmart.functions.dates import parse_day_first, parse_month_first
 from starmart.operators import star
-from starmart.operators.keys import COPY_ID, copy_ids, max_key, with_dense_key
+from starmart.operators.keys import COPY_ID, copy_ids, max_key, release_keyed, with_dense_key
 from starmart.operators.profile import null_profile, table_row_counts
 from starmart.plans import sql
 from starmart.session import new_folder
@@ -97,12 +97,15 @@ def fact(wh: Warehouse, name: str) -> DataFrame:
 
 
 def store_dimension(wh: Warehouse, staging: DataFrame, spec: model.DimensionSpec) -> DataFrame:
-    wh.replace_batched(T, spec.name, star.build_dimension(staging, spec))
+    keyed = star.build_dimension(staging, spec)
+    wh.replace_batched(T, spec.name, keyed)
+    release_keyed(keyed)
     return dimension(wh, spec.name)
 
 
 def store_fact(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
     wh.replace_batched(T, name, df)
+    release_keyed(df)
     return fact(wh, name)
 
 
@@ -251,6 +254,7 @@ def extend_dimension(wh: Warehouse, staging: DataFrame, spec: model.DimensionSpe
     fresh = _new_members(stored, star.dimension_members(staging, spec), spec.natural)
     keyed = with_dense_key(fresh, spec.key, spec.natural, start=max_key(stored, spec.key) + 1)
     wh.extend_batch(T, spec.name, keyed, batch)
+    release_keyed(keyed)
     return dimension(wh, spec.name)
 
 
@@ -298,6 +302,7 @@ def apply_purchase_increment(wh: Warehouse, staging_next: DataFrame, batch: str)
         )
         wh.put_batch(T, INCREMENTS, keyed.select(*model.columns(INCREMENT_DDL)), batch)
         wh.put_batch(T, "fact_ecomm_sales", keyed.select(*model.columns(model.FACT_ECOMM_SALES_DDL)), batch)
+        release_keyed(keyed)
         wh.record_applied(batch, step)
         return wh.table(T, INCREMENTS).where(F.col(BATCH) == batch).select(*model.columns(INCREMENT_DDL))
     return wh.spark.createDataFrame([], INCREMENT_DDL)

@@ -1,12 +1,14 @@
 """Reloading a warehouse: refreshes, increments, interrupted runs, empty tables and misfit values."""
 
+import glob
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart import model
 from starmart.plans import warehouse
-from starmart.session import new_folder
+from starmart.session import new_folder, shared_dir
 from starmart.sources import staging
 from starmart.sources.staging import load_table
 from starmart.sources.warehouse import Warehouse
@@ -59,6 +61,16 @@ def test_tables_may_stay_empty(spark, small_dir):
     assert warehouse.fact(wh, "fact_reviews").limit(5).collect() == []
 
 
+def test_loads_leave_no_intermediate_keys(spark, small_dir):
+    def left():
+        return set(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/dense-keys-*"))
+
+    before = left()
+    wh = warehouse.build_warehouse(spark, _sources(spark, small_dir), new_folder(spark, "reload-test"))
+    warehouse.apply_purchase_increment(wh, load_table(spark, small_dir, "staging_ecomm_next"), "next")
+    assert left() == before
+
+
 def test_strict_dates_stop_a_full_load(spark, odd_dir):
     with pytest.raises(PySparkException):
         warehouse.build_warehouse(spark, _sources(spark, odd_dir), new_folder(spark, "reload-test"), strict_dates=True)
