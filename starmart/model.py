@@ -167,7 +167,6 @@ DIMENSION_DDL = {
     "dim_fulfillment": DIM_FULFILLMENT_DDL,
 }
 
-# Default values that cleaning writes into the stored sales fact.
 #: Fact rows that a later purchase extract added, with their natural values.
 INCREMENTS = "purchase_increments"
 INCREMENT_DDL = (
@@ -175,6 +174,19 @@ INCREMENT_DDL = (
     "price decimal(38,2), discount decimal(38,0), final_price decimal(38,2), purchase_date date"
 )
 
+#: Review fact rows with their natural values.
+LATE_REVIEWS_DDL = (
+    "review_id bigint, product_id string, category string, user_id string, profilename string, "
+    "helpfulnessnumerator decimal(38,0), helpfulnessdenominator decimal(38,0), "
+    "score decimal(38,0), time decimal(38,0), summary string, text string"
+)
+
+#: Later sales reports as delivered, numbered in order of arrival, and the present state of every reported line.
+SALES_REPORTS = "sales_reports"
+SALES_REPORTS_DDL = f"{SALES_DDL}, report_no int"
+SALES_LINES = "sales_lines"
+
+# Default values that cleaning writes into the stored sales fact.
 SALES_FILL_DEFAULTS = {"amount": 0, "ship_country": "Unknown"}
 # Columns whose NULLs are profiled before cleaning.
 SALES_PROFILE_COLUMNS = ("qty", "amount", "status", "category", "ship_country")

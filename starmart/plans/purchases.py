@@ -363,6 +363,49 @@ def product_category_history_job(spark: SparkSession, source_dir: str) -> DataFr
     return product_category_history([(name, load_table(spark, source_dir, name)) for name in PURCHASE_EXTRACTS])
 
 
+def purchase_revenue_bridge(staging_ecomm: DataFrame) -> DataFrame:
+    """How delivered purchase lines become the purchase fact: (step, rows, amount), the first four steps adding up to the last.
+
+    Lines shrink to distinct rows, then to one row per product and category,
+    then to one per product, which knows how many categories repeat its lines.
+    """
+    price = F.coalesce("final_price", F.lit(0).cast("decimal(38,2)"))
+    entering = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("payment_method").isNotNull()
+    distinct = staging_ecomm.groupBy(*staging_ecomm.columns).agg(F.count(F.lit(1)).alias("n"))
+    counted = distinct.select(
+        "product_id", "category", F.lit(1).alias("distinct_rows"), price.alias("distinct_amount"),
+        F.col("n").alias("all_rows"), (price * F.col("n")).alias("all_amount"),
+        F.when(entering, F.col("n")).otherwise(0).alias("kept_rows"), F.when(entering, price * F.col("n")).otherwise(0).alias("kept_amount"),
+    )
+    measures = counted.columns[2:]
+    per_category = counted.groupBy("product_id", "category").agg(*[F.sum(c).alias(c) for c in measures])
+    per_product = per_category.groupBy("product_id").agg(F.count(F.lit(1)).alias("k"), *[F.sum(c).alias(c) for c in measures])
+    total = per_product.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in measures],
+        *[F.coalesce(F.sum(F.col(c) * F.col("k")), F.lit(0)).alias(f"fact_{c}") for c in ("kept_rows", "kept_amount")],
+    )
+    steps = {
+        "distinct_lines": "distinct_{0}",
+        "repeated_copies": "all_{0} - distinct_{0}",
+        "dropped": "kept_{0} - all_{0}",
+        "category_repeats": "fact_kept_{0} - kept_{0}",
+        "fact": "fact_kept_{0}",
+    }
+    rows = [
+        F.struct(
+            F.lit(step).alias("step"),
+            F.expr(formula.format("rows")).cast("bigint").alias("rows"),
+            F.expr(formula.format("amount")).cast("decimal(38,2)").alias("amount"),
+        )
+        for step, formula in steps.items()
+    ]
+    return total.select(F.inline(F.array(*rows)))
+
+
+def purchase_revenue_bridge_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return purchase_revenue_bridge(_ecomm(spark, source_dir))
+
+
 # Reference SQL (DuckDB, staging tables as views).
 
 SALES_BY_PAYMENT_METHOD_SQL = f"""
@@ -457,3 +500,19 @@ def approx_top_products(staging_ecomm: DataFrame, support: float = 0.01) -> Data
 
 def approx_top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_top_products(_ecomm(spark, source_dir))
+PURCHASE_REVENUE_BRIDGE_SQL = f"""
+WITH steps AS (
+    SELECT 'distinct_lines' AS step, count(*) AS n, sum(final_price) AS total FROM (SELECT DISTINCT * FROM staging_ecomm)
+    UNION ALL
+    SELECT 'repeated_copies', count(*), sum(final_price) FROM (SELECT * FROM staging_ecomm EXCEPT ALL SELECT DISTINCT * FROM staging_ecomm)
+    UNION ALL
+    SELECT 'dropped', -count(*), -sum(final_price) FROM staging_ecomm
+    WHERE user_id IS NULL OR product_id IS NULL OR payment_method IS NULL
+    UNION ALL
+    SELECT 'category_repeats', sum(k - 1), sum(final_price * (k - 1))
+    FROM staging_ecomm JOIN ({sql.CATEGORY_COUNTS}) USING (product_id) WHERE user_id IS NOT NULL AND payment_method IS NOT NULL
+    UNION ALL
+    SELECT 'fact', count(*), sum(final_price) FROM ({sql.PURCHASE_ROWS})
+)
+SELECT step, CAST(coalesce(n, 0) AS BIGINT) AS "rows", CAST(coalesce(total, 0) AS DECIMAL(38,2)) AS amount FROM steps
+"""

@@ -8,7 +8,7 @@ from the staging extracts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart import model
@@ -183,117 +183,6 @@ def dropped_rows_by_lookup(staging_ecomm: DataFrame, staging_reviews: DataFrame,
     return _union([purchases, sales, reviews])
 
 
-def fact_row_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _staging(spark, source_dir)
-    return fact_row_counts(t["staging_ecomm"], t["staging_reviews"], t["staging_sales"])
-
-
-# NULL profiles
-
-
-def null_profile_fact_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row count and NULLs of five sales-fact columns as loaded, before cleaning."""
-    rows = star.sales_rows(load_table(spark, source_dir, "staging_sales"), clean=False)
-    return null_profile(rows, model.SALES_PROFILE_COLUMNS, total=True)
-
-
-def null_profile_staging_ecomm(staging_ecomm: DataFrame) -> DataFrame:
-    return null_profile(staging_ecomm, ["user_id", "product_id", "final_price"])
-
-
-def null_profile_staging_ecomm_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return null_profile_staging_ecomm(load_table(spark, source_dir, "staging_ecomm"))
-
-
-def null_profile_staging_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """NULL count of every column of the three staging tables (38 rows)."""
-    return _union([column_null_counts(df, name) for name, df in _staging(spark, source_dir).items()])
-
-
-# Dimension keys
-
-
-def _members(spark: SparkSession, source_dir: str, spec: model.DimensionSpec) -> DataFrame:
-    return star.dimension_members(load_table(spark, source_dir, spec.source), spec)
-
-
-def uniqueness_dim_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return uniqueness(_members(spark, source_dir, model.DIM_USERS), "user_id")
-
-
-def uniqueness_dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return uniqueness(_members(spark, source_dir, model.DIM_PRODUCTS), "product_id")
-
-
-def uniqueness_dim_payment_methods_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return uniqueness(_members(spark, source_dir, model.DIM_PAYMENT_METHODS), "payment_method")
-
-
-def uniqueness_all_dimensions(members: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Per dimension: distinct and non-NULL natural keys, and NULL members."""
-    return _union(
-        [
-            uniqueness_with_nulls(df, column).select(F.lit(name).alias("dimension"), "*")
-            for name, (df, column) in members.items()
-        ]
-    )
-
-
-def uniqueness_all_dimensions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return uniqueness_all_dimensions(
-        {spec.name: (_members(spark, source_dir, spec), spec.natural[0]) for spec in model.DIMENSIONS}
-    )
-
-
-def orphan_user_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Purchase-fact rows whose user key is missing from the users dimension of the same load."""
-    ecomm = load_table(spark, source_dir, "staging_ecomm")
-    users = star.build_dimension(ecomm, model.DIM_USERS)
-    products = star.build_dimension(ecomm, model.DIM_PRODUCTS)
-    payments = star.build_dimension(ecomm, model.DIM_PAYMENT_METHODS)
-    facts = star.build_fact_ecomm_sales(ecomm, users, products, payments, with_keys=False)
-    return orphans(facts, users, "user_key")
-
-
-# Lookups, duplicates, dates
-
-
-def dropped_rows_by_lookup(staging_ecomm: DataFrame, staging_reviews: DataFrame, staging_sales: DataFrame) -> DataFrame:
-    """Staging rows each fact load drops, per lookup (a row failing two lookups counts twice)."""
-
-    def missing(c: str):
-        return F.count(F.when(F.col(c).isNull(), 1))
-
-    purchases = staging_ecomm.agg(
-        missing("user_id").alias("user"), missing("product_id").alias("product"), missing("payment_method").alias("payment")
-    ).unpivot([], ["user", "product", "payment"], "lookup", "dropped_rows").select(
-        F.lit("fact_ecomm_sales").alias("fact"), "lookup", "dropped_rows"
-    )
-    sales = staging_sales.agg(
-        missing("fulfilment").alias("fulfillment"), missing("sales_channel").alias("channel")
-    ).unpivot([], ["fulfillment", "channel"], "lookup", "dropped_rows").select(
-        F.lit("fact_sales").alias("fact"), "lookup", "dropped_rows"
-    )
-    products = (
-        staging_ecomm.select(F.col("product_id").alias("productid"), F.lit(True).alias("_known_product"))
-        .where(F.col("productid").isNotNull())
-        .distinct()
-    )
-    users = star.known_users(staging_ecomm).select(F.col("user_id").alias("userid"), F.lit(True).alias("_known_user"))
-    reviews = (
-        staging_reviews.select("productid", "userid")
-        .join(products, "productid", "left")
-        .join(users, "userid", "left")
-        .agg(
-            F.count(F.when(F.col("_known_product").isNull(), 1)).alias("product"),
-            F.count(F.when(F.col("_known_user").isNull(), 1)).alias("user"),
-        )
-        .unpivot([], ["product", "user"], "lookup", "dropped_rows")
-        .select(F.lit("fact_reviews").alias("fact"), "lookup", "dropped_rows")
-    )
-    return _union([purchases, sales, reviews]).withColumn("dropped_rows", F.col("dropped_rows").cast("bigint"))
-
-
 def dropped_rows_by_lookup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _staging(spark, source_dir)
     return dropped_rows_by_lookup(t["staging_ecomm"], t["staging_reviews"], t["staging_sales"])
@@ -398,6 +287,43 @@ def load_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit(wh)
 
 
+#: Kind of value that each staging column holds; respellings are looked for within a kind.
+SPELLED = {
+    "staging_ecomm": {"user_id": "user", "product_id": "product", "category": "category", "payment_method": "payment_method"},
+    "staging_reviews": {"userid": "user", "productid": "product"},
+    "staging_sales": {
+        "category": "sales_category", "fulfilment": "fulfilment", "sales_channel": "sales_channel",
+        "ship_city": "ship_city", "ship_state": "ship_state",
+    },
+}
+
+
+def respelled_values(staging: dict[str, DataFrame]) -> DataFrame:
+    """Values that differ only by letter case or outer white space, each with its rows and its most frequent spelling."""
+    values = _union(
+        [
+            staging[table].select(
+                F.inline(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).alias("value")) for c, kind in kinds.items()]))
+            )
+            for table, kinds in SPELLED.items()
+        ]
+    )
+    counted = values.where(F.col("value").isNotNull()).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("rows"))
+    plain = counted.withColumn("_plain", F.lower(F.btrim("value", F.lit(" \t\r\n"))))
+    # Each window holds the distinct spellings of one value.
+    spellings = Window.partitionBy("kind", "_plain")
+    return (
+        plain.withColumn("_spellings", F.count(F.lit(1)).over(spellings))
+        .withColumn("main_value", F.first("value").over(spellings.orderBy(F.desc("rows"), "value")))
+        .where(F.col("_spellings") > 1)
+        .select("kind", "value", "rows", "main_value")
+    )
+
+
+def respelled_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return respelled_values(_staging(spark, source_dir))
+
+
 # Reference SQL (DuckDB, staging tables as views).
 
 STAGING_ROW_COUNTS_SQL = """
@@ -501,3 +427,14 @@ UNION ALL SELECT 'distinct_count', 'dim_payment_methods.payment_method', count(D
 UNION ALL SELECT 'non_null_count', 'dim_payment_methods.payment_method', count(DISTINCT payment_method) FROM staging_ecomm
 UNION ALL SELECT 'orphan_rows', 'fact_ecomm_sales.user_key', 0
 """
+_SPELLED_VALUES = " UNION ALL ".join(
+    f"SELECT '{kind}' AS kind, {column} AS value FROM {table}" for table, kinds in SPELLED.items() for column, kind in kinds.items()
+)
+RESPELLED_VALUES_SQL = f"""
+WITH spelled AS (
+    SELECT kind, value, count(*) AS n, lower(trim(value, ' ' || chr(9) || chr(10) || chr(13))) AS plain
+    FROM ({_SPELLED_VALUES}) WHERE value IS NOT NULL GROUP BY kind, value
+)
+SELECT kind, value, n AS "rows", first_value(value) OVER (PARTITION BY kind, plain ORDER BY n DESC, value) AS main_value
+FROM spelled QUALIFY count(*) OVER (PARTITION BY kind, plain) > 1
+"""

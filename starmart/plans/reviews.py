@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_start, unix_seconds_to_utc_date
+from starmart.functions.dates import month_start, parse_day_first, unix_seconds_to_utc_date
 from starmart.functions.measures import exact_mean, ratio
 from starmart.operators.star import category_counts, known_users
 from starmart.plans import sql
@@ -183,6 +183,36 @@ def review_helpfulness_anomalies_job(spark: SparkSession, source_dir: str) -> Da
     return review_helpfulness_anomalies(load_table(spark, source_dir, "staging_reviews"))
 
 
+def verified_reviews(staging_reviews: DataFrame, purchases: DataFrame) -> DataFrame:
+    """For each review id, the last day up to the review on which its writer had bought the product.
+
+    Purchases shrink to the distinct days per user and product, and reviews to
+    the distinct days they ask about, before the two meet: the guest user's
+    purchases of a best seller are then one row, and its reviews one per day.
+    """
+    reviews = staging_reviews.select(
+        "id", "productid", "userid", "score", unix_seconds_to_utc_date("time").alias("review_date")
+    ).distinct()
+    days = (
+        purchases.select(F.col("product_id").alias("productid"), F.col("user_id").alias("userid"), parse_day_first("purchase_date").alias("day"))
+        .where(F.col("productid").isNotNull() & F.col("userid").isNotNull() & F.col("day").isNotNull())
+        .groupBy("productid", "userid")
+        .agg(F.collect_set("day").alias("days"))
+    )
+    asked = ["productid", "userid", "review_date"]
+    last = F.array_max(F.filter("days", lambda day: day <= F.col("review_date")))
+    answers = reviews.select(*asked).distinct().join(days, ["productid", "userid"]).select(*asked, last.alias("last_purchase"))
+    return reviews.join(answers.where(F.col("last_purchase").isNotNull()), asked, "left").select(
+        "id", "productid", "userid", "score", "review_date", "last_purchase", F.col("last_purchase").isNotNull().alias("verified")
+    )
+
+
+def verified_reviews_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews checked against both purchase extracts."""
+    reviews, first = _tables(spark, source_dir)
+    return verified_reviews(reviews, first.unionByName(load_table(spark, source_dir, "staging_ecomm_next")))
+
+
 # Reference SQL (DuckDB, staging tables as views).
 
 AVG_SCORE_BY_PRODUCT_SQL = f"""
@@ -231,3 +261,17 @@ SELECT b.product_id, count(*) AS purchasers, count(r.user_id) AS reviewing_purch
 FROM b LEFT JOIN r ON b.product_id = r.product_id AND b.user_id = r.user_id
 GROUP BY b.product_id
 """
+VERIFIED_REVIEWS_SQL = f"""
+WITH bought AS (
+    SELECT DISTINCT user_id, product_id, {sql.day_first('purchase_date')} AS day
+    FROM (SELECT * FROM staging_ecomm UNION ALL SELECT * FROM staging_ecomm_next)
+),
+reviews AS (
+    SELECT DISTINCT id, productid, userid, score,
+           CAST(to_timestamp(CAST(floor(time / 86400) * 86400 AS DOUBLE)) AT TIME ZONE 'UTC' AS DATE) AS review_date
+    FROM staging_reviews
+)
+SELECT id, productid, userid, score, review_date, max(day) AS last_purchase, max(day) IS NOT NULL AS verified
+FROM reviews LEFT JOIN bought ON userid = user_id AND productid = product_id AND day <= review_date
+GROUP BY id, productid, userid, score, review_date
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start
 from starmart.functions.measures import ratio
-from starmart.operators.star import sales_rows
+from starmart.operators.star import checked_broadcast, sales_rows
 from starmart.plans import sql
 from starmart.sources.staging import load_table
 
@@ -307,6 +307,36 @@ def approx_median_amount_by_category_job(spark: SparkSession, source_dir: str) -
     return approx_median_amount_by_category(_rows(spark, source_dir))
 
 
+def styles_bought_together(staging_sales: DataFrame) -> DataFrame:
+    """Every pair of styles that share an order: orders with both, with each, and the lift over chance.
+
+    Orders shrink to their distinct styles first, so the pairs follow what was
+    ordered together, not how many lines an order has.
+    """
+    baskets = staging_sales.select("orderid", "style").where(F.col("orderid").isNotNull() & F.col("style").isNotNull()).distinct()
+    pairs = (
+        baskets.withColumnRenamed("style", "style_a")
+        .join(baskets.withColumnRenamed("style", "style_b"), "orderid")
+        .where(F.col("style_a") < F.col("style_b"))
+        .groupBy("style_a", "style_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    orders = checked_broadcast(baskets.groupBy("style").agg(F.count(F.lit(1)).alias("orders")))
+    all_orders = baskets.select(F.count_distinct("orderid")).scalar()
+    return (
+        pairs.join(orders.toDF("style_a", "orders_a"), "style_a")
+        .join(orders.toDF("style_b", "orders_b"), "style_b")
+        .select(
+            "style_a", "style_b", "orders_together", "orders_a", "orders_b",
+            (F.col("orders_together").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        )
+    )
+
+
+def styles_bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return styles_bought_together(load_table(spark, source_dir, "staging_sales"))
+
+
 # Reference SQL (DuckDB, staging tables as views) for the exact reports.
 
 TOTAL_REVENUE_SQL = f"SELECT sum(amt) AS total_revenue FROM ({sql.SALES_ROWS})"
@@ -384,3 +414,12 @@ SELECT CAST(total_revenue AS DECIMAL(38,2)) AS total_revenue, CAST(by_category A
         AND total_revenue IS NOT DISTINCT FROM by_day) AS balanced
 FROM t, c, y, d
 """
+STYLES_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT orderid, style FROM staging_sales WHERE orderid IS NOT NULL AND style IS NOT NULL),
+orders AS (SELECT style, count(*) AS n FROM baskets GROUP BY style)
+SELECT a.style AS style_a, b.style AS style_b, count(*) AS orders_together, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT orderid) FROM baskets) / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM baskets a JOIN baskets b ON a.orderid = b.orderid AND a.style < b.style
+JOIN orders x ON x.style = a.style JOIN orders y ON y.style = b.style
+GROUP BY a.style, b.style
+"""

@@ -25,8 +25,14 @@ LEDGER = "applied_extracts"
 BATCH = "load_batch"
 FULL_BATCH = "full"
 LEDGER_DDL = "extract string, step string"
-#: Tables partitioned by load batch.
-_BATCHED = {**model.DIMENSION_DDL, **model.FACTS, model.INCREMENTS: model.INCREMENT_DDL}
+#: Tables partitioned by load batch, and other tables with declared columns.
+_BATCHED = {
+    **model.DIMENSION_DDL,
+    **model.FACTS,
+    model.INCREMENTS: model.INCREMENT_DDL,
+    model.SALES_REPORTS: model.SALES_REPORTS_DDL,
+}
+_WHOLE = {**model.STAGING, model.SALES_LINES: model.SALES_DDL}
 
 
 class Warehouse:
@@ -48,9 +54,11 @@ class Warehouse:
     def table(self, layer: str, name: str, ddl: str | None = None) -> DataFrame:
         """Read a stored table; with ``ddl`` the columns are selected in declared order."""
         reader = self.spark.read
-        if layer == model.TRANSFORMED and name in _BATCHED:
-            # A table stored without rows has no file to tell its columns.
+        # A table stored without rows has no file to tell its columns.
+        if name in _BATCHED:
             reader = reader.schema(f"{_BATCHED[name]}, {BATCH} string")
+        elif name in _WHOLE:
+            reader = reader.schema(_WHOLE[name])
         df = reader.parquet(self.path(layer, name))
         if ddl is None:
             return df
@@ -95,21 +103,29 @@ class Warehouse:
         return self.table(layer, name)
 
     def publish(self) -> None:
-        """Give every stored dimension and fact its SQL name, such as ``transformed_data.fact_sales``.
+        """Give the stored tables SQL names: ``raw_data.<table>`` and ``transformed_data.<table>``.
 
-        The names are views, so they show what is stored when they are queried.
+        Publish again after a later load, so that the names cover its rows.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {model.TRANSFORMED}")
-        for name, ddl in _BATCHED.items():
-            if self.exists(model.TRANSFORMED, name):
-                table = f"{model.TRANSFORMED}.stored_{name}"
-                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-                self.spark.sql(
-                    f"CREATE TABLE {table} ({ddl}, {BATCH} string) USING parquet PARTITIONED BY ({BATCH}) "
-                    f"LOCATION '{self.path(model.TRANSFORMED, name)}'"
-                )
-                self.spark.sql(f"MSCK REPAIR TABLE {table}")
-                self.spark.sql(f"CREATE OR REPLACE VIEW {model.TRANSFORMED}.{name} AS SELECT * EXCEPT ({BATCH}) FROM {table}")
+        for layer in (model.RAW, model.TRANSFORMED):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            for name, ddl in _WHOLE.items():
+                if self.exists(layer, name):
+                    self._register(f"{layer}.{name}", f"({ddl}) USING parquet LOCATION '{self.path(layer, name)}'")
+            for name, ddl in _BATCHED.items():
+                if self.exists(layer, name):
+                    table = f"{layer}.stored_{name}"
+                    self._register(
+                        table,
+                        f"({ddl}, {BATCH} string) USING parquet PARTITIONED BY ({BATCH}) LOCATION '{self.path(layer, name)}'",
+                    )
+                    self.spark.sql(f"MSCK REPAIR TABLE {table}")
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * EXCEPT ({BATCH}) FROM {table}")
+
+    def _register(self, table: str, definition: str) -> None:
+        # Only the name is dropped: the files of a table with a location stay.
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} {definition}")
 
     # Ledger of applied extracts.
 
@@ -119,12 +135,23 @@ class Warehouse:
         ledger = self.table(model.TRANSFORMED, LEDGER)
         return bool(ledger.filter((F.col("extract") == extract) & (F.col("step") == step)).limit(1).count())
 
+    def extracts(self, step: str) -> list[str]:
+        """Extracts for which ``step`` was recorded."""
+        if not self.exists(model.TRANSFORMED, LEDGER):
+            return []
+        ledger = self.table(model.TRANSFORMED, LEDGER)
+        return [r.extract for r in ledger.where(F.col("step") == step).select("extract").distinct().collect()]
+
     def forget_increments(self) -> None:
-        """Empty the ledger and the increments that belong to the load about to be replaced."""
+        """Empty the ledger and the later extracts that belong to the load about to be replaced."""
         if self.exists(model.TRANSFORMED, LEDGER):
             self.replace(model.TRANSFORMED, LEDGER, self.spark.createDataFrame([], LEDGER_DDL))
         if self.exists(model.TRANSFORMED, model.INCREMENTS):
             self.replace_batched(model.TRANSFORMED, model.INCREMENTS, self.spark.createDataFrame([], model.INCREMENT_DDL))
+        if self.exists(model.RAW, model.SALES_REPORTS):
+            self.replace_batched(model.RAW, model.SALES_REPORTS, self.spark.createDataFrame([], model.SALES_REPORTS_DDL))
+        if self.exists(model.RAW, model.SALES_LINES):
+            self.replace(model.RAW, model.SALES_LINES, self.spark.createDataFrame([], model.SALES_DDL))
 
     def record_applied(self, extract: str, step: str) -> None:
         row = self.spark.createDataFrame([(extract, step)], LEDGER_DDL)
