@@ -229,7 +229,8 @@ def near_duplicates(
     smallest = stored(seen.groupBy("fingerprint").agg(F.min("id").alias("smallest")), "distinct-fingerprints")
     labels = link_fingerprints(smallest.select("fingerprint"), radius).toDF("fingerprint", "group")
     grouped = labels.join(smallest, "fingerprint")
-    names = grouped.groupBy("group").agg(F.min("smallest").alias("component_id"))
+    # Stored for the same reason as below: one group may hold very many fingerprints.
+    names = broadcast_if_small(stored(grouped.groupBy("group").agg(F.min("smallest").alias("component_id")), "group-names"))
     # Stored, so that the join below meets plain tables and can split a fingerprint that very many rows share.
     known = stored(
         smallest.join(labels, "fingerprint", "left").join(names, "group", "left").select(
