@@ -2,10 +2,11 @@
 
 A navigation bar or a licence line stands on a good part of one site's pages,
 while a line of content stands on few, however common it is elsewhere.  For each
-site and line, the pages that hold the line are divided by all pages of the
-site; lines above the ratio are boilerplate there.
+site and line, the distinct texts that hold the line are divided by all distinct
+texts of the site; lines above the ratio are boilerplate there.  A text repeated
+on many pages counts once, so its own content does not look like boilerplate.
 
-Lines travel as 64-bit hashes and are counted once per page with map-side sums,
+Lines travel as 64-bit hashes and are counted once per text with map-side sums,
 so a site with a third of all pages is no heavier for one task than another.
 At most (lines per page / ratio) lines of a site can be boilerplate, which keeps
 the lists that are joined back small.
@@ -27,19 +28,23 @@ def _line_key(line: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, site_col: str = "source", text_col: str = "text", max_ratio: float = 0.05, min_pages: int = 5
+    docs: DataFrame, site_col: str = "source", text_col: str = "text", max_ratio: float = 0.01, min_pages: int = 5
 ) -> DataFrame:
     """(site, lines): for each site that has any, the hashes of its boilerplate lines.
 
-    A line must stand on more than ``max_ratio`` of the site's pages and on at
-    least ``min_pages`` of them, since on a site of three pages every line is a
-    third of the site.  Blank lines never count; NULL is a site of its own.
+    A line must stand in more than ``max_ratio`` of the site's distinct texts and
+    in at least ``min_pages`` of them, since on a site of three pages every line is
+    a third of the site.  Blank lines never count; NULL is a site of its own.
     """
-    pages = docs.select(F.col(site_col).alias("site"), F.split(text_col, "\n").alias("lines"))
+    pages = docs.where(F.col(text_col).isNotNull()).select(
+        F.col(site_col).alias("site"), F.xxhash64(text_col).alias("page"), F.split(text_col, "\n").alias("lines")
+    )
     # The outer form computes the keys once; the plain one would also filter on them beforehand.
     keys = F.array_distinct(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), _line_key))
-    holding = pages.select("site", F.explode_outer(keys).alias("line")).where("line is not null").groupBy("site", "line").agg(F.count(F.lit(1)).alias("holding"))
-    totals = docs.groupBy(F.col(site_col).alias("_site")).agg(F.count(F.lit(1)).alias("pages"))
+    # Copies have equal keys, so only hashes are shuffled to count each text once.
+    texts = pages.select("site", "page", keys.alias("keys")).dropDuplicates(["site", "page"])
+    holding = texts.select("site", F.explode_outer("keys").alias("line")).where("line is not null").groupBy("site", "line").agg(F.count(F.lit(1)).alias("holding"))
+    totals = pages.select(F.col("site").alias("_site"), "page").distinct().groupBy("_site").agg(F.count(F.lit(1)).alias("pages"))
     return (
         holding.where(F.col("holding") >= min_pages)
         .join(totals, F.col("site").eqNullSafe(F.col("_site")))
@@ -50,7 +55,7 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    docs: DataFrame, site_col: str = "source", text_col: str = "text", max_ratio: float = 0.05, min_pages: int = 5
+    docs: DataFrame, site_col: str = "source", text_col: str = "text", max_ratio: float = 0.01, min_pages: int = 5
 ) -> DataFrame:
     """``docs`` without boilerplate lines in its texts, plus ``lines_dropped``.
 

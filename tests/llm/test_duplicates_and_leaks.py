@@ -131,6 +131,15 @@ def test_boilerplate_is_relative_to_the_site(spark):
     }
 
 
+def test_boilerplate_on_few_pages_but_not_in_copies(spark):
+    # 3% of the pages have the footer; one text of two lines is repeated on 10% of them.
+    rows = [(i, "site", f"own {i}\nmore {i}" + "\nfooter" * (i < 9)) for i in range(300)]
+    rows += [(1000 + i, "site", "repeated\nas a whole") for i in range(30)]
+    found = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {(r.doc_id, r.text) for r in found} == {(i, t.replace("\nfooter", "")) for i, _, t in rows}
+    assert sum(r.lines_dropped for r in found) == 9
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rng = random.Random(6)
     texts = ["é" * rng.randint(0, 400) + str(i) for i in range(3000)]
