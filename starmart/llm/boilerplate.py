@@ -59,10 +59,10 @@ def drop_boilerplate(
 ) -> DataFrame:
     """``docs`` without boilerplate lines in its texts, plus ``lines_dropped``.
 
-    A page that consists mostly of such lines is a copy of another page rather
-    than content inside a frame: it stays whole and is left to document-level
-    deduplication, so no repeated document vanishes altogether.  NULL texts stay
-    NULL; a ``lines_dropped`` column that ``docs`` already has is replaced.
+    Every such line goes from every page, however little else the page has; only
+    a page of nothing but such lines stays whole, so that no document vanishes
+    altogether.  NULL texts stay NULL; a ``lines_dropped`` column that ``docs``
+    already has is replaced.
     """
     lists = stored(boilerplate_lines(docs, site_col, text_col, max_ratio, min_pages), "boilerplate").toDF("_site", "_boilerplate")
     small = broadcast_if_small(lists, 20_000)
@@ -78,7 +78,7 @@ def drop_boilerplate(
     kept = split.withColumn("_kept", F.filter("_lines", lambda x: ~F.array_contains("_boilerplate", _line_key(x)) | (F.trim(x) == "")))
     gone = F.size("_lines") - F.size("_kept")
     content = F.size(F.filter("_lines", lambda x: F.trim(x) != ""))
-    framed = F.col("_boilerplate").isNotNull() & F.col(text_col).isNotNull() & (gone > 0) & (2 * gone <= content)
+    framed = F.col("_boilerplate").isNotNull() & F.col(text_col).isNotNull() & (gone > 0) & (gone < content)
     marked = kept.withColumn("lines_dropped", F.when(framed, gone).otherwise(0))
     return marked.withColumn(
         text_col, F.when(F.col("lines_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text_col))

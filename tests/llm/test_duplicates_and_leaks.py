@@ -140,6 +140,12 @@ def test_boilerplate_on_few_pages_but_not_in_copies(spark):
     assert sum(r.lines_dropped for r in found) == 9
 
 
+def test_short_pages_lose_their_whole_frame(spark):
+    rows = [(i, "site", f"header\nown {i}\n\nfooter") for i in range(20)] + [(50, "site", "header\nfooter")]
+    found = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {(r.doc_id, r.text, r.lines_dropped) for r in found} == {(i, f"own {i}\n", 2) for i in range(20)} | {(50, "header\nfooter", 0)}
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rng = random.Random(6)
     texts = ["é" * rng.randint(0, 400) + str(i) for i in range(3000)]
