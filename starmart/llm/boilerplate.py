@@ -28,7 +28,7 @@ def _line_key(line: Column) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, site_col: str = "source", text_col: str = "text", max_ratio: float = 0.01, min_pages: int = 5
+    docs: DataFrame, site_col: str = "source", text_col: str = "text", max_ratio: float = 0.01, min_pages: int = 3
 ) -> DataFrame:
     """(site, lines): for each site that has any, the hashes of its boilerplate lines.
 
@@ -55,7 +55,7 @@ def boilerplate_lines(
 
 
 def drop_boilerplate(
-    docs: DataFrame, site_col: str = "source", text_col: str = "text", max_ratio: float = 0.01, min_pages: int = 5
+    docs: DataFrame, site_col: str = "source", text_col: str = "text", max_ratio: float = 0.01, min_pages: int = 3
 ) -> DataFrame:
     """``docs`` without boilerplate lines in its texts, plus ``lines_dropped``.
 

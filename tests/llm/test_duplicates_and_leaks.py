@@ -146,6 +146,12 @@ def test_short_pages_lose_their_whole_frame(spark):
     assert {(r.doc_id, r.text, r.lines_dropped) for r in found} == {(i, f"own {i}\n", 2) for i in range(20)} | {(50, "header\nfooter", 0)}
 
 
+def test_boilerplate_on_small_sites(spark):
+    rows = [(i, "small", f"own {i}" + "\nfooter" * (i < 3)) for i in range(40)] + [(100 + i, "tiny", f"own {i}\nfooter") for i in range(2)]
+    found = boilerplate.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {r.doc_id for r in found if r.lines_dropped} == {0, 1, 2}
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rng = random.Random(6)
     texts = ["é" * rng.randint(0, 400) + str(i) for i in range(3000)]
