@@ -33,8 +33,11 @@ INSULTS = frozenset(
     "idiot idiots moron morons stupid dumb trash garbage scum loser losers clown pathetic worthless disgusting "
     "vermin filth filthy imbecile cretin jerk bastard bitch whore slut retard fool ugly hate".split()
 )
-#: Being addressed or called names: "you are a ...", "shut up", "go away and ...".
-ADDRESS = re.compile(r"\b(?:you(?: are|'re)? (?:a |an |such )?(?:\w+ )?(?:%s)|shut up|drop dead|get lost)\b" % "|".join(sorted(INSULTS)))
+#: Being called names: "you are a ...".
+ADDRESS = re.compile(r"\byou(?: are|'re)? (?:a |an |such )?(?:\w+ )?(?:%s)\b" % "|".join(sorted(INSULTS)))
+#: Being sent away, which needs no insult, and a word of each such phrase.
+DISMISSAL = re.compile(r"\b(?:shut up|drop dead|get lost)\b")
+_DISMISSAL_WORDS = frozenset({"shut", "dead", "lost"})
 _WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that are mined; 0 stands for the whole word.
 BEGINNINGS = (0, 5, 6, 7)
@@ -97,7 +100,11 @@ class Evidence:
         get = self._known.get
         marked = Counter(b if (b := get(w)) is not None else self._lexicons_of(w) for w in words)
         hits = [sum(n for b, n in marked.items() if b >> i & 1) for i in range(len(BEGINNINGS) + 1)]
-        return [*hits, len(ADDRESS.findall(lower)) if hits[0] else 0, len(words)]
+        # Most texts hold no word that these patterns need.
+        address = len(ADDRESS.findall(lower)) if hits[0] else 0
+        if not _DISMISSAL_WORDS.isdisjoint(words):
+            address += len(DISMISSAL.findall(lower))
+        return [*hits, address, len(words)]
 
 
 def votes(counts: np.ndarray) -> np.ndarray:

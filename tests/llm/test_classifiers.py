@@ -97,6 +97,12 @@ def test_toxicity_from_lexicons_and_mined_words(spark, texts):
     assert all(r.predicted == int(r.doc_id is not None and r.doc_id % 3 == 0 and r.doc_id < 9000) for r in found)
 
 
+def test_phrases_of_address_need_no_insult():
+    evidence = toxicity.Evidence(toxicity.mine_lexicons([]))
+    found = {t: evidence.counts(t)[5] for t in ("Oh, shut up!", "drop dead and get lost", "you moron, get lost", "shut the door, lost one")}
+    assert list(found.values()) == [1, 2, 2, 0]
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "you are a stupid idiot, moron"), (2, "a fine day")], "doc_id long, text string")
     model = toxicity.learn(docs, spark.createDataFrame([], "doc_id long, label int"))
