@@ -19,10 +19,17 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language stays unclear."""
+    """Drop documents without a letter and those whose language stays unclear.
+
+    Where no document names its language there is nothing to judge by, and every
+    document with a letter is kept.
+    """
+    net = language.learn(docs)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     # Packed into one column, the document's own columns cannot clash with the prediction's.
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("_text"))
-    found = language.identify(rows, language.learn(docs), "_text")
+    found = language.identify(rows, net, "_text")
     sure = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return found.where(sure).select("row.*")
 

@@ -28,6 +28,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted(r.doc_id for r in tokens) == list(range(40)) and all(r.n_tokens for r in tokens)
 
 
+def test_documents_without_any_language_are_kept(spark, tmp_path):
+    rows = [(1, "ba be", None), (2, "12 34", None), (3, None, None), (4, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
