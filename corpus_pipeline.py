@@ -60,9 +60,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document that is left."""
+    """Token ids of every document that is left, and the SHA-256 of the bytes they decode to.
+
+    The digest equals that of the document's text unless decoding went wrong.
+    """
     return byte_pairs.encode_texts(docs.select("doc_id", "text"), byte_pairs.default_rank_file()).select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids"
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 

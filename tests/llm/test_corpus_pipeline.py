@@ -1,5 +1,6 @@
 """The whole pipeline over documents made up here, with repeated, odd and missing values."""
 
+import hashlib
 import random
 
 import corpus_pipeline
@@ -26,6 +27,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted((r.doc_id, r.text) for r in seen.collect()) == list(enumerate(clean))
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in tokens) == list(range(40)) and all(r.n_tokens for r in tokens)
+    assert all(r.decoded_sha256 == hashlib.sha256(clean[r.doc_id].encode()).hexdigest() for r in tokens)
 
 
 def test_documents_without_any_language_are_kept(spark, tmp_path):
