@@ -49,18 +49,20 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
 
 
 def class_sample(rows: DataFrame, label: str, per_class: int, key: str) -> DataFrame:
-    """At most about ``per_class`` rows of each label, the same ones on every run.
+    """Rows with about ``per_class`` distinct keys of each label, one row each, the same keys on every run.
 
-    The class counts give each class its share of a hash range of ``key``, so the
-    sample is bounded however large the table is and needs no sort.
+    The counts of distinct keys give each class its share of a hash range of
+    ``key``, so the sample is bounded however large the table is, and a key
+    repeated on many rows takes no more of it than any other.
     """
-    counts = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+    counted = rows.groupBy(label).agg(F.countDistinct(F.xxhash64(key)).alias("count"))
+    counts = {r[label]: r["count"] for r in counted.collect()}
     buckets = 1 << 30
     keep = F.lit(False)
     for value, n in counts.items():
         share = int(buckets * min(1.0, per_class / n))
         keep = keep | ((F.col(label) == F.lit(value)) & (F.pmod(F.xxhash64(key), F.lit(buckets)) < share))
-    return rows.where(keep).limit(2 * per_class * len(counts))
+    return rows.where(keep).dropDuplicates([label, key]).limit(2 * per_class * len(counts))
 
 
 def in_order(samples: DataFrame) -> list[tuple[str, object]]:

@@ -186,7 +186,7 @@ def identify(docs: DataFrame, net: ByteConvNet | None, text_col: str = "text") -
 
 
 def learn(docs: DataFrame, lang_col: str = "lang", texts_per_language: int = 500) -> ByteConvNet | None:
-    """Train on at most about ``texts_per_language`` labelled texts of each language."""
+    """Train on at most about ``texts_per_language`` distinct labelled texts of each language."""
     known = docs.select(F.col("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
     return train(in_order(class_sample(known, "lang", texts_per_language, "text")))
 

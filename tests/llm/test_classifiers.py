@@ -4,8 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import language, quality, toxicity
+from starmart.llm.common import class_sample
 
 WORDS = {"xa": "ba be bi bo bu bra bre bri".split(), "yo": "zok zek wuk wik vok vek zuk".split()}
 DOCS = "doc_id long, text string, lang string, score string"
@@ -40,6 +42,16 @@ def test_language_without_labels_or_rows(spark):
     assert language.identify(empty, None).count() == 0
 
 
+def test_copies_do_not_fill_the_sample(spark, texts):
+    docs = spark.createDataFrame(texts, DOCS).select("text", "lang")
+    # The text with the lowest hash is in every sample.
+    first = docs.where("lang = 'xa'").orderBy(F.pmod(F.xxhash64("text"), F.lit(1 << 30))).limit(1)
+    copies = first.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("n")
+    found = [tuple(r) for r in class_sample(copies.unionByName(docs), "lang", 20, "text").collect()]
+    assert len(found) == len(set(found)) and tuple(first.first()) in found
+    assert all(8 <= sum(lang == x for _, lang in found) <= 40 for x in WORDS)
+
+
 def test_windows_cover_every_byte():
     texts = [b"", b"a" * 256, b"b" * 257, b"c"]
     data = np.frombuffer(b"".join(texts), np.uint8)
