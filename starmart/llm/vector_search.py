@@ -113,7 +113,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_
     def every(name: str, groups: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias(name)
 
-    candidates = rows.select("id", "row", "x", width, dealt("c", candidate_groups), every("q", query_groups))
+    # Columns of their own: those that both sides share would go from the candidates when the result leaves them unused.
+    own = [F.col(c).alias(c) for c in ("id", "row", "x")]
+    candidates = rows.select(*own, width, dealt("c", candidate_groups), every("q", query_groups))
     queries = rows.where("query").select("id", "row", "x", width, dealt("q", query_groups), every("c", candidate_groups))
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:

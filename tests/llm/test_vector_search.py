@@ -27,6 +27,14 @@ def test_search_matches_all_scores(spark, monkeypatch, groups):
     assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == sorted(expected)
 
 
+def test_the_result_can_be_counted_and_narrowed(spark):
+    rows = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(60)], "vec_id long, embedding array<float>")
+    found = vector_search.search(rows, F.col("vec_id") % 20 == 0)
+    assert found.count() == 15
+    for column in found.columns:
+        assert len(found.select(column).collect()) == 15
+
+
 def test_large_components_stay_exact():
     rng = np.random.default_rng(2)
     vectors = rng.integers(-(2**28), 2**28, (40, 6))
