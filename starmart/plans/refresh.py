@@ -13,6 +13,7 @@ the stored dimensions and facts, so every applied extract is in them.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from starmart.functions.dates import is_invalid_date_text
 from starmart.functions.measures import exact_mean, ratio
 from starmart.operators import star
 from starmart.operators.keys import COPY_ID, copy_ids, max_key, release_keyed, with_dense_key
+from starmart.operators.profile import table_row_counts
 from starmart.plans import sql
 from starmart.plans.warehouse import (
     apply_purchase_increment,
@@ -89,11 +91,12 @@ def apply_sales_report(wh: Warehouse, report: DataFrame, batch: str) -> DataFram
     """Bring the stored sales fact to the state a later report gives; return it with natural values.
 
     A line reported again replaces its earlier state whole, its NULLs included.
-    The fact is rebuilt from the raw reports, which stay as delivered, so a
-    stopped run only has to be repeated.
+    The fact is rebuilt from the raw reports, which stay as delivered.
     """
     step = "sales_report"
-    if not wh.applied(batch, step):
+    if wh.applied(batch, step):
+        return sales_lines(wh)
+    with wh.change():
         landed = _land_report(wh, report, batch)
         first = wh.table(R, "staging_sales").withColumn("report_no", F.lit(0))
         wh.replace(R, model.SALES_LINES, present_lines(first.unionByName(wh.table(R, model.SALES_REPORTS).drop(BATCH))))
@@ -144,9 +147,10 @@ def add_late_reviews(wh: Warehouse, batch: str) -> DataFrame:
         found.select("product_key", "user_key", *LATE_REVIEW_COLUMNS, COPY_ID),
         "review_id", LATE_REVIEW_COLUMNS, start=max_key(earlier, "review_id") + 1, tiebreak=COPY_ID,
     )
-    wh.put_batch(T, "fact_reviews", keyed.select(*model.columns(model.FACT_REVIEWS_DDL)), batch)
+    with wh.change():
+        wh.put_batch(T, "fact_reviews", keyed.select(*model.columns(model.FACT_REVIEWS_DDL)), batch)
+        wh.record_applied(batch, step)
     release_keyed(keyed)
-    wh.record_applied(batch, step)
     added = wh.table(T, "fact_reviews").where(new).drop(BATCH)
     return (
         added.join(star.checked_broadcast(dimension(wh, "dim_products")), "product_key")
@@ -188,7 +192,8 @@ def load_strictly(spark: SparkSession, sources: Mapping[str, DataFrame | str], r
     """Full load into ``root`` only if every date that would enter a fact can be read.
 
     Returns the counts of ``unreadable_dates`` with ``loaded``.  Dates are
-    checked first, so a refused load leaves all stored tables as they were.
+    checked first, and the tables become current together, so a load that is refused
+    or fails at any later step leaves all stored tables as they were.
     """
     found = unreadable_dates(
         staging_io.stage_ecomm(spark, sources["staging_ecomm"], fmt), staging_io.stage_sales(spark, sources["staging_sales"], fmt)
@@ -246,7 +251,8 @@ def dashboard_measures(wh: Warehouse) -> DataFrame:
 
 
 def stored_reports(wh: Warehouse) -> DataFrame:
-    """(report, subject, value) of the three analytical questions and the dashboard, from stored tables alone."""
+    """(report, subject, value) of the three analytical questions and the dashboard, from stored tables of one version."""
+    wh = wh.at()
     by_category = fact(wh, "fact_sales").groupBy("category").agg(F.sum("amount").alias("total_sales"))
     measures = dashboard_measures(wh).select(F.col("measure").alias("report"), F.lit("all").alias("subject"), "value")
     return (
@@ -258,17 +264,42 @@ def stored_reports(wh: Warehouse) -> DataFrame:
 
 
 def apply_later_extracts(wh: Warehouse, purchases: DataFrame, sales: DataFrame, batch: str) -> None:
-    """Apply a later purchase extract and sales report, with the reviews that the purchases match."""
-    apply_purchase_increment(wh, purchases, batch)
-    add_late_reviews(wh, batch)
-    apply_sales_report(wh, sales, batch)
+    """Apply a later purchase extract and sales report, with the reviews that the purchases match, as one change.
 
+    Readers see every table before it or every table after it, and ``Warehouse.restore`` undoes it.
+    """
+    with wh.change():
+        apply_purchase_increment(wh, purchases, batch)
+        add_late_reviews(wh, batch)
+        apply_sales_report(wh, sales, batch)
 
-def refresh_and_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full load, every later extract, then all reports from the stored tables, which also get their SQL names."""
+
+def _refreshed(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A full load, and then every later extract."""
     wh = build_warehouse(spark, source_paths(source_dir), new_folder(spark, "refresh"))
     purchases, sales = (staging_io.load_table(spark, source_dir, n) for n in ("staging_ecomm_next", "staging_sales_next"))
     apply_later_extracts(wh, purchases, sales, "next")
+    return wh
+
+
+def star_row_counts(wh: Warehouse) -> DataFrame:
+    """(version, table_name, total_rows) of the dimensions and facts in every version of the warehouse."""
+    counts = []
+    for version in range(1, wh.version + 1):
+        then = wh.at(version)
+        tables = {name: then.table(T, name) for name in (*model.DIMENSION_DDL, *model.FACTS)}
+        counts.append(table_row_counts(tables).select(F.lit(version).alias("version"), "table_name", "total_rows"))
+    return reduce(DataFrame.unionAll, counts)
+
+
+def versioned_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the star as first loaded, and with all later extracts applied as one change."""
+    return star_row_counts(_refreshed(spark, source_dir))
+
+
+def refresh_and_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full load, every later extract, then all reports from the stored tables, which also get their SQL names."""
+    wh = _refreshed(spark, source_dir)
     wh.publish()
     return stored_reports(wh)
 
@@ -341,3 +372,29 @@ UNION ALL SELECT 'total_customers', 'all', count(DISTINCT user_id) FROM {_BOTH}
 UNION ALL SELECT 'total_products_sold', 'all', count(*) FROM bought
 UNION ALL SELECT 'average_product_rating', 'all', CASE WHEN count(score) > 0 THEN sum(score)::DOUBLE / count(score) END FROM reviewed
 """
+
+VERSIONED_REFRESH_SQL = f"""
+WITH later AS (SELECT * FROM {_BOTH}),
+both_sales AS (SELECT sales_channel, fulfilment FROM staging_sales UNION ALL SELECT sales_channel, fulfilment FROM staging_sales_next)
+SELECT CAST(1 AS INTEGER) AS version, table_name, total_rows FROM (
+    SELECT 'dim_users' AS table_name, (SELECT count(*) FROM ({sql.DIM_USERS})) AS total_rows
+    UNION ALL SELECT 'dim_products', (SELECT count(*) FROM ({sql.DIM_PRODUCTS}))
+    UNION ALL SELECT 'dim_payment_methods', (SELECT count(*) FROM ({sql.DIM_PAYMENT_METHODS}))
+    UNION ALL SELECT 'dim_sales_channel', (SELECT count(*) FROM ({sql.DIM_SALES_CHANNEL}))
+    UNION ALL SELECT 'dim_fulfillment', (SELECT count(*) FROM ({sql.DIM_FULFILLMENT}))
+    UNION ALL SELECT 'fact_ecomm_sales', (SELECT count(*) FROM ({sql.FACT_ECOMM_SALES}))
+    UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM ({sql.fact_sales(clean=True)}))
+    UNION ALL SELECT 'fact_reviews', (SELECT count(*) FROM ({sql.FACT_REVIEWS}))
+)
+UNION ALL
+SELECT 2, table_name, total_rows FROM (
+    SELECT 'dim_users' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT user_id FROM later)) AS total_rows
+    UNION ALL SELECT 'dim_products', (SELECT count(*) FROM (SELECT DISTINCT product_id, category FROM later))
+    UNION ALL SELECT 'dim_payment_methods', (SELECT count(*) FROM (SELECT DISTINCT payment_method FROM later))
+    UNION ALL SELECT 'dim_sales_channel', (SELECT count(*) FROM (SELECT DISTINCT sales_channel FROM both_sales))
+    UNION ALL SELECT 'dim_fulfillment', (SELECT count(*) FROM (SELECT DISTINCT fulfilment FROM both_sales))
+    UNION ALL SELECT 'fact_ecomm_sales', (SELECT count(*) FROM ({sql.FACT_ECOMM_SALES})) + (SELECT count(*) FROM ({sql.PURCHASE_INCREMENT}))
+    UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM ({LOAD_SALES_CORRECTIONS_SQL}))
+    UNION ALL SELECT 'fact_reviews', (SELECT count(*) FROM ({_review_rows(_BOTH)}))
+)
+"""

@@ -10,9 +10,9 @@ are immutable Parquet rather than rows updated in place.
 ``apply_purchase_increment`` adds a later purchase extract: new dimension
 members get keys above the stored maximum, existing members keep theirs,
 and the extract's fact rows are written as their own load batch.  The
-ledger makes a second application a no-op, and because each batch replaces
-only its own partition a restart after a crash finishes the extract with no
-row missing or doubled.
+record of applied extracts makes a second application a no-op.  Both loads are
+changes of the whole warehouse: their tables become current together, and a
+load that stops leaves the ones before it.
 """
 
 from __future__ import annotations
@@ -180,10 +180,17 @@ def build_warehouse(
 ) -> Warehouse:
     """Full refresh: three staging tables, five dimensions and three facts under ``root``.
 
-    Extracts applied to an earlier load are forgotten, so they can be applied
+    The tables become current together; a load that stops at any step leaves
+    those of the load before it.  Extracts applied to an earlier load are forgotten, so they can be applied
     to this one.  With ``strict_dates`` a date text that does not parse stops the load.
     """
     wh = Warehouse(spark, root)
+    with wh.change():
+        _load_all(wh, sources, clean, fmt, strict_dates)
+    return wh
+
+
+def _load_all(wh: Warehouse, sources: Mapping[str, DataFrame | str], clean: bool, fmt: str | None, strict_dates: bool) -> None:
     wh.forget_increments()
     names = list(_STAGERS)
     staged = dict(zip(names, together(*[lambda n=n: stage(wh, n, sources[n], fmt) for n in names])))
@@ -198,7 +205,6 @@ def build_warehouse(
         lambda: load_fact_sales(wh, staged["staging_sales"], clean=clean, dims=dims[3:], strict_dates=strict_dates),
         lambda: load_fact_reviews(wh, staged["staging_reviews"]),
     )
-    return wh
 
 
 def stored_row_counts(wh: Warehouse) -> DataFrame:
@@ -268,7 +274,9 @@ def apply_purchase_increment(wh: Warehouse, staging_next: DataFrame, batch: str)
     ``batch`` twice adds nothing the second time.
     """
     step = "purchase_increment"
-    if not wh.applied(batch, step):
+    if wh.applied(batch, step):
+        return wh.spark.createDataFrame([], INCREMENT_DDL)
+    with wh.change():
         users, products, payments = together(
             lambda: extend_dimension(wh, staging_next, model.DIM_USERS, batch),
             lambda: extend_dimension(wh, staging_next, model.DIM_PRODUCTS, batch),
@@ -304,8 +312,7 @@ def apply_purchase_increment(wh: Warehouse, staging_next: DataFrame, batch: str)
         wh.put_batch(T, "fact_ecomm_sales", keyed.select(*model.columns(model.FACT_ECOMM_SALES_DDL)), batch)
         release_keyed(keyed)
         wh.record_applied(batch, step)
-        return wh.table(T, INCREMENTS).where(F.col(BATCH) == batch).select(*model.columns(INCREMENT_DDL))
-    return wh.spark.createDataFrame([], INCREMENT_DDL)
+    return wh.table(T, INCREMENTS).where(F.col(BATCH) == batch).select(*model.columns(INCREMENT_DDL))
 
 
 # Jobs over a folder of staging tables.  Each stores into a new warehouse
