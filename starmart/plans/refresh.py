@@ -116,6 +116,37 @@ def load_sales_corrections_job(spark: SparkSession, source_dir: str) -> DataFram
     return apply_sales_report(wh, staging_io.load_table(spark, source_dir, "staging_sales_next"), "staging_sales_next")
 
 
+def report_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """(index_col, change, changed_columns, amount_change): what a later sales report adds or states differently.
+
+    Lines are known by ``index_col``, and copies count once.  Values are compared exactly, NULL equals NULL, and a
+    missing amount counts as 0.00.  Lines that the later report leaves out are not changed by it, and lines without a number
+    cannot be compared; neither have a row.
+    """
+    stated = later.where(F.col("index_col").isNotNull()).dropDuplicates(["index_col"])
+    columns = [c for c in later.columns if c != "index_col"]
+    # Only lines that are reported again are brought together, copies of them included.
+    again = earlier.join(star.checked_broadcast(stated.select("index_col")), "index_col", "left_semi").dropDuplicates(["index_col"])
+    before = again.select("index_col", F.struct(*columns).alias("before"))
+    differing = F.filter(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in columns]), lambda c: c.isNotNull()
+    )
+    amount = lambda value: F.coalesce(value, F.lit(0).cast("decimal(38,2)"))
+    return (
+        stated.join(before, "index_col", "left")
+        .select(
+            "index_col", F.when(F.col("before").isNull(), "new").otherwise("changed").alias("change"),
+            F.when(F.col("before").isNull(), F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"),
+            (amount(F.col("amount")) - amount(F.col("before.amount"))).cast("decimal(38,2)").alias("amount_change"),
+        )
+        .where((F.col("change") == "new") | (F.size("changed_columns") > 0))
+    )
+
+
+def sales_report_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report_changes(*(staging_io.load_table(spark, source_dir, n) for n in ("staging_sales", "staging_sales_next")))
+
+
 # Reviews that a purchase extract matches late
 
 LATE_REVIEW_COLUMNS = model.columns(model.LATE_REVIEWS_DDL)[1:]
@@ -398,3 +429,17 @@ SELECT 2, table_name, total_rows FROM (
     UNION ALL SELECT 'fact_reviews', (SELECT count(*) FROM ({_review_rows(_BOTH)}))
 )
 """
+
+_COMPARED = [c for c in model.columns(model.SALES_DDL) if c != "index_col"]
+SALES_REPORT_CHANGES_SQL = f"""
+WITH earlier AS (SELECT DISTINCT * FROM staging_sales), later AS (SELECT DISTINCT * FROM staging_sales_next),
+compared AS (
+    SELECT n.index_col, e.index_col IS NULL AS is_new,
+           list_filter([{", ".join(f"""CASE WHEN n."{c}" IS DISTINCT FROM e."{c}" THEN '{c}' END""" for c in _COMPARED)}], lambda c: c IS NOT NULL) AS differing,
+           CAST(coalesce(n.amount, 0) - coalesce(e.amount, 0) AS DECIMAL(38,2)) AS amount_change
+    FROM later n LEFT JOIN earlier e ON n.index_col = e.index_col
+)
+SELECT index_col, CASE WHEN is_new THEN 'new' ELSE 'changed' END AS change,
+       CASE WHEN is_new THEN [] ELSE differing END AS changed_columns, amount_change
+FROM compared WHERE is_new OR len(differing) > 0
+"""

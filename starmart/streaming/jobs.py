@@ -184,6 +184,39 @@ def streaming_dim_users_growth(
     return firsts.groupBy("purchase_date").agg(F.count(F.lit(1)).alias("new_users"))
 
 
+#: Days after a purchase in which a review answers it.
+REVIEW_DAYS = 30
+
+
+def streaming_review_reminders(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Purchases that are due a reminder: (user_id, product_id, purchase_date) without a review within 30 days.
+
+    Purchases and reviews are read as one stream, in which each buyer and product keep the days on
+    which they were bought and reviewed.  Nothing depends on which side arrives first or how late: a
+    reminder falls away when its review comes.  A purchase is due once reviews of a day past its 30th have arrived.
+    The state holds days, not rows, so repeated rows add nothing to it.
+    """
+    day = F.lit(None).cast("date")
+    bought = read_stream(spark, source_dir, "staging_ecomm", max_files_per_trigger).select(
+        "user_id", "product_id", parse_day_first("purchase_date").alias("bought"), day.alias("reviewed")
+    ).where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("bought").isNotNull())
+    # Reviews without a user or product answer nothing, but they tell how far the reviews have come.
+    reviewed = read_stream(spark, source_dir, "staging_reviews", max_files_per_trigger).where(F.col("time").isNotNull()).select(
+        F.col("userid").alias("user_id"), F.col("productid").alias("product_id"), day.alias("bought"), unix_seconds_to_utc_date("time").alias("reviewed")
+    )
+    keys, values = ["user_id", "product_id"], ["bought", "reviewed"]
+    days = bought.unionAll(reviewed).groupBy(*keys).agg(*[F.collect_set(v).alias(v) for v in values])
+    _run(days, "update", checkpoint_dir, _change_log(out_dir))
+    latest = latest_per_key(spark, out_dir, keys, values, days.schema)
+    reached = latest.agg(F.max(F.array_max("reviewed"))).first()[0]
+    purchases = latest.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).withColumn("purchase_date", F.explode("bought"))
+    last_day = F.date_add("purchase_date", REVIEW_DAYS)
+    answered = F.exists("reviewed", lambda d: d.between(F.col("purchase_date"), last_day))
+    return purchases.where((last_day < F.lit(reached)) & ~answered).select(*keys, "purchase_date")
+
+
 # Deduplication and lateness
 
 
@@ -304,6 +337,10 @@ def streaming_dim_users_growth_job(spark: SparkSession, source_dir: str) -> Data
     return streaming_dim_users_growth(spark, source_dir, *_folders(spark, "stream-users"))
 
 
+def streaming_review_reminders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return streaming_review_reminders(spark, source_dir, *_folders(spark, "stream-reminders"))
+
+
 def streaming_review_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming_review_dedup(spark, source_dir, *_folders(spark, "stream-dedup"))
 
@@ -343,3 +380,17 @@ FROM (SELECT user_id, min(d) AS purchase_date
 GROUP BY purchase_date
 """
 STREAMING_REVIEW_DEDUP_SQL = "SELECT DISTINCT * FROM staging_reviews"
+STREAMING_REVIEW_REMINDERS_SQL = f"""
+WITH bought AS (
+    SELECT DISTINCT user_id, product_id, {sql.day_first('purchase_date')} AS purchase_date FROM staging_ecomm
+    WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND {sql.day_first('purchase_date')} IS NOT NULL
+),
+reviewed AS (
+    SELECT userid, productid, CAST(to_timestamp(CAST(time AS DOUBLE)) AT TIME ZONE 'UTC' AS DATE) AS day
+    FROM staging_reviews WHERE time IS NOT NULL
+)
+SELECT * FROM bought b
+WHERE purchase_date + {REVIEW_DAYS} < (SELECT max(day) FROM reviewed)
+  AND NOT EXISTS (SELECT 1 FROM reviewed r WHERE r.userid = b.user_id AND r.productid = b.product_id
+                  AND r.day BETWEEN b.purchase_date AND b.purchase_date + {REVIEW_DAYS})
+"""
