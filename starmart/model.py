@@ -185,6 +185,10 @@ LATE_REVIEWS_DDL = (
 SALES_REPORTS = "sales_reports"
 SALES_REPORTS_DDL = f"{SALES_DDL}, report_no int"
 SALES_LINES = "sales_lines"
+SALES_LINES_DDL = f"sales_id bigint, {SALES_DDL}"
+#: The key that each line of the first report has in the sales fact.
+SALES_LINE_KEYS = "sales_line_keys"
+SALES_LINE_KEYS_DDL = "index_col decimal(38,0), sales_id bigint"
 
 # Default values that cleaning writes into the stored sales fact.
 SALES_FILL_DEFAULTS = {"amount": 0, "ship_country": "Unknown"}

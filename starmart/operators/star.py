@@ -14,6 +14,8 @@ partitions such as a best-selling product.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,15 +51,15 @@ def lookup(dim: DataFrame, natural: str, key: str, max_rows: int = BROADCAST_ROW
     return checked_broadcast(dim.select(natural, key), max_rows)
 
 
-def _key_fact(fact: DataFrame, key: str, ddl: str, with_keys: bool) -> DataFrame:
+def _key_fact(fact: DataFrame, key: str, ddl: str, with_keys: bool, carried: Sequence[str] = ()) -> DataFrame:
     """Key fact rows by rank over all their columns; repeated staging rows are told apart by copy id."""
     rest = [c for c in model.columns(ddl) if c != key]
     if not with_keys:
-        return fact.select(*rest)
+        return fact.select(*rest, *carried)
     # Facts are the large tables: range them over the full shuffle partition
     # count the session is sized with, rather than letting small ranges merge.
     partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return with_dense_key(fact.select(*rest, COPY_ID), key, rest, partitions=partitions, tiebreak=COPY_ID)
+    return with_dense_key(fact.select(*rest, *carried, COPY_ID), key, rest, partitions=partitions, tiebreak=COPY_ID)
 
 
 def build_fact_ecomm_sales(
@@ -96,8 +98,12 @@ def build_fact_sales(
     *,
     with_keys: bool = True,
     strict_dates: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Sales fact as loaded (before cleaning): fulfillment and channel keys, month-first date."""
+    """Sales fact as loaded (before cleaning): fulfillment and channel keys, month-first date.
+
+    ``carried`` names further columns of the staging rows that go with them.
+    """
     f = lookup(fulfillment, "fulfillment", "fulfillment_key")
     staged = copy_ids(staging_sales)
     fact = (
@@ -122,10 +128,11 @@ def build_fact_sales(
             "ship_postal_code",
             "ship_country",
             "b2b",
+            *carried,
             COPY_ID,
         )
     )
-    return _key_fact(fact, "sales_id", model.FACT_SALES_DDL, with_keys)
+    return _key_fact(fact, "sales_id", model.FACT_SALES_DDL, with_keys, carried)
 
 
 def build_fact_reviews(

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import model
+from starmart.functions.cleaning import fill_defaults
 from starmart.functions.dates import is_invalid_date_text
 from starmart.functions.measures import exact_mean, ratio
 from starmart.operators import star
 from starmart.operators.keys import COPY_ID, copy_ids, max_key, release_keyed, with_dense_key
-from starmart.operators.profile import table_row_counts
+from starmart.operators.profile import null_profile, table_row_counts
 from starmart.plans import sql
 from starmart.plans.warehouse import (
     apply_purchase_increment,
@@ -87,24 +88,76 @@ def sales_lines(wh: Warehouse) -> DataFrame:
     return rows.select(*SALES_LINE_COLUMNS)
 
 
+#: Sales lines per part of the corrected tables when they are first split, and the fewest parts.
+LINES_PER_PART = 1_000_000
+LEAST_PARTS = 16
+PART = "part"
+
+
+def _with_part(lines: DataFrame, count: int) -> DataFrame:
+    """``lines`` with the part that their number belongs to; the name tells how many parts there are."""
+    return lines.withColumn(PART, F.concat(F.pmod(F.xxhash64("index_col"), F.lit(count)).cast("string"), F.lit(f"-of-{count}")))
+
+
+def _keyed_lines(wh: Warehouse, lines: DataFrame, last_key: int) -> DataFrame:
+    """Give lines that enter the sales fact a key above ``last_key`` if they have none."""
+    enters = F.col("fulfilment").isNotNull() & F.col("sales_channel").isNotNull()
+    fresh = enters & F.col("sales_id").isNull()
+    # Copies were counted once, but lines without a number may repeat.
+    keyed = with_dense_key(copy_ids(lines.where(fresh).drop("sales_id")), "sales_id", ["index_col"], start=last_key + 1, tiebreak=COPY_ID)
+    return lines.where(~fresh).unionByName(keyed)
+
+
+def _store_lines(wh: Warehouse, lines: DataFrame, dims: list[DataFrame], replaced: list[str] | None) -> None:
+    """Store keyed lines, and the fact rows they make, in the same parts."""
+    wh.put_parts(R, model.SALES_LINES, lines, PART, replaced)
+    stored = wh.table(R, model.SALES_LINES, parts=replaced)
+    count = int(next(iter(wh.parts(R, model.SALES_LINES))).rsplit("-", 1)[-1])
+    rows = star.build_fact_sales(_with_part(stored, count), *dims, with_keys=False, carried=["sales_id", PART])
+    rows = fill_defaults(rows, model.SALES_FILL_DEFAULTS).select(*model.columns(model.FACT_SALES_DDL), F.lit(FULL_BATCH).alias(BATCH), PART)
+    wh.put_parts(T, "fact_sales", rows, PART, replaced)
+
+
+def _split_lines(wh: Warehouse, dims: list[DataFrame]) -> None:
+    """Bring the first report and its fact into parts, with copies of a line counted once and keys kept."""
+    keys = wh.table(T, model.SALES_LINE_KEYS).groupBy("index_col").agg(F.min("sales_id").alias("sales_id"))
+    first = wh.table(R, "staging_sales")
+    count = max(LEAST_PARTS, -(-first.count() // LINES_PER_PART))
+    lines = present_lines(first.withColumn("report_no", F.lit(0))).join(keys, "index_col", "left")
+    lines = _keyed_lines(wh, lines, max_key(wh.table(T, "fact_sales"), "sales_id"))
+    _store_lines(wh, _with_part(lines, count), dims, None)
+
+
 def apply_sales_report(wh: Warehouse, report: DataFrame, batch: str) -> DataFrame:
     """Bring the stored sales fact to the state a later report gives; return it with natural values.
 
-    A line reported again replaces its earlier state whole, its NULLs included.
-    The fact is rebuilt from the raw reports, which stay as delivered.
+    A line reported again replaces its earlier state whole, its NULLs included, and keeps its ``sales_id``.  Only
+    parts of the tables in which a line changed are written again.  Reports stay as delivered.
     """
     step = "sales_report"
     if wh.applied(batch, step):
         return sales_lines(wh)
     with wh.change():
         landed = _land_report(wh, report, batch)
-        first = wh.table(R, "staging_sales").withColumn("report_no", F.lit(0))
-        wh.replace(R, model.SALES_LINES, present_lines(first.unionByName(wh.table(R, model.SALES_REPORTS).drop(BATCH))))
         dims = together(
             lambda: extend_dimension(wh, landed, model.DIM_FULFILLMENT, batch),
             lambda: extend_dimension(wh, landed, model.DIM_SALES_CHANNEL, batch),
         )
-        load_fact_sales(wh, wh.table(R, model.SALES_LINES), dims=dims)
+        if not wh.exists(R, model.SALES_LINES):
+            _split_lines(wh, dims)
+        count = int(next(iter(wh.parts(R, model.SALES_LINES)), f"-{LEAST_PARTS}").rsplit("-", 1)[-1])
+        columns = model.columns(model.SALES_DDL)
+        stated = _with_part(present_lines(landed.drop(BATCH)).select(*columns), count)
+        held = wh.table(R, model.SALES_LINES).select(F.col("index_col").alias("_line"), "sales_id", F.struct(*columns).alias("_before"))
+        same = F.coalesce(F.col("_before").eqNullSafe(F.struct(*columns)), F.lit(False))
+        changed = stated.join(held, F.col("index_col") == F.col("_line"), "left").where(~same).select("sales_id", *columns, PART)
+        touched = [r[PART] for r in changed.select(PART).distinct().collect()]
+        if touched:
+            kept = _with_part(wh.table(R, model.SALES_LINES, parts=touched), count).join(changed.select("index_col"), "index_col", "left_anti")
+            last_key = max_key(wh.table(R, model.SALES_LINES), "sales_id")
+            _store_lines(wh, kept.unionByName(_keyed_lines(wh, changed, last_key)), dims, touched)
+        profiled = star.sales_rows(wh.table(R, model.SALES_LINES), clean=False)
+        wh.replace(T, "fact_sales_null_profile", null_profile(profiled, model.SALES_PROFILE_COLUMNS, total=True))
         wh.record_applied(batch, step)
     return sales_lines(wh)
 

@@ -153,12 +153,14 @@ def load_fact_sales(
     ``dims`` passes the two stored dimensions when they were loaded already.
     """
     fulfillment, channels = dims or together(*sales_dimension_steps(wh, staging_sales))
-    loaded = star.build_fact_sales(staging_sales, fulfillment, channels, strict_dates=strict_dates)
+    loaded = star.build_fact_sales(staging_sales, fulfillment, channels, strict_dates=strict_dates, carried=["index_col"])
+    # Later reports find a line's fact row by these keys.
+    wh.replace(T, model.SALES_LINE_KEYS, loaded.select("index_col", "sales_id"))
     # The keyed fact is checkpointed, so profiling and writing read the same rows.
     wh.replace(T, "fact_sales_null_profile", null_profile(loaded, model.SALES_PROFILE_COLUMNS, total=True))
     if clean:
         loaded = fill_defaults(loaded, model.SALES_FILL_DEFAULTS)
-    return store_fact(wh, "fact_sales", loaded)
+    return store_fact(wh, "fact_sales", loaded.drop("index_col"))
 
 
 def load_fact_reviews(wh: Warehouse, staging_reviews: DataFrame) -> DataFrame:

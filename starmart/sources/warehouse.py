@@ -12,6 +12,7 @@ version before it current and whole, and folders that two versions share are sto
 
 Dimensions and facts hold a ``load_batch`` column: a full refresh writes batch ``full`` and each later extract (or
 stream micro-batch) its own, so an increment only writes its own rows and a rerun can neither lose nor double them.
+Tables whose rows are corrected are stored in parts by a hash of the row's number, and only parts with a changed row are written again.
 
 Folders of earlier versions stay, for ``at`` and ``restore``; ``superseded_folders`` lists
 those that can be deleted once they are not wanted any more.
@@ -22,7 +23,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 
@@ -42,7 +43,7 @@ _BATCHED = {
     model.INCREMENTS: model.INCREMENT_DDL,
     model.SALES_REPORTS: model.SALES_REPORTS_DDL,
 }
-_WHOLE = {**model.STAGING, model.SALES_LINES: model.SALES_DDL}
+_WHOLE = {**model.STAGING, model.SALES_LINES: model.SALES_LINES_DDL, model.SALES_LINE_KEYS: model.SALES_LINE_KEYS_DDL}
 
 
 class ChangedMeanwhile(RuntimeError):
@@ -169,17 +170,22 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return f"{layer}/{name}" in self._state()["tables"]
 
-    def table(self, layer: str, name: str, ddl: str | None = None) -> DataFrame:
-        """Read a stored table; with ``ddl`` the columns are selected in declared order."""
+    def table(self, layer: str, name: str, ddl: str | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """Read a stored table, or some of its parts; with ``ddl`` the columns are selected in declared order."""
         reader = self.spark.read
         if name in _BATCHED:
             reader = reader.schema(f"{_BATCHED[name]}, {BATCH} string")
         elif name in _WHOLE:
             reader = reader.schema(_WHOLE[name])
-        parts = self._state()["tables"].get(f"{layer}/{name}")
-        if parts is None:
+        stored = self._state()["tables"].get(f"{layer}/{name}")
+        if stored is None:
             raise LookupError(f"{self.root} has no table {layer}.{name}")
-        df = reader.parquet(*[self._located(f) for found in parts.values() for f in found])
+        wanted = stored if parts is None else [p for p in parts if p in stored]
+        folders = [self._located(f) for p in wanted for f in stored[p]]
+        if folders:
+            df = reader.parquet(*folders)
+        else:  # no part is left: the declared columns without rows
+            df = self.spark.createDataFrame([], f"{_BATCHED[name]}, {BATCH} string" if name in _BATCHED else _WHOLE[name])
         if ddl is None:
             return df
         return df.select(*[F.col(c) for c in model.columns(ddl)])
@@ -219,6 +225,35 @@ class Warehouse:
         """Add ``df``'s rows to load batch ``batch``, keeping what it holds."""
         return self._write(layer, name, df.withColumn(BATCH, F.lit(batch)), batch, others=True, earlier=True)
 
+    def put_parts(self, layer: str, name: str, df: DataFrame, part_col: str, replaced: Iterable[str] | None = None) -> DataFrame:
+        """Store ``df`` in one part per value of ``part_col``, in place of the ``replaced`` parts (by default of all).
+
+        Parts that are not named keep their files; a replaced part without new rows goes.
+        """
+        folder = f"{layer}/{name}/{uuid.uuid4().hex}"
+        try:
+            # One task per part, so that a part is few files.
+            df.repartition(part_col).write.partitionBy(part_col).parquet(self._located(folder))
+        except BaseException:
+            remove_folder(self.spark, self._located(folder))
+            raise
+        path, fs = self._hadoop(folder)
+        names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+        with self._edited() as state:
+            self._written.append(self._located(folder))
+            parts = {} if replaced is None else dict(state["tables"].get(f"{layer}/{name}", {}))
+            for part in replaced or ():
+                parts.pop(part, None)
+            for n in names:
+                if n.startswith(f"{part_col}="):
+                    parts[n.removeprefix(f"{part_col}=")] = [f"{folder}/{n}"]
+            state["tables"][f"{layer}/{name}"] = parts
+        return self.table(layer, name)
+
+    def parts(self, layer: str, name: str) -> dict[str, list[str]]:
+        """The table's parts (load batches or buckets) and the folders that hold them; a folder's rows never change."""
+        return dict(self._state()["tables"].get(f"{layer}/{name}", {}))
+
     def publish(self) -> None:
         """Give the stored tables SQL names: ``raw_data.<table>`` and ``transformed_data.<table>``.
 
@@ -228,7 +263,7 @@ class Warehouse:
         for layer in (model.RAW, model.TRANSFORMED):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
             for name, ddl in {**_WHOLE, **_BATCHED}.items():
-                found = [f.rsplit("/", 1)[-1] for part in tables.get(f"{layer}/{name}", {}).values() for f in part]
+                found = [f.split("/", 2)[-1] for part in tables.get(f"{layer}/{name}", {}).values() for f in part]
                 if found:
                     columns = ", ".join(f"`{c}`" for c in model.columns(ddl))
                     files = f"parquet.`{self.root}/{layer}/{name}/{{{','.join(found)}}}`"

@@ -41,7 +41,7 @@ def test_a_load_that_fails_late_leaves_every_table(spark, loaded):
     assert _contents(wh) == before and wh.version == version and _folders(wh) == folders
 
 
-@pytest.mark.parametrize("step", ["extend_dimension", "_land_report", "load_fact_sales", "present_lines"])
+@pytest.mark.parametrize("step", ["extend_dimension", "_land_report", "_split_lines", "_store_lines"])
 def test_a_refresh_stopped_at_any_step_leaves_every_table(spark, loaded, small_dir, monkeypatch, step):
     wh, _ = loaded
     before, version = _contents(wh), wh.version
@@ -84,3 +84,24 @@ def test_writers_do_not_overwrite_each_other(spark):
     assert all(other.exists("raw_data", f"t{i}") for i in range(8))
     with pytest.raises(ValueError):
         one.at().append("raw_data", "b", row)
+
+
+def test_a_one_line_report_rewrites_one_part(spark, small_dir):
+    wh = Warehouse(spark, new_folder(spark, "parts-test"))
+    warehouse.load_fact_sales(wh, warehouse.stage(wh, "staging_sales", load_table(spark, small_dir, "staging_sales")))
+    keys = {r.index_col: r.sales_id for r in wh.table(model.TRANSFORMED, model.SALES_LINE_KEYS).orderBy(F.desc("sales_id")).collect()}
+    refresh.apply_sales_report(wh, load_table(spark, small_dir, "staging_sales_next"), "next")
+    lines = {r.index_col: r for r in wh.table(model.RAW, model.SALES_LINES).collect()}
+    assert all(lines[i].sales_id == key for i, key in keys.items())
+    entering = [r.sales_id for r in lines.values() if r.fulfilment is not None and r.sales_channel is not None]
+    facts = {r.sales_id: r for r in warehouse.fact(wh, "fact_sales").collect()}
+    assert sorted(entering) == sorted(facts) and len(facts) == warehouse.fact(wh, "fact_sales").count()
+    parts, line = wh.parts(model.TRANSFORMED, "fact_sales"), next(r for r in lines.values() if r.sales_id in facts)
+    # Made up: one line gets a new status, another is stated as it was.
+    other = next(r for r in lines.values() if r.index_col != line.index_col)
+    report = wh.table(model.RAW, model.SALES_LINES).where(F.col("index_col").isin(line.index_col, other.index_col)).drop("sales_id")
+    refresh.apply_sales_report(wh, report.withColumn("status", F.when(F.col("index_col") == line.index_col, "Lost").otherwise(F.col("status"))), "one")
+    now = wh.parts(model.TRANSFORMED, "fact_sales")
+    assert len(parts) > 1 and sum(parts[p] != now[p] for p in parts) == 1
+    changed = {r.sales_id: r for r in warehouse.fact(wh, "fact_sales").collect()}
+    assert changed.pop(line.sales_id).status == "Lost" and changed == {k: r for k, r in facts.items() if k != line.sales_id}
