@@ -190,6 +190,10 @@ SALES_LINES_DDL = f"sales_id bigint, {SALES_DDL}"
 SALES_LINE_KEYS = "sales_line_keys"
 SALES_LINE_KEYS_DDL = "index_col decimal(38,0), sales_id bigint"
 
+#: Partial sums of a fact's folders, one table per fact.
+SUMMARY = "summary_"
+SUMMARY_DDL = "report string, subject string, total decimal(38,2), counted bigint"
+
 # Default values that cleaning writes into the stored sales fact.
 SALES_FILL_DEFAULTS = {"amount": 0, "ship_country": "Unknown"}
 # Columns whose NULLs are profiled before cleaning.

@@ -12,7 +12,7 @@ the stored dimensions and facts, so every applied extract is in them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -358,11 +358,13 @@ def apply_later_extracts(wh: Warehouse, purchases: DataFrame, sales: DataFrame,
         apply_sales_report(wh, sales, batch)
 
 
-def _refreshed(spark: SparkSession, source_dir: str) -> Warehouse:
-    """A full load, and then every later extract."""
+def refreshed(spark: SparkSession, source_dir: str, after_each: Callable[[Warehouse], object] = lambda wh: None) -> Warehouse:
+    """A full load, and then every later extract; ``after_each`` runs after both."""
     wh = build_warehouse(spark, source_paths(source_dir), new_folder(spark, "refresh"))
     purchases, sales = (staging_io.load_table(spark, source_dir, n) for n in ("staging_ecomm_next", "staging_sales_next"))
+    after_each(wh)
     apply_later_extracts(wh, purchases, sales, "next")
+    after_each(wh)
     return wh
 
 
@@ -378,12 +380,12 @@ def star_row_counts(wh: Warehouse) -> DataFrame:
 
 def versioned_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the star as first loaded, and with all later extracts applied as one change."""
-    return star_row_counts(_refreshed(spark, source_dir))
+    return star_row_counts(refreshed(spark, source_dir))
 
 
 def refresh_and_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full load, every later extract, then all reports from the stored tables, which also get their SQL names."""
-    wh = _refreshed(spark, source_dir)
+    wh = refreshed(spark, source_dir)
     wh.publish()
     return stored_reports(wh)
 

@@ -43,7 +43,12 @@ _BATCHED = {
     model.INCREMENTS: model.INCREMENT_DDL,
     model.SALES_REPORTS: model.SALES_REPORTS_DDL,
 }
-_WHOLE = {**model.STAGING, model.SALES_LINES: model.SALES_LINES_DDL, model.SALES_LINE_KEYS: model.SALES_LINE_KEYS_DDL}
+_WHOLE = {
+    **model.STAGING,
+    model.SALES_LINES: model.SALES_LINES_DDL,
+    model.SALES_LINE_KEYS: model.SALES_LINE_KEYS_DDL,
+    **{model.SUMMARY + fact: model.SUMMARY_DDL for fact in model.FACTS},
+}
 
 
 class ChangedMeanwhile(RuntimeError):
