@@ -26,6 +26,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,10 @@ _WHOLE = {
 }
 
 
+#: Table folders and version files that this process made; others are never deleted.
+_made_here: set[str] = set()
+
+
 class ChangedMeanwhile(RuntimeError):
     """Another writer published a version while this change was under way."""
 
@@ -114,6 +119,7 @@ class Warehouse:
         if fs.exists(target) or not fs.rename(aside, target):
             fs.delete(aside, False)
             raise ChangedMeanwhile(f"version {after + 1} of {self.root} was published by another writer")
+        _made_here.add(f"{self.root}/{VERSIONS}/{after + 1:010d}.json")
 
     @contextmanager
     def change(self) -> Iterator[Warehouse]:
@@ -161,8 +167,27 @@ class Warehouse:
 
     def superseded_folders(self, keep_from: int) -> list[str]:
         """Folders that only versions before ``keep_from`` use."""
-        kept = {f for v in range(keep_from, self.version + 1) for f in self._folders(v)}
-        return sorted({f for v in range(1, keep_from) for f in self._folders(v)} - kept)
+        _, fs = self._hadoop(VERSIONS)
+        there = [v for v in range(1, self.version + 1) if fs.exists(self._hadoop(f"{VERSIONS}/{v:010d}.json")[0])]
+        kept = {f for v in there if v >= keep_from for f in self._folders(v)}
+        return sorted({f for v in there if v < keep_from for f in self._folders(v)} - kept)
+
+    def drop_superseded(self) -> list[str]:
+        """Give up all versions before the current one: delete what this process wrote for them, and return the other folders.
+
+        Those are left to whoever keeps the store, since only they know who else reads them.
+        """
+        current, left = self.version, []
+        for folder in self.superseded_folders(current):
+            if folder in _made_here:
+                remove_folder(self.spark, folder)
+            else:
+                left.append(folder)
+        for version in range(1, current):
+            file = f"{self.root}/{VERSIONS}/{version:010d}.json"
+            if file in _made_here:
+                remove_folder(self.spark, file)
+        return left
 
     def _folders(self, version: int) -> list[str]:
         return [self._located(f) for parts in self._stated(version)["tables"].values() for found in parts.values() for f in found]
@@ -203,6 +228,7 @@ class Warehouse:
         except BaseException:
             remove_folder(self.spark, self._located(folder))
             raise
+        _made_here.add(self._located(folder))
         with self._edited() as state:
             self._written.append(self._located(folder))
             parts = state["tables"].get(f"{layer}/{name}", {}) if others else {}
@@ -251,7 +277,8 @@ class Warehouse:
                 parts.pop(part, None)
             for n in names:
                 if n.startswith(f"{part_col}="):
-                    parts[n.removeprefix(f"{part_col}=")] = [f"{folder}/{n}"]
+                    _made_here.add(self._located(f"{folder}/{n}"))
+                    parts[unquote(n.removeprefix(f"{part_col}="))] = [f"{folder}/{n}"]
             state["tables"][f"{layer}/{name}"] = parts
         return self.table(layer, name)
 
