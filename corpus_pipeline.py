@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import boilerplate, byte_pairs, decontamination, language, near_duplicates
-from starmart.llm.common import read_table, stored
+from starmart.llm.common import read_table, stored, unused
 
 #: Least probability of the predicted language at which a document is kept.
 MIN_LANGUAGE_SCORE = 0.5
@@ -49,13 +49,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
+    own_id, own_hash = unused(docs, "_id", "_hash")
     leaks = stored(
         decontamination.benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(
-            F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")
+            F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash)
         ).distinct(),
         "leaks",
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.xxhash64("text") == F.col(own_hash))
     return docs.join(leaks, same, "left_anti")
 
 

@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import broadcast_if_small, read_table, stored
+from starmart.llm.common import read_table, stored, unused
 
+#: Most boilerplate lines, over all sites, that are shipped to every executor (8 bytes each).
+_BROADCAST_LINES = 1_000_000
 #: Shares of a site's pages, when the boilerplate lists are too large to broadcast.
 _SALTS = 64
 
@@ -64,25 +66,27 @@ def drop_boilerplate(
     altogether.  NULL texts stay NULL; a ``lines_dropped`` column that ``docs``
     already has is replaced.
     """
-    lists = stored(boilerplate_lines(docs, site_col, text_col, max_ratio, min_pages), "boilerplate").toDF("_site", "_boilerplate")
-    small = broadcast_if_small(lists, 20_000)
-    same_site = F.col(site_col).eqNullSafe(F.col("_site"))
-    if small is lists:
-        # One copy of a site's list per salt, so that its pages spread over many tasks.
-        salted = lists.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        pages = docs.withColumn("_part", F.pmod(F.xxhash64(text_col), F.lit(_SALTS)).cast("int"))
-        joined = pages.join(salted, same_site & (F.col("_part") == F.col("_salt")), "left").drop("_part", "_salt")
+    site, listed, lines, kept, salt, part = unused(docs, "_site", "_boilerplate", "_lines", "_kept", "_salt", "_part")
+    lists = stored(boilerplate_lines(docs, site_col, text_col, max_ratio, min_pages), "boilerplate").toDF(site, listed)
+    # What counts is how many lines are shipped: a site may have any number of them.
+    total = lists.agg(F.coalesce(F.sum(F.size(listed)), F.lit(0)) + F.count(F.lit(1))).first()[0]
+    same_site = F.col(site_col).eqNullSafe(F.col(site))
+    if total <= _BROADCAST_LINES:
+        joined = docs.join(F.broadcast(lists), same_site, "left")
     else:
-        joined = docs.join(small, same_site, "left")
-    split = joined.withColumn("_lines", F.split(text_col, "\n"))
-    kept = split.withColumn("_kept", F.filter("_lines", lambda x: ~F.array_contains("_boilerplate", _line_key(x)) | (F.trim(x) == "")))
-    gone = F.size("_lines") - F.size("_kept")
-    content = F.size(F.filter("_lines", lambda x: F.trim(x) != ""))
-    framed = F.col("_boilerplate").isNotNull() & F.col(text_col).isNotNull() & (gone > 0) & (gone < content)
-    marked = kept.withColumn("lines_dropped", F.when(framed, gone).otherwise(0))
+        # One copy of a site's list per salt, so that its pages spread over many tasks.
+        salted = lists.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        pages = docs.withColumn(part, F.pmod(F.xxhash64(text_col), F.lit(_SALTS)).cast("int"))
+        joined = pages.join(salted, same_site & (F.col(part) == F.col(salt)), "left").drop(part, salt)
+    split = joined.withColumn(lines, F.split(text_col, "\n"))
+    found = split.withColumn(kept, F.filter(lines, lambda x: ~F.array_contains(listed, _line_key(x)) | (F.trim(x) == "")))
+    gone = F.size(lines) - F.size(kept)
+    content = F.size(F.filter(lines, lambda x: F.trim(x) != ""))
+    framed = F.col(listed).isNotNull() & F.col(text_col).isNotNull() & (gone > 0) & (gone < content)
+    marked = found.withColumn("lines_dropped", F.when(framed, gone).otherwise(0))
     return marked.withColumn(
-        text_col, F.when(F.col("lines_dropped") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text_col))
-    ).drop("_site", "_boilerplate", "_lines", "_kept")
+        text_col, F.when(F.col("lines_dropped") > 0, F.array_join(kept, "\n")).otherwise(F.col(text_col))
+    ).drop(site, listed, lines, kept)
 
 
 def document_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,6 +28,12 @@ def bound_batches(docs: DataFrame) -> None:
         conf.set(_BATCH_ROWS, str(TEXTS_PER_BATCH))
 
 
+def unused(docs: DataFrame, *names: str) -> list[str]:
+    """Names for helper columns beside those of ``docs``, none of which they can clash with."""
+    taken = {c.lower() for c in docs.columns}
+    return [next(n + "_" * k for k in range(len(taken) + 1) if n + "_" * k not in taken) for n in names]
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 

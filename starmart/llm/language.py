@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import bound_batches, class_sample, in_fold, in_order, read_table, text_bytes
+from starmart.llm.common import bound_batches, class_sample, in_fold, in_order, read_table, text_bytes, unused
 
 WINDOW = 256
 WIDEST = 4
@@ -96,7 +96,8 @@ def windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def train(
     samples: list[tuple[str, str]], dims: int = 8, per_width: int = 16, windows_per_text: int = 8, steps: int = 800, seed: int = 7
 ) -> ByteConvNet | None:
-    """Fit the network by Adam on windows of the sampled texts; None without samples."""
+    """Fit the network by Adam on windows of the sampled texts; None without a text that is not empty."""
+    samples = [s for s in samples if s[0]]
     languages = sorted({lang for _, lang in samples})
     if not languages:
         return None
@@ -104,8 +105,6 @@ def train(
     xs, ys = [], []
     for text, lang in samples:
         raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-        if not len(raw):
-            continue
         for start in rng.integers(0, max(1, len(raw) - WINDOW // 2), windows_per_text):
             # Cut lengths vary, so short texts look familiar later.
             piece = raw[start : start + int(rng.integers(16, WINDOW + 1) if rng.random() < 0.5 else WINDOW)]
@@ -176,13 +175,14 @@ def identify(docs: DataFrame, net: ByteConvNet | None, text_col: str = "text") -
     if net is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     bound_batches(docs)
-    found = docs.withColumn("_language", language(F.col(text_col).cast("binary")))
+    (answer,) = unused(docs, "_language")
+    found = docs.withColumn(answer, language(F.col(text_col).cast("binary")))
     return found.withColumns(
         {
-            "lang_pred": F.when(readable, F.col("_language.lang")).otherwise(UNDETERMINED),
-            "score": F.when(readable, F.col("_language.score")).otherwise(0.0),
+            "lang_pred": F.when(readable, F.col(answer)["lang"]).otherwise(UNDETERMINED),
+            "score": F.when(readable, F.col(answer)["score"]).otherwise(0.0),
         }
-    ).drop("_language")
+    ).drop(answer)
 
 
 def learn(docs: DataFrame, lang_col: str = "lang", texts_per_language: int = 500) -> ByteConvNet | None:

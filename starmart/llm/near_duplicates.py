@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from starmart.llm.common import bound_batches, broadcast_if_small, read_table, stored
+from starmart.llm.common import bound_batches, broadcast_if_small, read_table, stored, unused
 from starmart.operators.components import connected_components
 
 BITS = 64
@@ -250,20 +250,21 @@ def keep_representatives(docs: DataFrame, groups: DataFrame, id_col: str = "doc_
     the group are NULL, the text with the smallest hash stays; of rows equal in
     id and text, one does.
     """
-    groups = stored(groups.withColumnRenamed(id_col, "_id").withColumnRenamed("text_hash", "_hash"), "groups")
-    smallest = F.col("_id").eqNullSafe(F.col("component_id"))
-    leading = groups.where(smallest).groupBy("group", "_id", "_hash").agg(F.count(F.lit(1)).alias("copies"))
-    chosen = leading.groupBy("group").agg(F.min("_hash").alias("kept"), F.count(F.lit(1)).alias("texts"))
-    contested = leading.join(chosen.where("texts > 1"), "group").where("_hash != kept")
-    dropped = stored(groups.where(~smallest).select("_id", "_hash").unionByName(contested.select("_id", "_hash")).distinct(), "dropped")
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))
+    own_id, own_hash = unused(docs, "_id", "_hash")
+    groups = stored(groups.withColumnRenamed(id_col, own_id).withColumnRenamed("text_hash", own_hash), "groups")
+    smallest = F.col(own_id).eqNullSafe(F.col("component_id"))
+    leading = groups.where(smallest).groupBy("group", own_id, own_hash).agg(F.count(F.lit(1)).alias("copies"))
+    chosen = leading.groupBy("group").agg(F.min(own_hash).alias("kept"), F.count(F.lit(1)).alias("texts"))
+    contested = leading.join(chosen.where("texts > 1"), "group").where(F.col(own_hash) != F.col("kept"))
+    dropped = stored(groups.where(~smallest).select(own_id, own_hash).unionByName(contested.select(own_id, own_hash)).distinct(), "dropped")
+    same = F.col(id_col).eqNullSafe(F.col(own_id)) & (F.xxhash64(text_col) == F.col(own_hash))
     left = docs.join(broadcast_if_small(dropped), same, "left_anti")
-    repeated = stored(leading.where("copies > 1").select("_id", "_hash").distinct(), "repeated")
+    repeated = stored(leading.where("copies > 1").select(own_id, own_hash).distinct(), "repeated")
     if repeated.isEmpty():
         return left
     # Only repeated rows are grouped, so other texts are not shuffled for their sake.
-    once = left.join(broadcast_if_small(repeated), same, "left_semi").withColumn("_hash", F.xxhash64(text_col)).dropDuplicates([id_col, "_hash"])
-    return left.join(broadcast_if_small(repeated), same, "left_anti").unionByName(once.drop("_hash"))
+    once = left.join(broadcast_if_small(repeated), same, "left_semi").withColumn(own_hash, F.xxhash64(text_col)).dropDuplicates([id_col, own_hash])
+    return left.join(broadcast_if_small(repeated), same, "left_anti").unionByName(once.drop(own_hash))
 
 
 def document_near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
