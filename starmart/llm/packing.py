@@ -19,6 +19,7 @@ with the same result.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -37,6 +38,9 @@ from starmart.llm.common import ROW_BITS, bound_batches, read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Token that ends every document.
 END = 1
+#: Mark of tokens that end a word, and punctuation that often follows one.
+WORD_END = "</w>"
+_TAILS = "!\"#$%&()*+,-./:;<=>?@[]^_{|}~"
 #: Characters of words a worker remembers, and of text it splits at a time.
 _REMEMBERED_CHARS = 8_000_000
 _TEXT_CHARS = 1_000_000
@@ -48,19 +52,47 @@ _TOKENS_PER_BATCH = 1_000_000
 Piece = tuple[tuple, int, np.ndarray]
 
 
+class Remembered:
+    """Pieces of text met so far, with their token ids."""
+
+    def __init__(self) -> None:
+        self.slots = Pieces()
+        # These grow in place; numpy only looks at them while ids are taken.
+        self.ids, self.ends = array("q"), array("q", [0])
+
+    def learn(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Give the waiting pieces their ids, which lie one after another."""
+        self.ids.frombytes(ids.tobytes())
+        self.ends.frombytes((self.ends[-1] + np.cumsum(sizes, dtype=np.int64)).tobytes())
+        self.slots.waiting = []
+
+    def take(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces in these slots in a row, and how many each has."""
+        ends = np.asarray(self.ends)
+        sizes = ends[slots + 1] - ends[slots]
+        return np.asarray(self.ids)[spans(ends[slots], sizes)], sizes
+
+
 class WordEncoder:
-    """Token ids of whole texts, for a tokenizer that drops white space and encodes the words between alone."""
+    """Token ids of whole texts, for a tokenizer that drops white space and encodes the words between alone.
+
+    Punctuation after a word's last letter is encoded apart too, so that a word is learnt once whatever follows it.
+    """
 
     def __init__(self, path: str) -> None:
+        # Spark runs one task per core already; threads for a few words each only cost time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # in a text their names are ordinary characters
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.words = Pieces()
-        self.remembered = 0
-        self.ids = np.zeros(0, np.int64)
-        self.starts = np.zeros(1, np.int64)
+        self.words, self.parts, self.remembered = Remembered(), Remembered(), 0
+        self.parts.slots[""]
+        self.parts.learn(np.zeros(0, np.int64), np.zeros(1, np.int64))
 
     def encode(self, text: str) -> np.ndarray:
         return np.concatenate([np.zeros(0, np.int64), *map(self._encode, stretches(text))])
@@ -69,15 +101,35 @@ class WordEncoder:
         if self.remembered > _REMEMBERED_CHARS:
             self.forget()
         words = text.replace("\n", " ").split(" ")
-        slots = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
-        if self.words.waiting:
-            new = self.tokenizer.encode_batch_fast(self.words.waiting, add_special_tokens=False)
-            sizes = [len(e) for e in new]
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(e.ids for e in new), np.int64, sum(sizes))])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-            self.remembered += sum(map(len, self.words.waiting))
-            self.words.waiting = []
-        return self.ids[spans(self.starts[slots], self.starts[slots + 1] - self.starts[slots])]
+        slots = np.fromiter(map(self.words.slots.__getitem__, words), np.int64, len(words))
+        if self.words.slots.waiting:
+            self._learn(self.words.slots.waiting)
+        return self.words.take(slots)[0]
+
+    def _learn(self, words: list[str]) -> None:
+        stems = [s if (s := word.rstrip(_TAILS)).isalpha() else "" for word in words]
+        rests = [word[len(stem) :] for word, stem in zip(words, stems)]
+        slots = []
+        # Letters first: they can be encoded together.
+        for parts in (stems, rests):
+            slots.append(np.fromiter(map(self.parts.slots.__getitem__, parts), np.int64, len(parts)))
+            if self.parts.slots.waiting:
+                self.parts.learn(*self._encode_apart(self.parts.slots.waiting))
+        ids, sizes = self.parts.take(np.column_stack(slots).ravel())
+        self.remembered += sum(map(len, words))
+        self.words.learn(ids, sizes.reshape(-1, 2).sum(axis=1))
+
+    def _encode_apart(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each part in a row, and how many each has."""
+        if all(map(str.isalpha, parts)):
+            # One call for all: a word of letters has one token that ends it.  Where lower case
+            # brings in another character some have more, and the parts are encoded one by one.
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids)
+            ends = np.flatnonzero(self.ends_word[ids])
+            if len(ends) == len(parts):
+                return ids, np.diff(ends, prepend=-1)
+        new = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(new), np.int64), np.fromiter(map(len, new), np.int64)
 
 
 def stretches(text: str) -> Iterator[str]:
