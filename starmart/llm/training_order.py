@@ -16,6 +16,8 @@ back and resumes anywhere by its slot.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +32,9 @@ from starmart.llm.common import bound_batches, read_table, with_position
 from starmart.session import new_folder
 
 FEISTEL_ROUNDS = 6
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Parts in which the shards are written, one after another.
+_STRETCHES = 3
 
 
 def _mixed(x: np.ndarray, key: int) -> np.ndarray:
@@ -125,6 +130,17 @@ def token_type(largest: int) -> str:
     return "<u2" if largest < 2**16 else "<u4"
 
 
+@contextmanager
+def _shuffles_cleaned(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query as it ends."""
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, before) if before is not None else spark.conf.unset(_CLEANUP)
+
+
 def write_training_order(
     docs: DataFrame, folder: str, rank_file: str, length: int = 1024, shard_rows: int = 16_384, key: int = 1,
     id_col: str = "doc_id", text_col: str = "text",
@@ -142,10 +158,18 @@ def write_training_order(
         return pa.array(permute(numbers.to_numpy(zero_copy_only=False), count, key), pa.int64())
 
     placed = sequences.withColumn("slot", slot("position")).withColumn("shard", F.expr(f"cast(slot div {shard_rows} as int)"))
-    # One task per range of slots, and one file per task.
-    placed.select("shard", "slot", F.col("tokens").cast("string").alias("value")).repartitionById(
-        max(1, -(-count // shard_rows)), F.col("shard")
-    ).sortWithinPartitions("shard", "slot").select("shard", "value").write.partitionBy("shard").option("lineSep", "\n").text(folder)
+    shards = -(-count // shard_rows)
+    with _shuffles_cleaned(docs.sparkSession):
+        # The shuffle of one stretch of shards is gone before the next is written, so that never more than a part of
+        # the sequences lies on disk a third time.
+        for first in range(0, shards, max(1, -(-shards // _STRETCHES))):
+            last = min(shards, first + max(1, -(-shards // _STRETCHES)))
+            # One task per range of slots, and one file per task.
+            placed.where(F.col("shard").between(first, last - 1)).select(
+                "shard", "slot", F.col("tokens").cast("string").alias("value")
+            ).repartitionById(last - first, F.col("shard") - first).sortWithinPartitions("shard", "slot").select("shard", "value").write.mode(
+                "append"
+            ).partitionBy("shard").option("lineSep", "\n").text(folder)
     stride = length * np.dtype(token_type(_encoding(rank_file).n_vocab)).itemsize + 1
     return placed.select("slot", "shard", (F.col("slot") % shard_rows * stride).alias("offset"), "doc_ids")
 
