@@ -2,7 +2,7 @@
 
 Every dimension and fact row gets an integer key.  The numbering is the
 global rank of the row under a fixed ordering (the natural columns of a
-dimension, all other columns of a fact, ascending with NULLs first), so the
+dimension, all other columns of a fact or a digest of them), so the
 same input gives the same keys on every run and under any partitioning;
 rows that tie are identical, so which of them gets which key cannot be told.
 
@@ -35,6 +35,10 @@ each row where it is read (see ``copy_ids``) -- which orders copies among
 themselves and lets the partitioner spread them.  Copies are identical, so
 which copy receives which key cannot be observed: the set of (key, row)
 pairs is the same for any tiebreak values.
+
+Wide rows: sampling and sorting on whole texts is costly, so rows with text
+columns are ordered by a digest of all their values instead (see
+``row_digests``).
 """
 
 from __future__ import annotations
@@ -51,6 +55,7 @@ _POSITION_BITS = 33
 
 
 COPY_ID = "_copy"
+DIGEST = "_digest"
 
 #: Folders that ``with_dense_key`` wrote in this process and nobody released yet.
 _stored_here: set[str] = set()
@@ -65,6 +70,12 @@ def copy_ids(df: DataFrame) -> DataFrame:
     return df.withColumn(COPY_ID, F.monotonically_increasing_id())
 
 
+def row_digests(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` plus ``_digest``, the MD5 of the row's ``columns``: one short sort key in place of many or long ones."""
+    values = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("-")) for c in columns]
+    return df.withColumn(DIGEST, F.md5(F.concat_ws("\x1f", *values)))
+
+
 def with_dense_key(
     df: DataFrame,
     key: str,
@@ -75,12 +86,12 @@ def with_dense_key(
 ) -> DataFrame:
     """Return ``df`` with ``key`` first: ``start .. start + n - 1`` by rank under ``order_by``.
 
-    ``tiebreak`` names a column that only orders otherwise equal rows; it is
-    dropped from the result.
+    ``tiebreak`` names a column that only orders otherwise equal rows; it and
+    the digests of ``row_digests`` are dropped from the result.
     """
     spark = df.sparkSession
     ordering = [F.col(c).asc_nulls_first() for c in [*order_by, *([tiebreak] if tiebreak else [])]]
-    columns = [c for c in df.columns if c != tiebreak]
+    columns = [c for c in df.columns if c not in (tiebreak, DIGEST)]
     # Without an explicit count, adaptive execution may merge neighbouring ranges
     # of a small input; merged ranges stay in global order, so offsets still hold.
     spread = df.repartitionByRange(partitions, *ordering) if partitions else df.repartitionByRange(*ordering)

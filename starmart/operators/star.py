@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart import model
 from starmart.functions.dates import parse_day_first, parse_month_first
-from starmart.operators.keys import COPY_ID, copy_ids, with_dense_key
+from starmart.operators.keys import COPY_ID, DIGEST, copy_ids, row_digests, with_dense_key
 
 # Largest dimension, in rows, that is shipped whole to every executor.
 BROADCAST_ROWS = 200_000
@@ -51,15 +51,23 @@ def lookup(dim: DataFrame, natural: str, key: str, max_rows: int = BROADCAST_ROW
     return checked_broadcast(dim.select(natural, key), max_rows)
 
 
-def _key_fact(fact: DataFrame, key: str, ddl: str, with_keys: bool, carried: Sequence[str] = ()) -> DataFrame:
-    """Key fact rows by rank over all their columns; repeated staging rows are told apart by copy id."""
+def _key_fact(
+    fact: DataFrame, key: str, ddl: str, with_keys: bool, carried: Sequence[str] = (), by_digest: bool = False
+) -> DataFrame:
+    """Key fact rows by rank over all their columns; repeated staging rows are told apart by copy id.
+
+    ``by_digest`` ranks a digest of the columns instead, for facts that hold many texts.
+    """
     rest = [c for c in model.columns(ddl) if c != key]
     if not with_keys:
         return fact.select(*rest, *carried)
     # Facts are the large tables: range them over the full shuffle partition
     # count the session is sized with, rather than letting small ranges merge.
     partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return with_dense_key(fact.select(*rest, *carried, COPY_ID), key, rest, partitions=partitions, tiebreak=COPY_ID)
+    rows = fact.select(*rest, *carried, COPY_ID)
+    if by_digest:
+        return with_dense_key(row_digests(rows, rest), key, [DIGEST], partitions=partitions, tiebreak=COPY_ID)
+    return with_dense_key(rows, key, rest, partitions=partitions, tiebreak=COPY_ID)
 
 
 def build_fact_ecomm_sales(
@@ -132,7 +140,7 @@ def build_fact_sales(
             COPY_ID,
         )
     )
-    return _key_fact(fact, "sales_id", model.FACT_SALES_DDL, with_keys, carried)
+    return _key_fact(fact, "sales_id", model.FACT_SALES_DDL, with_keys, carried, by_digest=True)
 
 
 def build_fact_reviews(
@@ -162,7 +170,7 @@ def build_fact_reviews(
             COPY_ID,
         )
     )
-    return _key_fact(fact, "review_id", model.FACT_REVIEWS_DDL, with_keys)
+    return _key_fact(fact, "review_id", model.FACT_REVIEWS_DDL, with_keys, by_digest=True)
 
 
 # Natural-key views of the facts.

@@ -30,17 +30,18 @@ def _ecomm(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_table(spark, source_dir, "staging_ecomm")
 
 
-#: Tasks that the groups of one product spread over when they meet its category count.
+#: Tasks that the groups of one product spread over when it has one for every customer.
 _SALTS = 16
 
 
-def _weighted(staging_ecomm: DataFrame, keys: list[str], extra: dict | None = None) -> DataFrame:
+def _weighted(staging_ecomm: DataFrame, keys: list[str], extra: dict | None = None, salts: int = 1) -> DataFrame:
     """Purchase lines aggregated by ``product_id`` + ``keys`` and weighted by category count.
 
     Returns the group columns plus ``rows`` (fact rows), ``spent`` (exact sum
     of final_price over fact rows, NULL if all NULL) and any ``extra``
     aggregates (name to expression), which must be insensitive to repetition
-    (min, max).
+    (min, max).  Where the keys can give one product very many groups, ``salts``
+    spreads them over that many tasks.
     """
     extra = extra or {}
     per_group = (
@@ -52,10 +53,13 @@ def _weighted(staging_ecomm: DataFrame, keys: list[str], extra: dict | None = No
             *[expr.alias(name) for name, expr in extra.items()],
         )
     )
-    # A best seller may have a group for every user: its one category count goes to every salt.
-    k = category_counts(staging_ecomm).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salted = per_group.withColumn("_salt", F.pmod(F.xxhash64(*keys), F.lit(_SALTS)).cast("int") if keys else F.lit(0))
-    return salted.join(k, ["product_id", "_salt"]).select(
+    k, on = category_counts(staging_ecomm), ["product_id"]
+    if salts > 1:
+        # The product's one category count goes to every salt.
+        k = k.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        per_group = per_group.withColumn("_salt", F.pmod(F.xxhash64(*keys), F.lit(salts)).cast("int"))
+        on.append("_salt")
+    return per_group.join(k, on).select(
         "product_id",
         *keys,
         (F.col("_lines") * F.col("categories")).alias("rows"),
@@ -111,7 +115,7 @@ def top_products_by_purchases(staging_ecomm: DataFrame, n: int = 10) -> DataFram
 def customer_rfm(staging_ecomm: DataFrame) -> DataFrame:
     """Recency (last purchase date), frequency (fact rows) and spend per purchasing user."""
     dated = staging_ecomm.withColumn("_date", parse_day_first("purchase_date"))
-    per_user_product = _weighted(dated, ["user_id"], {"_last": F.max("_date")})
+    per_user_product = _weighted(dated, ["user_id"], {"_last": F.max("_date")}, salts=_SALTS)
     return per_user_product.groupBy("user_id").agg(
         F.max("_last").alias("last_purchase"),
         F.sum("rows").cast("bigint").alias("purchases"),

@@ -59,9 +59,12 @@ WHERE r.userid IN (SELECT user_id FROM staging_ecomm WHERE user_id IS NOT NULL)
 """
 
 
-def keyed(key: str, columns: list[str], source: str) -> str:
-    """``source`` with ``key`` first: the row's rank under ``columns`` ascending, NULLs first."""
+def keyed(key: str, columns: list[str], source: str, by_digest: bool = False) -> str:
+    """``source`` with ``key`` first: the row's rank under ``columns`` ascending, NULLs first, or under their digest."""
     order = ", ".join(f'"{c}" ASC NULLS FIRST' for c in columns)
+    if by_digest:
+        values = ", ".join(f"""coalesce('v' || "{c}"::VARCHAR, '-')""" for c in columns)
+        order = f"md5(concat_ws(chr(31), {values}))"
     listed = ", ".join(f'"{c}"' for c in columns)
     return f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS {key}, {listed} FROM ({source})"
 
@@ -106,6 +109,7 @@ def fact_sales(clean: bool) -> str:
         JOIN ({DIM_FULFILLMENT}) f ON s.fulfilment = f.fulfillment
         JOIN ({DIM_SALES_CHANNEL}) c ON s.sales_channel = c.sales_channel
         """,
+        by_digest=True,
     )
     if not clean:
         return loaded
@@ -129,6 +133,7 @@ FACT_REVIEWS = keyed(
     JOIN ({DIM_PRODUCTS}) p ON r.productid = p.product_id
     JOIN ({DIM_USERS}) u ON r.userid = u.user_id
     """,
+    by_digest=True,
 )
 
 ECOMM_COLUMNS = [
