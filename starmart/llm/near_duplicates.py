@@ -12,8 +12,10 @@ triangle inequality two fingerprints within the radius can only be parted if
 the inner one lies less than the radius from the border, so fingerprints in that
 band go to both sides and every linked pair meets in at least one shard.
 
-*Exact pairs in a shard.*  Fingerprints within the radius agree on at least one
-of ``radius + 1`` bit blocks, so only those that share a block are compared.
+*Exact pairs in a shard.*  Fingerprints within the radius lie about equally far
+from any vantage point, again by the triangle inequality, and agree on at least
+one of ``radius + 1`` bit blocks.  Only those that share a block and whose
+distances to the shard's vantage point differ by at most the radius are compared.
 
 *Groups.*  A shard reports each fingerprint with the smallest one it is
 connected to there, never all pairs of a group, and the groups of all shards
@@ -39,10 +41,10 @@ from starmart.operators.components import connected_components
 BITS = 64
 _SEED = 42
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-#: Fingerprints for each shard that the tree aims at, and the most levels it gets:
+#: Fingerprints for each shard that the tree aims at, and the fewest and most levels it gets:
 #: each level also doubles up the fingerprints near a border.
 SHARD_SIZE = 16_384
-DEEPEST = 10
+SHALLOWEST, DEEPEST = 3, 10
 _SAMPLE_PER_SHARD = 32
 
 
@@ -144,19 +146,21 @@ def groups_within(points: np.ndarray, radius: int) -> np.ndarray:
         if a != b:
             parent[max(a, b)] = min(a, b)
 
+    away = distance(points, points[:1]).astype(np.int16)
     edges = np.linspace(0, BITS, radius + 2).astype(int)
     for low, high in zip(edges[:-1].tolist(), edges[1:].tolist()):
         block = (points >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
-        order = np.argsort(block, kind="stable")
+        order = np.lexsort((away, block))
         starts = np.flatnonzero(np.concatenate([[True], np.diff(block[order]) != 0]))
         sizes = np.diff(np.concatenate([starts, [len(order)]]))
         small = np.repeat(sizes <= 256, sizes)
-        own, mine = points[order], np.repeat(np.arange(len(sizes)), sizes)
-        # Small blocks, all at once: each fingerprint against the one `step` places on.
+        own, far, mine = points[order], away[order], np.repeat(np.arange(len(sizes)), sizes)
+        # Small blocks, all at once: each fingerprint against the one `step` places on, until
+        # that is in another block or too much further from the vantage point.
         at = np.flatnonzero(small)
         for step in range(1, 256):
             at = at[at + step < len(order)]
-            at = at[mine[at] == mine[at + step]]
+            at = at[(mine[at] == mine[at + step]) & (far[at + step] - far[at] <= radius)]
             if not len(at):
                 break
             near = at[distance(own[at], own[at + step]) <= radius]
@@ -184,7 +188,7 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     spark = distinct.sparkSession
     column = distinct.columns[0]
     count = distinct.count()
-    levels = min(DEEPEST, int(np.ceil(np.log2(max(1, count / SHARD_SIZE))))) if count else 0
+    levels = int(np.clip(np.ceil(np.log2(max(1, count / SHARD_SIZE))), SHALLOWEST, DEEPEST))
     # The hash picks the same bounded sample on every run.
     share = min(1.0, _SAMPLE_PER_SHARD * (1 << levels) / max(count, 1))
     sample = distinct.where(F.pmod(F.xxhash64(column), F.lit(1 << 30)) < int(share * (1 << 30))).limit(
