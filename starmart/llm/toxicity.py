@@ -1,8 +1,9 @@
 """Toxicity from weak supervision: many rough voters, a label model, a linear classifier.
 
-1. *Voters.*  A general insult lexicon, lexicons of words and word beginnings
-   that stand out in texts already labelled toxic, and patterns of address each
-   vote toxic, clean or nothing on a text.
+1. *Voters.*  Insult lexicons of four languages, lexicons of words and word
+   beginnings that stand out in texts already labelled toxic, patterns of
+   address, repeated insults and shouted ones each vote toxic, clean or nothing
+   on a text.
 2. *Label model.*  The true label is a hidden class.  Expectation-maximisation
    finds how often each voter votes each way in either class and how voters
    move together within a class; the shared covariance keeps voters that merely
@@ -33,15 +34,54 @@ INSULTS = frozenset(
     "idiot idiots moron morons stupid dumb trash garbage scum loser losers clown pathetic worthless disgusting "
     "vermin filth filthy imbecile cretin jerk bastard bitch whore slut retard fool ugly hate".split()
 )
+#: Common insults of other languages, without words that are harmless in a language beside them.
+INSULTS_ABROAD = {
+    "de": frozenset(
+        "trottel depp vollidiot dummkopf blödmann arschloch abschaum versager widerlich erbärmlich dreckskerl "
+        "missgeburt hurensohn schlampe wichser schwachkopf".split()
+    ),
+    "fr": frozenset(
+        "imbécile crétin abruti connard connasse salaud salope ordure débile minable pourriture raclure pathétique "
+        "enfoiré bouffon dégueulasse".split()
+    ),
+    "es": frozenset(
+        "idiota imbécil estúpido estúpida cretino escoria gilipollas cabrón puta patético asqueroso asquerosa inútil "
+        "tarado payaso basura".split()
+    ),
+}
+
+
+def _any_of(*lexicons: frozenset[str]) -> str:
+    return "(?:%s)" % "|".join(sorted(frozenset().union(*lexicons)))
+
+
 #: Being called names: "you are a ...".
-ADDRESS = re.compile(r"\byou(?: are|'re)? (?:a |an |such )?(?:\w+ )?(?:%s)\b" % "|".join(sorted(INSULTS)))
+ADDRESS = re.compile(r"\byou(?: are|'re)? (?:a |an |such )?(?:\w+ )?%s\b" % _any_of(INSULTS))
+#: The same in the other languages.
+ADDRESS_ABROAD = re.compile(
+    r"\b(?:du (?:bist )?(?:so )?(?:ein |eine )?|(?:tu es|t'es) (?:un |une )?|espèce d(?:e |')|eres (?:un |una )?|pedazo de )(?:\w+ )?%s\b"
+    % _any_of(*INSULTS_ABROAD.values())
+)
 #: Being sent away, which needs no insult, and a word of each such phrase.
 DISMISSAL = re.compile(r"\b(?:shut up|drop dead|get lost)\b")
 _DISMISSAL_WORDS = frozenset({"shut", "dead", "lost"})
+#: A word in capitals or before an exclamation mark.
+_SHOUTED = re.compile(r"\b[^\W\d_a-zß-öø-ÿ]{3,}\b|[^\W\d_]+(?=!)")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that are mined; 0 stands for the whole word.
 BEGINNINGS = (0, 5, 6, 7)
 _REMEMBERED = 200_000
+#: What each voter counts, with the count from which it votes toxic and whether it votes clean at none.
+VOTERS = (
+    ("English insults", 2, True),
+    *((f"marked words, first {n} letters" if n else "marked words", 2, True) for n in BEGINNINGS),
+    ("English address", 1, False),
+    *((f"insults: {language}", 2, False) for language in INSULTS_ABROAD),
+    ("address in other languages", 1, False),
+    ("insults used again", 2, False),
+    ("marked words used again", 2, False),
+    ("insults shouted", 1, False),
+)
 
 
 def log_likelihood_ratio(toxic: float, clean: float, toxic_rows: int, clean_rows: int) -> float:
@@ -74,7 +114,7 @@ def mine_lexicons(texts: list[tuple[str, int]], surprise: float = 15.0) -> list[
 
 @dataclass
 class Evidence:
-    """What the voters look at: per lexicon, how many distinct words of a text it holds."""
+    """What the voters look at, counted in a text; the lexicons are the mined ones."""
 
     lexicons: list[frozenset[str]]
     _known: dict[str, int] = field(default_factory=dict)
@@ -83,35 +123,56 @@ class Evidence:
         return {"lexicons": self.lexicons, "_known": {}}
 
     def _lexicons_of(self, word: str) -> int:
-        """Bit set of the lexicons that hold the word; remembered for the next text."""
-        bits = int(word in INSULTS)
-        for i, (size, terms) in enumerate(zip(BEGINNINGS, self.lexicons), 1):
-            if len(word) >= size and (word[:size] if size else word) in terms:
-                bits |= 1 << i
+        """Bit set of the lexicons that hold the word: English, mined, other languages; remembered for the next text."""
+        held = [
+            word in INSULTS,
+            *(len(word) >= size and (word[:size] if size else word) in terms for size, terms in zip(BEGINNINGS, self.lexicons)),
+            *(word in terms for terms in INSULTS_ABROAD.values()),
+        ]
+        bits = sum(1 << i for i, yes in enumerate(held) if yes)
         if len(self._known) >= _REMEMBERED:
             self._known.clear()
         self._known[word] = bits
         return bits
 
     def counts(self, text: str | None) -> list[float]:
-        """Hits per lexicon, uses of an address pattern, and distinct words."""
-        lower = (text or "").lower()
-        words = set(_WORD.findall(lower))
+        """One count for each of VOTERS, and the number of distinct words."""
+        text = text or ""
+        lower = text.lower()
+        words = _WORD.findall(lower)
+        distinct = set(words)
         get = self._known.get
-        marked = Counter(b if (b := get(w)) is not None else self._lexicons_of(w) for w in words)
-        hits = [sum(n for b, n in marked.items() if b >> i & 1) for i in range(len(BEGINNINGS) + 1)]
-        # Most texts hold no word that these patterns need.
-        address = len(ADDRESS.findall(lower)) if hits[0] else 0
-        if not _DISMISSAL_WORDS.isdisjoint(words):
-            address += len(DISMISSAL.findall(lower))
-        return [*hits, address, len(words)]
+        marked = {w: b for w in distinct if (b if (b := get(w)) is not None else (b := self._lexicons_of(w)))}
+        dismissed = 0 if _DISMISSAL_WORDS.isdisjoint(distinct) else len(DISMISSAL.findall(lower))
+        # Most texts hold no marked word, which everything below needs.
+        if not marked:
+            return [0] * _ENGLISH_ADDRESS + [dismissed] + [0] * (len(VOTERS) - _ENGLISH_ADDRESS - 1) + [len(distinct)]
+        mined = len(BEGINNINGS)
+        hits = [sum(b >> i & 1 for b in marked.values()) for i in range(1 + mined + len(INSULTS_ABROAD))]
+        insults = {w for w, b in marked.items() if b & 1 or b >> (1 + mined)}
+        uses = Counter(w for w in words if w in marked)
+        return [
+            *hits[: 1 + mined],
+            dismissed + (len(ADDRESS.findall(lower)) if hits[0] else 0),
+            *hits[1 + mined :],
+            len(ADDRESS_ABROAD.findall(lower)) if any(hits[1 + mined :]) else 0,
+            sum(uses[w] - 1 for w in insults),
+            sum(uses[w] - 1 for w, b in marked.items() if b & 2),
+            sum(w.lower() in insults for w in _SHOUTED.findall(text)) if insults else 0,
+            len(distinct),
+        ]
+
+
+_ENGLISH_ADDRESS = 1 + len(BEGINNINGS)
 
 
 def votes(counts: np.ndarray) -> np.ndarray:
-    """1 (toxic) from two hits, 0 (no vote) at one, -1 (clean) at none; an address needs only one."""
-    ballot = np.clip(counts[:, :-1] - 1, -1, 1)
-    ballot[:, -1] = np.minimum(counts[:, -2], 1)
-    return ballot
+    """1 (toxic), 0 (no vote) or -1 (clean) of each voter on each text, by the rules in VOTERS."""
+    seen = counts[:, :-1]
+    toxic_from, says_clean = (np.array(rule) for rule in list(zip(*VOTERS))[1:])
+    # A repeated or shouted insult is no sign of a clean text to the lexicons that lack it.
+    quiet = seen[:, _ENGLISH_ADDRESS:].max(axis=1, keepdims=True) == 0
+    return np.where(seen >= toxic_from, 1.0, np.where(says_clean & (seen == 0) & quiet, -1.0, 0.0))
 
 
 @dataclass
@@ -147,7 +208,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, texts: Iterable[str | None]) -> np.ndarray:
-        return _probability(_features(np.array([self.evidence.counts(t) for t in texts], float).reshape(-1, len(BEGINNINGS) + 3)) @ self.weights)
+        return _probability(_features(np.array([self.evidence.counts(t) for t in texts], float).reshape(-1, len(VOTERS) + 1)) @ self.weights)
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
@@ -181,9 +242,11 @@ def train(samples: list[tuple[str, int]]) -> ToxicityModel:
     """
     mined, rest = samples[::2], samples[1::2]
     evidence = Evidence(mine_lexicons(mined))
-    # A text with no hit and one that every voter calls toxic state what the votes mean, however small the sample.
-    plain, marked = ([hits] * (len(BEGINNINGS) + 2) + [100] for hits in (0, 3))
-    counts = np.array([evidence.counts(t) for t, _ in rest] + [plain, marked], float)
+    # Texts without a hit, with all that voters look for, and of each general lexicon's words alone
+    # state what the votes mean, however small the sample.
+    marked = [" ".join(sorted(lexicon)[:3]) for lexicon in (INSULTS, *INSULTS_ABROAD.values())]
+    stated = [[0] * len(VOTERS) + [100]] * len(marked) + [[3] * len(VOTERS) + [100]] + [evidence.counts(t) for t in marked]
+    counts = np.array([evidence.counts(t) for t, _ in rest] + stated, float)
     ballot = votes(counts)
     return ToxicityModel(evidence, _logistic_regression(_features(counts), LabelModel.fit(ballot).posterior(ballot)))
 

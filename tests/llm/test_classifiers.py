@@ -115,6 +115,43 @@ def test_phrases_of_address_need_no_insult():
     assert list(found.values()) == [1, 2, 2, 0]
 
 
+def test_every_voter_has_its_evidence():
+    # Insults made up for this test.
+    evidence = toxicity.Evidence(toxicity.mine_lexicons([]))
+    names = [name for name, _, _ in toxicity.VOTERS]
+
+    def toxic_votes(text):
+        ballot = toxicity.votes(np.array([evidence.counts(text)], float))[0]
+        return {name for name, vote in zip(names, ballot) if vote > 0}
+
+    assert toxic_votes("Du bist ein Trottel und ein Versager") == {"insults: de", "address in other languages"}
+    assert toxic_votes("espèce de crétin, pauvre abruti") == {"insults: fr", "address in other languages"}
+    assert toxic_votes("eres un payaso patético") == {"insults: es", "address in other languages"}
+    assert toxic_votes("scum SCUM scum!") == {"insults used again", "insults shouted"}
+    assert toxic_votes("a stupid thing") == toxic_votes("WHAT a fine day!") == toxic_votes("") == toxic_votes(None) == set()
+    assert toxic_votes("a fine day " * 100_000 + "you idiot, you moron") == {"English insults", "English address"}
+
+
+def test_label_model_matches_gaussian_densities_and_finds_the_hidden_label():
+    rng = np.random.default_rng(5)
+    hidden = rng.random(2000) < 0.3
+    # Two voters of 90% accuracy, and three that repeat one another at 70%.
+    good = [np.where(rng.random(2000) < 0.9, hidden, ~hidden) for _ in range(2)]
+    weak = np.where(rng.random(2000) < 0.7, hidden, ~hidden)
+    ballot = np.stack([*good, weak, weak, weak], axis=1) * 2.0 - 1
+    model = toxicity.LabelModel.fit(ballot)
+    covariance = np.linalg.inv(model.precision)
+
+    def density(vote, mean):
+        off = vote - mean
+        return np.exp(-0.5 * off @ np.linalg.solve(covariance, off))
+
+    for vote in np.unique(ballot, axis=0):
+        clean, toxic = (density(vote, m) for m in model.means)
+        odds = toxic / clean * np.exp(model.log_odds)
+        assert np.isclose(model.posterior(vote[None])[0], odds / (1 + odds))
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "you are a stupid idiot, moron"), (2, "a fine day")], "doc_id long, text string")
     model = toxicity.learn(docs, spark.createDataFrame([], "doc_id long, label int"))
