@@ -13,7 +13,8 @@ Each round is one join of edges with labels and one grouped ``min``
 minimum per task), plus the jump.  Near the end almost every node of a giant
 component has the same label, so the jump joins on the label and a salt: each
 label's successor is repeated once per salt and no task gets all nodes that
-share a label.  The round's labels are written to the shared folder and read
+share a label.  Only labels that some node holds and that have a smaller label
+themselves take part, which soon are few.  The round's labels are written to the shared folder and read
 back, which cuts lineage and survives lost executors; earlier rounds are
 deleted as soon as nothing reads them.
 
@@ -22,6 +23,11 @@ offers each label it takes exactly once, in the round after taking it, and
 its neighbours then hold that label or a smaller one for good, so offering
 an unchanged label again could never lower anything.  Late rounds therefore
 join the edges with the few nodes still moving, not with the whole graph.
+
+Which side of a join is sent whole to every executor is decided by counted
+rows: files of node names are small beside the rows they hold, and repeated
+rows are invisible in them, so an estimate from file sizes could fill the
+driver's memory.
 """
 
 from __future__ import annotations
@@ -32,6 +38,13 @@ from pyspark.sql import functions as F
 from starmart.session import new_folder, remove_folder
 
 _SALTS = 16
+#: Rows up to which one side of a round's joins is sent whole to every executor.
+_BROADCAST_ROWS = 100_000
+
+
+def _sent(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` marked for a broadcast join if ``count`` is small, and for a shuffled one if not."""
+    return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows.hint("merge")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,19 +66,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ).agg(F.min("low").alias("label")).withColumn("_changed", F.col("label") < F.col("node")).write.parquet(f"{folder}/round-0")
     written = spark.read.parquet(f"{folder}/round-0")
     round_no = 0
-    while written.where("_changed").limit(1).count():
+    while moving := written.where("_changed").count():
         labels = written.select("node", "label")
         mine = labels.withColumn("_old", F.col("label"))
         movers = written.where("_changed").select(F.col("node").alias("src"), "label")
-        offers = links.join(movers, "src").select(
+        offers = links.join(_sent(movers, moving), "src").select(
             F.col("dst").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
         )
         nearest = mine.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
-        jumps = labels.where("label < node").select(
+        # A node's nearest label is one that some node held before this round.
+        held = labels.where("label < node").join(labels.select(F.col("label").alias("node")).distinct().hint("merge"), "node", "left_semi")
+        held.write.parquet(f"{folder}/jumps-{round_no}")
+        held = spark.read.schema(held.schema).parquet(f"{folder}/jumps-{round_no}")
+        jumps = held.select(
             F.col("node").alias("label"), F.col("label").alias("_next"), F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("_salt")
         )
         jumped = nearest.withColumn("_salt", F.pmod(F.xxhash64("node"), F.lit(_SALTS)).cast("int")).join(
-            jumps, ["label", "_salt"], "left"
+            _sent(jumps, held.count() * _SALTS), ["label", "_salt"], "left"
         )
         round_no += 1
         jumped.select("node", F.coalesce("_next", "label").alias("label"), "_old").withColumn(
@@ -73,5 +90,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ).drop("_old").write.parquet(f"{folder}/round-{round_no}")
         written = spark.read.parquet(f"{folder}/round-{round_no}")
         remove_folder(spark, f"{folder}/round-{round_no - 1}")
+        remove_folder(spark, f"{folder}/jumps-{round_no - 1}")
     remove_folder(spark, f"{folder}/edges")
     return written.select("node", "label")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from starmart.operators import components
 from starmart.operators.components import connected_components
 from starmart.operators.sketches import heavy_hitters
 from starmart.plans import graph, models, purchases, sales
@@ -115,6 +116,18 @@ def test_components_match_union_find_on_random_graphs(spark):
         assert got == _union_find(pairs)
 
 
+def test_components_send_only_few_rows_whole(spark, monkeypatch):
+    # Made-up graph: long paths, whose rounds move many nodes.
+    pairs = [(f"p{i:04d}", f"p{i + 1:04d}") for i in range(300) if i % 50]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    sent = []
+    broadcast = components.F.broadcast
+    monkeypatch.setattr(components.F, "broadcast", lambda rows: sent.append(rows.count()) or broadcast(rows))
+    monkeypatch.setattr(components, "_BROADCAST_ROWS", 100)
+    assert {r.node: r.label for r in connected_components(edges).collect()} == _union_find(pairs)
+    assert sent and max(sent) <= 100
+
+
 def test_user_product_components_on_real_tables(spark, small_dir):
     ecomm = load_table(spark, small_dir, "staging_ecomm")
     reviews = load_table(spark, small_dir, "staging_reviews")
