@@ -108,24 +108,59 @@ def _keyed_lines(wh: Warehouse, lines: DataFrame, last_key: int) -> DataFrame:
     return lines.where(~fresh).unionByName(keyed)
 
 
-def _store_lines(wh: Warehouse, lines: DataFrame, dims: list[DataFrame], replaced: list[str] | None) -> None:
+def _store_lines(wh: Warehouse, lines: DataFrame, dims: list[DataFrame], replaced: list[str] | None, gathered: bool = False) -> None:
     """Store keyed lines, and the fact rows they make, in the same parts."""
-    wh.put_parts(R, model.SALES_LINES, lines, PART, replaced)
+    wh.put_parts(R, model.SALES_LINES, lines, PART, replaced, gathered)
     stored = wh.table(R, model.SALES_LINES, parts=replaced)
     count = int(next(iter(wh.parts(R, model.SALES_LINES))).rsplit("-", 1)[-1])
     rows = star.build_fact_sales(_with_part(stored, count), *dims, with_keys=False, carried=["sales_id", PART])
     rows = fill_defaults(rows, model.SALES_FILL_DEFAULTS).select(*model.columns(model.FACT_SALES_DDL), F.lit(FULL_BATCH).alias(BATCH), PART)
-    wh.put_parts(T, "fact_sales", rows, PART, replaced)
+    # The lines were just written part by part, and their dimensions are small.
+    wh.put_parts(T, "fact_sales", rows, PART, replaced, gathered=True)
 
 
-def _split_lines(wh: Warehouse, dims: list[DataFrame]) -> None:
-    """Bring the first report and its fact into parts, with copies of a line counted once and keys kept."""
-    keys = wh.table(T, model.SALES_LINE_KEYS).groupBy("index_col").agg(F.min("sales_id").alias("sales_id"))
+def _split_lines(wh: Warehouse, dims: list[DataFrame], landed: DataFrame) -> None:
+    """Bring the first report, as ``landed`` corrects it, and its fact into parts, with copies of a line counted once and keys kept.
+
+    Lines, corrections and keys meet in one shuffle by part.
+    """
+    columns = model.columns(model.SALES_DDL)
     first = wh.table(R, "staging_sales")
     count = max(LEAST_PARTS, -(-first.count() // LINES_PER_PART))
-    lines = present_lines(first.withColumn("report_no", F.lit(0))).join(keys, "index_col", "left")
-    lines = _keyed_lines(wh, lines, max_key(wh.table(T, "fact_sales"), "sales_id"))
-    _store_lines(wh, _with_part(lines, count), dims, None)
+    reports = first.select(*columns, F.lit(0).alias("report_no")).unionByName(landed.select(*columns, "report_no"))
+    known = wh.table(T, model.SALES_LINE_KEYS).where("index_col is not null").select("index_col", "sales_id")
+    last_key = max_key(wh.table(T, "fact_sales"), "sales_id")
+    # Lines that only the later report brings into the fact get the next keys, and then lines without a number.
+    entering = present_lines(landed.select("index_col", "fulfilment", "sales_channel", "report_no")).where(
+        "index_col is not null and fulfilment is not null and sales_channel is not null"
+    )
+    new = with_dense_key(entering.select("index_col").join(known, "index_col", "left_anti"), "sales_id", ["index_col"], start=last_key + 1)
+    no_key = F.lit(None).cast("long")
+    unnumbered = _keyed_lines(wh, reports.where("index_col is null").withColumn("sales_id", no_key), max(last_key, max_key(new, "sales_id")))
+    own = F.monotonically_increasing_id()
+    stated = reports.where("index_col is not null").select("*", no_key.alias("sales_id"), no_key.alias("_own"))
+    met = stated.unionByName(unnumbered.withColumn("_own", own)).unionByName(known.unionByName(new), allowMissingColumns=True)
+    lines = (
+        _with_part(met, count).repartition(PART).groupBy(PART, "index_col", "_own")
+        .agg(F.max_by(F.struct(*[c for c in columns if c != "index_col"]), "report_no").alias("line"), F.min("sales_id").alias("sales_id"))
+    )
+    _store_lines(wh, lines.select("sales_id", "index_col", "line.*", PART), dims, None, gathered=True)
+    release_keyed(new)
+
+
+def _correct_lines(wh: Warehouse, dims: list[DataFrame], landed: DataFrame) -> None:
+    """Write the parts again in which a landed report changes a line."""
+    count = int(next(iter(wh.parts(R, model.SALES_LINES)), f"-{LEAST_PARTS}").rsplit("-", 1)[-1])
+    columns = model.columns(model.SALES_DDL)
+    stated = _with_part(present_lines(landed.drop(BATCH)).select(*columns), count)
+    held = wh.table(R, model.SALES_LINES).select(F.col("index_col").alias("_line"), "sales_id", F.struct(*columns).alias("_before"))
+    same = F.coalesce(F.col("_before").eqNullSafe(F.struct(*columns)), F.lit(False))
+    changed = stated.join(held, F.col("index_col") == F.col("_line"), "left").where(~same).select("sales_id", *columns, PART)
+    touched = [r[PART] for r in changed.select(PART).distinct().collect()]
+    if touched:
+        kept = _with_part(wh.table(R, model.SALES_LINES, parts=touched), count).join(changed.select("index_col"), "index_col", "left_anti")
+        last_key = max_key(wh.table(R, model.SALES_LINES), "sales_id")
+        _store_lines(wh, kept.unionByName(_keyed_lines(wh, changed, last_key)), dims, touched)
 
 
 def apply_sales_report(wh: Warehouse, report: DataFrame, batch: str) -> DataFrame:
@@ -143,19 +178,10 @@ def apply_sales_report(wh: Warehouse, report: DataFrame, batch: str) -> DataFram
             lambda: extend_dimension(wh, landed, model.DIM_FULFILLMENT, batch),
             lambda: extend_dimension(wh, landed, model.DIM_SALES_CHANNEL, batch),
         )
-        if not wh.exists(R, model.SALES_LINES):
-            _split_lines(wh, dims)
-        count = int(next(iter(wh.parts(R, model.SALES_LINES)), f"-{LEAST_PARTS}").rsplit("-", 1)[-1])
-        columns = model.columns(model.SALES_DDL)
-        stated = _with_part(present_lines(landed.drop(BATCH)).select(*columns), count)
-        held = wh.table(R, model.SALES_LINES).select(F.col("index_col").alias("_line"), "sales_id", F.struct(*columns).alias("_before"))
-        same = F.coalesce(F.col("_before").eqNullSafe(F.struct(*columns)), F.lit(False))
-        changed = stated.join(held, F.col("index_col") == F.col("_line"), "left").where(~same).select("sales_id", *columns, PART)
-        touched = [r[PART] for r in changed.select(PART).distinct().collect()]
-        if touched:
-            kept = _with_part(wh.table(R, model.SALES_LINES, parts=touched), count).join(changed.select("index_col"), "index_col", "left_anti")
-            last_key = max_key(wh.table(R, model.SALES_LINES), "sales_id")
-            _store_lines(wh, kept.unionByName(_keyed_lines(wh, changed, last_key)), dims, touched)
+        if wh.exists(R, model.SALES_LINES):
+            _correct_lines(wh, dims, landed)
+        else:
+            _split_lines(wh, dims, landed)
         profiled = star.sales_rows(wh.table(R, model.SALES_LINES), clean=False)
         wh.replace(T, "fact_sales_null_profile", null_profile(profiled, model.SALES_PROFILE_COLUMNS, total=True))
         wh.record_applied(batch, step)

@@ -256,15 +256,17 @@ class Warehouse:
         """Add ``df``'s rows to load batch ``batch``, keeping what it holds."""
         return self._write(layer, name, df.withColumn(BATCH, F.lit(batch)), batch, others=True, earlier=True)
 
-    def put_parts(self, layer: str, name: str, df: DataFrame, part_col: str, replaced: Iterable[str] | None = None) -> DataFrame:
+    def put_parts(self, layer: str, name: str, df: DataFrame, part_col: str, replaced: Iterable[str] | None = None, gathered: bool = False) -> DataFrame:
         """Store ``df`` in one part per value of ``part_col``, in place of the ``replaced`` parts (by default of all).
 
+        ``gathered`` tells that few tasks hold rows of the same part already, so they are not shuffled again.
+
         Parts that are not named keep their files; a replaced part without new rows goes.
         """
         folder = f"{layer}/{name}/{uuid.uuid4().hex}"
         try:
             # One task per part, so that a part is few files.
-            df.repartition(part_col).write.partitionBy(part_col).parquet(self._located(folder))
+            (df if gathered else df.repartition(part_col)).write.partitionBy(part_col).parquet(self._located(folder))
         except BaseException:
             remove_folder(self.spark, self._located(folder))
             raise

@@ -1,5 +1,6 @@
 """Later extracts, strict loads and forecasts: reruns, interruptions and quality."""
 
+import os
 from datetime import date
 
 import handmade
@@ -78,6 +79,15 @@ def test_corrections_replace_whole_lines_in_order_of_arrival(spark):
     assert channels["Web"] == 1 and len(set(channels.values())) == len(channels) == 3
 
 
+def test_first_corrections_write_the_lines_once(spark, small_dir):
+    wh = Warehouse(spark, new_folder(spark, "refresh-test"))
+    warehouse.load_fact_sales(wh, warehouse.stage(wh, "staging_sales", load_table(spark, small_dir, "staging_sales")))
+    refresh.apply_sales_report(wh, load_table(spark, small_dir, "staging_sales_next"), "next")
+    assert len(os.listdir(f"{wh.root.removeprefix('file:')}/{model.RAW}/{model.SALES_LINES}")) == 1
+    keys = [r.sales_id for r in warehouse.fact(wh, "fact_sales").select("sales_id").collect()]
+    assert len(set(keys)) == len(keys)
+
+
 def test_strict_load_replaces_all_tables_or_none(spark, small_dir):
     root = new_folder(spark, "strict-test")
     ecomm, reviews, sales = handmade.frames(spark)
