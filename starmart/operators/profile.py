@@ -72,13 +72,22 @@ def orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return fact.select(key).join(dim.select(key), key, "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
 
 
+def copies_together(df: DataFrame) -> DataFrame:
+    """``df`` with equal rows in one partition, for grouping on every column.
+
+    Most rows are distinct, so combining them before the shuffle saves little and holds all rows of a
+    large file split in a task's memory.  After the shuffle a task only holds its partition's distinct rows, and the
+    copies of a much repeated row compress to almost nothing on the way.
+    """
+    return df.repartition(*df.columns)
+
+
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, total_rows, distinct_rows, repeated_rows) over all columns, NULL equal to NULL.
 
-    Rows are grouped on every column with their multiplicity counted map-side,
-    so heavily repeated rows are combined before the shuffle.
+    Rows are grouped on every column after equal ones were brought together.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = copies_together(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return groups.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -2,7 +2,9 @@
 
 import pytest
 
+from starmart.operators.profile import duplicate_rows
 from starmart.plans import dashboard, purchases, quality, reviews, sales
+from starmart.sources.staging import load_table
 
 REPORT_JOBS = [
     sales.sales_by_category_job,
@@ -67,3 +69,11 @@ def test_order_outcomes_scan_reads_only_its_columns(spark, small_dir):
     plan = plan_text(sales.order_outcomes_by_category_job(spark, small_dir))
     schema_part = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert schema_part == "struct<status:string,fulfilment:string,sales_channel:string,category:string>"
+
+
+def test_whole_rows_are_grouped_only_after_their_copies_met(spark, small_dir):
+    """A task that reads a large file split would otherwise hold all its rows."""
+    lines = load_table(spark, small_dir, "staging_ecomm")
+    for df in (purchases.distinct_purchases(lines, lines), duplicate_rows(lines, "staging_ecomm")):
+        before_shuffle = plan_text(df).rsplit("Exchange hashpartitioning", 1)[1]
+        assert "Aggregate" not in before_shuffle
