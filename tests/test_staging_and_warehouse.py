@@ -4,6 +4,7 @@ import os
 import tempfile
 from decimal import Decimal as D
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,9 @@ def test_full_refresh_is_repeatable_and_keys_resolve(spark, small_dir):
         fact = warehouse.fact(first, fact_name)
         dim = warehouse.dimension(first, dim_name)
         assert fact.join(dim, fact[column] == dim[dim_key], "left_anti").count() == 0
+    for layer, name in warehouse.STORED_TABLES:
+        file = pq.read_metadata(first.table(layer, name).inputFiles()[0].removeprefix("file://"))
+        assert file.num_row_groups == 0 or file.row_group(0).column(0).compression == "ZSTD", name
     clean = warehouse.fact(first, "fact_sales")
     assert clean.where(F.col("amount").isNull() | F.col("ship_country").isNull()).count() == 0
     for name in ("dim_users", "dim_products", "fact_ecomm_sales"):
