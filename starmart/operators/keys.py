@@ -73,7 +73,7 @@ def copy_ids(df: DataFrame) -> DataFrame:
 def row_digests(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``df`` plus ``_digest``, the MD5 of the row's ``columns``: one short sort key in place of many or long ones."""
     values = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("-")) for c in columns]
-    return df.withColumn(DIGEST, F.md5(F.concat_ws("\x1f", *values)))
+    return df.withColumn(DIGEST, F.unhex(F.md5(F.concat_ws("\x1f", *values))))
 
 
 def with_dense_key(

@@ -80,21 +80,14 @@ def build_fact_ecomm_sales(
     strict_dates: bool = False,
 ) -> DataFrame:
     """Purchase fact: user, product and payment keys, prices, and the day-first date."""
+    # Texts become keys and dates before the rows are shuffled to the users and products.
     fact = (
-        copy_ids(staging_ecomm)
+        purchase_lines(copy_ids(staging_ecomm))
+        .join(lookup(payments, "payment_method", "payment_key"), "payment_method")
+        .withColumn("purchase_date", parse_day_first("purchase_date", strict_dates))
         .join(lookup(users, "user_id", "user_key"), "user_id")
         .join(lookup(products, "product_id", "product_key"), "product_id")
-        .join(lookup(payments, "payment_method", "payment_key"), "payment_method")
-        .select(
-            "user_key",
-            "product_key",
-            "payment_key",
-            "price",
-            "discount",
-            "final_price",
-            parse_day_first("purchase_date", strict_dates).alias("purchase_date"),
-            COPY_ID,
-        )
+        .select("user_key", "product_key", "payment_key", "price", "discount", "final_price", "purchase_date", COPY_ID)
     )
     return _key_fact(fact, "sales_id", model.FACT_ECOMM_SALES_DDL, with_keys)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart import model
 from starmart.functions.dates import parse_day_first, parse_month_first, unix_seconds_to_utc_date
-from starmart.operators.keys import with_dense_key
+from starmart.operators.keys import DIGEST, row_digests, with_dense_key
 from starmart.sources.staging import load_table
 
 
@@ -109,3 +109,10 @@ def test_strict_parsing_of_the_purchase_extract_stops_on_its_bad_dates(spark, sm
         parse_date_day_first(ecomm, strict=True).collect()
     with pytest.raises(Exception, match="invalid date text"):
         parse_date_month_first(load_table(spark, small_dir, "staging_sales"), strict=True).collect()
+
+
+def test_digests_are_short_and_sort_like_their_text(spark):
+    rows = row_digests(spark.range(50), ["id"]).withColumn("text", F.md5(F.concat(F.lit("v"), F.col("id").cast("string"))))
+    found = sorted((bytes(r[DIGEST]), r.text) for r in rows.collect())
+    assert all(len(digest) == 16 for digest, _ in found)
+    assert [text for _, text in found] == sorted(text for _, text in found)
