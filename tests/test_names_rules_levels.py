@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,24 @@ def test_purchase_rules_match_trying_every_set(spark, odd_dir):
     assert sorted(map(tuple, column_rules.column_rules(df).collect())) == _rules(rows, df.columns)
 
 
+@pytest.mark.parametrize("rows_at_once", [5, 40, 150])
+def test_column_rules_do_not_depend_on_how_many_rows_fit_a_task(spark, odd_dir, rows_at_once):
+    """Frequent values, NULL and repeated rows among them, take another way than rare ones."""
+    purchases = load_table(spark, odd_dir, "staging_ecomm").limit(300)
+    rows = [tuple(r) for r in purchases.collect()]
+    rows += rows[:1] * 60 + [(None, *r[1:]) for r in rows[:80]]
+    df = spark.createDataFrame(rows, purchases.schema)
+    found = column_rules.column_rules(df, rows_at_once=rows_at_once)
+    assert sorted(map(tuple, found.collect())) == _rules(rows, df.columns)
+
+
+def test_column_sets_share_the_shuffle_of_a_column(spark):
+    """A row is sent once per column and once more, not once per set of columns."""
+    df = spark.range(1000).select(*[(F.col("id") * p % 101).cast("string").alias(f"c{p}") for p in (1, 2, 3, 5, 7, 11)])
+    sent = [pa.ipc.open_stream(r["rows"]).read_all().num_rows for r in column_rules._met(df, 1000, 500).collect()]
+    assert sum(sent) == 7 * 1000
+
+
 def _cost(x, cuts, penalty):
     return sum(np.square(x[a:b] - x[a:b].mean()).sum() + penalty for a, b in pairwise(cuts))
 
