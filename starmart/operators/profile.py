@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import null_count
 
+#: Whole rows that one task groups.
+ROWS_PER_TASK = 250_000
+
 
 def null_profile(df: DataFrame, columns: Sequence[str], total: bool = False) -> DataFrame:
     """One row: optionally ``total_rows``, then ``<column>_nulls`` for each column.
@@ -77,9 +80,11 @@ def copies_together(df: DataFrame) -> DataFrame:
 
     Most rows are distinct, so combining them before the shuffle saves little and holds all rows of a
     large file split in a task's memory.  After the shuffle a task only holds its partition's distinct rows, and the
-    copies of a much repeated row compress to almost nothing on the way.
+    copies of a much repeated row compress to almost nothing on the way.  The number of partitions follows the counted rows, so
+    that a partition holds about ``ROWS_PER_TASK`` of them however large the table is.
     """
-    return df.repartition(*df.columns)
+    tasks = max(2, df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    return df.repartition(tasks, *df.columns)
 
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starmart.operators import profile
 from starmart.operators.profile import duplicate_rows
 from starmart.plans import dashboard, purchases, quality, reviews, sales
 from starmart.sources.staging import load_table
@@ -77,3 +78,8 @@ def test_whole_rows_are_grouped_only_after_their_copies_met(spark, small_dir):
     for df in (purchases.distinct_purchases(lines, lines), duplicate_rows(lines, "staging_ecomm")):
         before_shuffle = plan_text(df).rsplit("Exchange hashpartitioning", 1)[1]
         assert "Aggregate" not in before_shuffle
+
+
+def test_partitions_of_whole_rows_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(profile, "ROWS_PER_TASK", 10)
+    assert profile.copies_together(spark.range(1000)).rdd.getNumPartitions() == 100
