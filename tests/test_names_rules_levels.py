@@ -92,12 +92,12 @@ def test_purchase_rules_match_trying_every_set(spark, odd_dir):
 
 
 @pytest.mark.parametrize("rows_at_once", [5, 40, 150])
-def test_column_rules_do_not_depend_on_how_many_rows_fit_a_task(spark, odd_dir, rows_at_once):
+def test_column_rules_do_not_depend_on_how_many_rows_fit_a_task(spark, rows_at_once):
     """Frequent values, NULL and repeated rows among them, take another way than rare ones."""
-    purchases = load_table(spark, odd_dir, "staging_ecomm").limit(300)
-    rows = [tuple(r) for r in purchases.collect()]
+    rng = random.Random(3)
+    rows = [(f"u{rng.randint(0, 80)}", p := f"p{rng.randint(0, 30)}", p[:2], rng.choice(["Card", "Cash", None]), rng.randint(1, 9)) for _ in range(300)]
     rows += rows[:1] * 60 + [(None, *r[1:]) for r in rows[:80]]
-    df = spark.createDataFrame(rows, purchases.schema)
+    df = spark.createDataFrame(rows, "user_id string, product_id string, category string, payment_method string, discount int")
     found = column_rules.column_rules(df, rows_at_once=rows_at_once)
     assert sorted(map(tuple, found.collect())) == _rules(rows, df.columns)
 
