@@ -132,3 +132,16 @@ def test_sales_forecast_without_history(spark, small_dir):
     assert forecasts.sales_forecast(sales.limit(0)).collect() == []
     with pytest.raises(ValueError):
         forecasts.sales_forecast(sales.where(F.col("date") >= F.lit(date(2024, 12, 1))))
+
+
+def test_lines_of_a_part_meet_in_several_tasks(spark):
+    """A whole part of wide lines would not fit the memory of one task; all that is known of one line still meets."""
+    lines = spark.range(4000).select((F.col("id") % 2000).alias("index_col"), F.lit(None).cast("long").alias("_own"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        met = refresh._sliced(lines, 1).select("index_col", F.spark_partition_id().alias("task")).distinct().collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert len(met) == 2000 and len({r.task for r in met}) > 1
