@@ -116,3 +116,10 @@ def test_digests_are_short_and_sort_like_their_text(spark):
     found = sorted((bytes(r[DIGEST]), r.text) for r in rows.collect())
     assert all(len(digest) == 16 for digest, _ in found)
     assert [text for _, text in found] == sorted(text for _, text in found)
+
+
+def test_keys_by_digest_follow_the_digests(spark):
+    rows = spark.range(50).withColumn("text", F.concat(F.lit("t"), F.col("id").cast("string")))
+    keyed = with_dense_key(rows, "key", ["id", "text"], partitions=4, tiebreak="id", by_digest=True)
+    ranked = [r.text for r in row_digests(rows, ["id", "text"]).orderBy(DIGEST).collect()]
+    assert keyed.columns == ["key", "text"] and [tuple(r) for r in keyed.orderBy("key").collect()] == list(enumerate(ranked, 1))
