@@ -145,3 +145,10 @@ def test_lines_of_a_part_meet_in_several_tasks(spark):
     finally:
         spark.conf.set(merging, before)
     assert len(met) == 2000 and len({r.task for r in met}) > 1
+
+
+def test_tasks_that_bring_lines_together_grow_with_the_parts(spark):
+    """Merged into fewer tasks, wide lines would spill where they are sorted."""
+    lines = spark.range(4000).select((F.col("id") % 2000).alias("index_col"), F.lit(None).cast("long").alias("_own"))
+    met = refresh._sliced(lines, 3).select("index_col", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(met) == 2000 and len({r.task for r in met}) == 3 * refresh.SLICES
